@@ -79,3 +79,40 @@ def with_position(df: DataFrame, order_cols: list[str], out_col: str = "position
         running = F.sum("__w").over(win.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         pos = running - F.col("__w") + F.col("__offset")
     return b.withColumn(out_col, pos.cast("long")).drop("__bucket", "__w", "__offset")
+
+
+def with_running_sums(df: DataFrame, order_cols: list[str], weights: dict[str, Column],
+                      n: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Append, for each named weight, its exclusive running sum in global
+    ``order_cols`` order (same bucketed scheme as :func:`with_position`)."""
+    spark = df.sparkSession
+    if n is None:
+        n = df.count()
+    nb = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
+    bounds: list[tuple] = []
+    if nb > 1:
+        frac = min(1.0, SAMPLES_PER_BUCKET * nb / max(n, 1))
+        sample = sorted(tuple(r) for r in df.select(*[c(x) for x in order_cols])
+                        .sample(False, frac, seed=17).collect())
+        if sample:
+            bounds = sorted({sample[min(len(sample) - 1, (len(sample) * i) // nb)] for i in range(1, nb)})
+    names = list(weights)
+    b = df.withColumn("__bucket", _bucket_expr(df, order_cols, bounds))
+    for i, name in enumerate(names):
+        b = b.withColumn(f"__w{i}", weights[name])
+    totals = b.groupBy("__bucket").agg(*[F.sum(f"__w{i}").alias(f"t{i}") for i in range(len(names))]).collect()
+    totals = sorted(totals, key=lambda r: r["__bucket"])
+    run = [0] * len(names)
+    offsets = []
+    for r in totals:
+        offsets.append((int(r["__bucket"]), *run))
+        run = [run[i] + (r[f"t{i}"] or 0) for i in range(len(names))]
+    schema = "__bucket INT, " + ", ".join(f"__o{i} DOUBLE" for i in range(len(names)))
+    off_df = F.broadcast(spark.createDataFrame([tuple(float(v) if k else v for k, v in enumerate(o))
+                                                for o in offsets], schema))
+    b = b.join(off_df, on="__bucket", how="inner")
+    win = Window.partitionBy("__bucket").orderBy(*[c(x) for x in order_cols]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for i, name in enumerate(names):
+        b = b.withColumn(name, F.sum(f"__w{i}").over(win) - F.col(f"__w{i}") + F.col(f"__o{i}"))
+    return b.drop("__bucket", *[f"__w{i}" for i in range(len(names))], *[f"__o{i}" for i in range(len(names))])

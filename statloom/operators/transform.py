@@ -60,7 +60,7 @@ def _violation(method: str, x: Column, y: Column | None) -> Column:
     return F.lit(False)
 
 
-def _expr(method: str, x: Column, y: Column | None, power: int | None, lam: float | None) -> Column:
+def transform_expr(method: str, x: Column, y: Column | None, power: int | None, lam: float | None) -> Column:
     if method == "log":
         return F.log(x)
     if method == "log1p":
@@ -115,7 +115,7 @@ def apply_transform(df: DataFrame, method: str, columns: list[str], new_column:
         log.parameters = {"lambda": lam}
     missing_in = x.isNull() | (y.isNull() if y is not None else F.lit(False))
     out = df.withColumn(name, F.when(missing_in, F.lit(None).cast("double"))
-                        .otherwise(_expr(method, x, y, power, lam)))
+                        .otherwise(transform_expr(method, x, y, power, lam)))
     log.status = "applied"
     log.new_missing = int(out.agg(F.count_if(c(name).isNull() | F.isnan(c(name)))).collect()[0][0])
     return out, log
@@ -261,3 +261,14 @@ def inverse_available(method: str) -> bool:
 def transform_log_frame(spark, logs: list[TransformLog]) -> DataFrame:
     data = [(i + 1, lg.method, lg.new_column, lg.status, lg.new_missing) for i, lg in enumerate(logs)]
     return spark.createDataFrame(data, "step INT, method STRING, new_column STRING, status STRING, new_missing BIGINT")
+
+
+def restore_original(df: DataFrame, method_col: str, value_col: str, parameters: dict[str, dict],
+                     out_col: str = "restored") -> DataFrame:
+    """Invert each row's transformation, chosen by its method column."""
+    restored = None
+    for method, params in parameters.items():
+        inv = inverse_expr(method, c(value_col), params)
+        cond = c(method_col) == F.lit(method)
+        restored = F.when(cond, inv) if restored is None else restored.when(cond, inv)
+    return df.withColumn(out_col, restored)

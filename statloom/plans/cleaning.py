@@ -154,29 +154,6 @@ def power_transform_lambda(spark: SparkSession, base_dir: str) -> DataFrame:
                                        "skew_after DOUBLE, status STRING")
 
 
-def inverse_transform(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Round trip of predictor_c through each invertible transformation."""
-    df = read_table(spark, base_dir, "lab_readings")
-    x = as_double(df, "predictor_c")
-    base = df.select(c("record_id"), x.alias("x")).where(F.col("x").isNotNull())
-    xc = F.col("x")
-    specs = [("log", {}), ("log1p", {}), ("sqrt", {}), ("cube_root", {}),
-             ("boxcox", {"lambda": 0.5}), ("yeojohnson", {"lambda": 0.5})]
-    elems = []
-    for method, params in specs:
-        t = tr._expr(method, xc, None, None, params.get("lambda"))
-        elems.append(F.struct(F.lit(method).alias("method"), t.alias("transformed")))
-    long = base.select("record_id", "x", F.explode(F.array(*elems)).alias("e")) \
-        .select("record_id", F.col("e.method").alias("method"), F.col("x").alias("original"),
-                F.col("e.transformed").alias("transformed"))
-    restored = None
-    for method, params in specs:
-        inv = tr.inverse_expr(method, F.col("transformed"), params)
-        restored = (F.when(F.col("method") == method, inv) if restored is None
-                    else restored.when(F.col("method") == method, inv))
-    return long.withColumn("restored", restored)
-
-
 TARGET_METHODS = ["log", "log1p", "sqrt", "boxcox", "yeojohnson"]
 
 
