@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.columns import as_double, c, is_missing
 from statloom.functions.distributions import chi2_sf
-from statloom.functions.ordering import with_position
+from statloom.functions.ordering import with_position, with_running_sums
 from statloom.functions.quantiles import grouped_quantiles
 
 LEVEL_LIMIT = 100_000
@@ -185,3 +185,76 @@ def chi_square_test(df: DataFrame, row: str, col: str) -> tuple[float | None, in
 def datetime_numeric_range(dt: "F.Column", value: "F.Column", df: DataFrame) -> DataFrame:
     sub = df.select(dt.alias("t"), value.alias("v")).where(F.col("t").isNotNull() & F.col("v").isNotNull())
     return sub.agg(F.count(F.lit(1)).alias("complete_rows"), F.min("t").alias("start"), F.max("t").alias("end"))
+
+
+KENDALL_BLOCK_CELLS = 2000
+
+
+def _pair_sign_sum(x, y, w):
+    """Sum over cell pairs with x_a < x_b of w_a w_b sign(y_b - y_a)."""
+    import numpy as np
+    dx = np.sign(x[None, :] - x[:, None])
+    dy = np.sign(y[None, :] - y[:, None])
+    return float(((dx > 0) * dy * np.outer(w, w)).sum())
+
+
+def kendall_tau_b(df: DataFrame, a: str, b: str) -> tuple[int, float | None]:
+    """Kendall tau-b over pairwise-complete rows, exact.
+
+    Rows collapse to distinct (x, y) cells with counts (heavy ties make this
+    table small). Cells are cut into blocks of consecutive x values, about
+    ``KENDALL_BLOCK_CELLS`` cells each. Pairs inside a block are summed by
+    NumPy in that block's task (``applyInPandas``); pairs across blocks
+    come, block by block, from the y-histogram of the earlier blocks and a
+    running sum over y. No task holds more than one block of cells.
+    """
+    import numpy as np
+    import pandas as pd
+    pair = df.select(as_double(df, a).alias("x"), as_double(df, b).alias("y")) \
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    cells = pair.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
+    xs = cells.groupBy("x").agg(F.count(F.lit(1)).alias("m"), F.sum("w").alias("tx"))
+    xs = with_position(xs, ["x"], out_col="before", weight=F.col("m"))
+    xs = xs.withColumn("block", (F.col("before") / F.lit(KENDALL_BLOCK_CELLS)).cast("long"))
+    cb = cells.join(xs.select("x", "block"), "x").cache()
+    tot = cb.agg(F.sum("w"), F.max("block")).collect()[0]
+    n = int(tot[0] or 0)
+    if n < 2:
+        cb.unpersist()
+        return n, None
+    tx = xs.agg(F.sum(F.col("tx") * (F.col("tx") - 1) / 2)).collect()[0][0]
+    ty = cb.groupBy("y").agg(F.sum("w").alias("t")).agg(F.sum(F.col("t") * (F.col("t") - 1) / 2)).collect()[0][0]
+
+    def within(pdf):
+        s = _pair_sign_sum(pdf["x"].to_numpy(float), pdf["y"].to_numpy(float), pdf["w"].to_numpy(float))
+        return pd.DataFrame({"s": [s]})
+    total = cb.groupBy("block").applyInPandas(within, "s DOUBLE").agg(F.sum("s")).collect()[0][0] or 0.0
+    hist = cb.groupBy("block", "y").agg(F.sum("w").alias("h"))
+    for blk in range(1, int(tot[1]) + 1):
+        earlier = hist.where(F.col("block") < blk).groupBy("y").agg(F.sum("h").alias("c"))
+        mine = cb.where(F.col("block") == blk).groupBy("y").agg(F.sum("w").alias("wb"))
+        both = earlier.join(mine, "y", "full").fillna(0, subset=["c", "wb"])
+        # earlier-block rows below each y value: an ordered running sum
+        both = with_running_sums(both, ["y"], {"lt": F.col("c")})
+        r = both.agg(F.sum("c").alias("before"), F.sum(F.col("wb") * F.col("lt")).alias("a"),
+                     F.sum(F.col("wb") * F.col("c")).alias("e")).collect()[0]
+        # sum over this block's rows of (#earlier below) - (#earlier above)
+        mine_total = cb.where(F.col("block") == blk).agg(F.sum("w")).collect()[0][0] or 0
+        above = mine_total * (r["before"] or 0) - (r["a"] or 0) - (r["e"] or 0)
+        total += (r["a"] or 0) - above
+    cb.unpersist()
+    P = n * (n - 1) / 2
+    denom = (P - tx) * (P - ty)
+    if denom <= 0:
+        return n, None
+    return n, float(total / np.sqrt(denom))
+
+
+def kendall_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairwise-complete Kendall tau-b for every ordered pair."""
+    out = {}
+    for i, a in enumerate(columns):
+        for b in columns[i:]:
+            out[(a, b)] = out[(b, a)] = kendall_tau_b(df, a, b)
+    rows = [(a, b, out[(a, b)][0], out[(a, b)][1]) for a in columns for b in columns]
+    return df.sparkSession.createDataFrame(rows, "column_a STRING, column_b STRING, n BIGINT, tau_b DOUBLE")

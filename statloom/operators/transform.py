@@ -272,3 +272,54 @@ def restore_original(df: DataFrame, method_col: str, value_col: str, parameters:
         cond = c(method_col) == F.lit(method)
         restored = F.when(cond, inv) if restored is None else restored.when(cond, inv)
     return df.withColumn(out_col, restored)
+
+
+def suggest_transformations(df: DataFrame, table_name: str) -> list[tuple]:
+    """A transformation family for every numeric column, from missingness,
+    distinct values, sign, bias-corrected skewness and the IQR outlier share
+    (strictly outside q1 - 1.5 IQR, q3 + 1.5 IQR). First rule that holds."""
+    from statloom.functions.columns import is_numeric_type
+    from statloom.functions.quantiles import quantiles
+    from statloom.operators.profile import corrected_skewness, gather_facts
+    numeric = [n for n in df.columns if is_numeric_type(df.schema[n].dataType)]
+    facts = {f.name: f for f in gather_facts(df, numeric)}
+    qs = quantiles(df, numeric, [0.25, 0.75])
+    checks = []
+    for i, n in enumerate(numeric):
+        q1, q3 = qs[n]
+        x = as_double(df, n)
+        if q1 is None:
+            checks.append(F.lit(0).alias(f"o{i}"))
+        else:
+            iqr = q3 - q1
+            checks.append(F.count_if((x < q1 - 1.5 * iqr) | (x > q3 + 1.5 * iqr)).alias(f"o{i}"))
+        checks += [F.count_if(x < 0).alias(f"neg{i}"), F.count_if(x == 0).alias(f"zero{i}")]
+    r = df.agg(*checks).collect()[0]
+    rows = []
+    for i, n in enumerate(numeric):
+        f = facts[n]
+        nn = f.numeric_values
+        skew = corrected_skewness(nn, f.g1, f.var_pop) if nn >= 3 else 0.0
+        skew = 0.0 if skew is None else skew
+        rate = r[f"o{i}"] / nn if nn else None
+        neg, zero = r[f"neg{i}"], r[f"zero{i}"]
+        if nn == 0:
+            rule = "all_missing"
+        elif f.unique <= 5:
+            rule = "few_values"
+        elif neg == 0 and f.whole_values / nn >= 0.95 and f.max is not None and f.max <= 100 and skew >= 1:
+            rule = "count_like"
+        elif neg > 0 and abs(skew) >= 1:
+            rule = "negative_skewed"
+        elif zero > 0 and skew >= 1:
+            rule = "zero_skewed"
+        elif neg == 0 and zero == 0 and abs(skew) >= 1:
+            rule = "positive_skewed"
+        elif rate is not None and rate >= 0.05:
+            rule = "outlier_heavy"
+        elif abs(skew) <= 0.5:
+            rule = "near_symmetric"
+        else:
+            rule = "mild"
+        rows.append((table_name, n, nn, skew, rate, rule))
+    return rows

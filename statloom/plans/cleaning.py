@@ -154,6 +154,17 @@ def power_transform_lambda(spark: SparkSession, base_dir: str) -> DataFrame:
                                        "skew_after DOUBLE, status STRING")
 
 
+def transform_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suggested transformation family for every numeric column of
+    policy_claims and lab_readings."""
+    from statloom.functions.frames import local_frame
+    rows = []
+    for table in ("policy_claims", "lab_readings"):
+        rows += tr.suggest_transformations(read_table(spark, base_dir, table), table)
+    return local_frame(spark, rows, "table_name STRING, column_name STRING, non_missing BIGINT, skewness DOUBLE, "
+                                    "outlier_rate DOUBLE, rule STRING")
+
+
 TARGET_METHODS = ["log", "log1p", "sqrt", "boxcox", "yeojohnson"]
 
 

@@ -26,6 +26,10 @@ def spearman_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return relate.spearman_matrix(read_table(spark, base_dir, "survey_responses"), SURVEY_NUMERIC)
 
 
+def kendall_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return relate.kendall_matrix(read_table(spark, base_dir, "survey_responses"), SURVEY_NUMERIC)
+
+
 def correlation_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return relate.correlation_pairs(read_table(spark, base_dir, "lab_readings"), LAB_COLUMNS)
 

@@ -86,3 +86,19 @@ def test_pearson_constant_and_short_pairs(spark):
     m = {(r["column_a"], r["column_b"]): (r["n"], r["r"]) for r in relate.pearson_matrix(df, ["a", "b", "c"]).collect()}
     assert m[("a", "b")] == (3, None)  # constant side
     assert m[("a", "c")] == (1, None)  # NaN counts as missing
+
+
+@pytest.mark.parametrize("block", [2000, 7])
+def test_kendall_tau_b_brute_force(spark, block, monkeypatch):
+    monkeypatch.setattr(relate, "KENDALL_BLOCK_CELLS", block)
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 6, 150).astype(float)
+    y = (x + rng.integers(0, 4, 150)).astype(float)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "a DOUBLE, b DOUBLE")
+    n, tau = relate.kendall_tau_b(df, "a", "b")
+    s = sum(np.sign(x[i] - x[j]) * np.sign(y[i] - y[j]) for i in range(150) for j in range(i + 1, 150))
+    P = 150 * 149 / 2
+    tx = sum(c * (c - 1) / 2 for c in np.unique(x, return_counts=True)[1])
+    ty = sum(c * (c - 1) / 2 for c in np.unique(y, return_counts=True)[1])
+    assert n == 150
+    assert tau == pytest.approx(s / np.sqrt((P - tx) * (P - ty)), rel=1e-12)
