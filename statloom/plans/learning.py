@@ -593,3 +593,82 @@ def bootstrap_intervals(spark: SparkSession, base_dir: str, replicates: int = 10
     mean = preds.groupBy("record_id").agg(F.avg("p").alias("mean_prediction"))
     return mean.join(qw, "record_id").select("record_id", "mean_prediction", F.col("0").alias("low"),
                                              F.col("1").alias("high"))
+
+
+# ------------------------------------------------------------ tree views
+
+def _binary_tree(spark: SparkSession, base_dir: str):
+    from statloom.operators.trees import parse_tree
+    prep = binary_prepared(spark, base_dir)
+    train = prep.part("train")
+    model = ml.classifier("decision_tree", train.count()).setLabelCol("y").setFeaturesCol("features") \
+        .fit(ml.assemble(train, prep.fnames))
+    return prep, model, parse_tree(model.toDebugString)
+
+
+def tree_rules(spark: SparkSession, base_dir: str, max_depth: int = 5) -> DataFrame:
+    """Split rules of the binary decision tree down to ``max_depth``: one
+    row per node with its rule, train support and, for leaves, the
+    predicted class and its train share of purchases."""
+    from statloom.operators.trees import leaf_expr, nodes, rule_text
+    prep, model, root = _binary_tree(spark, base_dir)
+    names = prep.pre.feature_names
+    leaf = leaf_expr(root, prep.fcols)
+    per_leaf = {r["leaf"]: (r["n"], r["pos"]) for r in prep.part("train").groupBy(leaf.alias("leaf"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos")).collect()}
+    all_nodes = nodes(root)
+    under: dict[int, tuple[int, float]] = {}
+    for n in reversed(all_nodes):
+        if n.is_leaf:
+            under[n.id] = per_leaf.get(n.id, (0, 0.0))
+        else:
+            a, b = under[n.left.id], under[n.right.id]
+            under[n.id] = (a[0] + b[0], a[1] + b[1])
+    rows = []
+    for n in all_nodes:
+        if n.depth > max_depth:
+            continue
+        sup, pos = under[n.id]
+        leaf_here = n.is_leaf
+        rows.append((n.id, n.depth, rule_text(n, names), leaf_here or n.depth == max_depth, int(sup),
+                     (pos / sup) if sup else None, n.prediction if leaf_here else None))
+    return local_frame(spark, rows, "node INT, depth INT, rule STRING, terminal BOOLEAN, support BIGINT, "
+                                    "positive_share DOUBLE, prediction DOUBLE")
+
+
+def decision_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every test row's path from the root to its leaf in the binary tree."""
+    from statloom.operators.trees import leaf_expr, nodes, path_steps
+    prep, model, root = _binary_tree(spark, base_dir)
+    names = prep.pre.feature_names
+    leaves = [n for n in nodes(root) if n.is_leaf]
+    step_type = "ARRAY<STRUCT<step: INT, node: INT, feature: INT, threshold: DOUBLE, direction: STRING>>"
+    mapping = F.create_map(*[x for lf in leaves for x in (
+        F.lit(lf.id), F.array(*[F.struct(F.lit(s).alias("step"), F.lit(nd).alias("node"),
+                                         F.lit(ft).cast("int").alias("feature"),
+                                         F.lit(th).cast("double").alias("threshold"),
+                                         F.lit(d).cast("string").alias("direction"))
+                                for s, nd, ft, th, d in path_steps(lf)]).cast(step_type))])
+    test = prep.part("test").select(prep.id_col, F.array(*prep.fcols).alias("fx"),
+                                    leaf_expr(root, prep.fcols).alias("leaf"))
+    long = test.select(prep.id_col, "fx", F.explode(mapping[F.col("leaf")]).alias("s")).select(prep.id_col, "fx", "s.*")
+    fname = F.array(*[F.lit(n) for n in names])
+    return long.select(prep.id_col, F.col("step").cast("int"), F.col("node").cast("int"),
+                       F.when(F.col("feature").isNotNull(), fname[F.col("feature")]).alias("feature"),
+                       "threshold", F.when(F.col("feature").isNotNull(), F.col("fx")[F.col("feature")]).alias("value"),
+                       "direction")
+
+
+def ice_curves(spark: SparkSession, base_dir: str, points: int = 20) -> DataFrame:
+    """Purchase probability of the gradient-boosting classifier for every
+    test row as visits moves over its grid (a fixed fan-out per row)."""
+    prep = binary_prepared(spark, base_dir)
+    train = prep.part("train")
+    model = ml.classifier("gradient_boosting", train.count()).setLabelCol("y").setFeaturesCol("features") \
+        .fit(ml.assemble(train, prep.fnames))
+    test_raw = prep.rows.where(F.col("split") == "test")
+    grid = feature_grid(test_raw, "visits", points)
+    expanded = test_raw.select("*", F.explode(F.array(*[F.lit(float(g)) for g in grid])).alias("feature_value"))
+    enc = prep.pre.transform(expanded, ["customer_id", "feature_value"], {"visits": F.col("feature_value")})
+    pred = model.transform(ml.assemble(enc, prep.fnames))
+    return pred.select("customer_id", "feature_value", ml.positive_probability(pred).alias("probability"))
