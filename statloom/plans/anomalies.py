@@ -43,11 +43,6 @@ def mahalanobis_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.score_table(df, ["record_id"], score, flag)
 
 
-def _iqr_scan(df: DataFrame) -> DataFrame:
-    score, flag = out.iqr_scores(df, LAB_PREDICTORS, 1.5, impute=False)
-    return df.withColumn("__score", score).withColumn("__flag", flag)
-
-
 def anomaly_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw IQR rule over the lab predictors; the flag is appended to the
     table, flagged rows and the flagged count are written aside."""
@@ -141,3 +136,20 @@ SELECT record_id,
    OR c < c1 - 1.5 * (c3 - c1) OR c > c3 + 1.5 * (c3 - c1)) AS outlier_flag
 FROM f, k
 """
+
+
+def isolation_forest_scores(spark: SparkSession, base_dir: str, contamination: float = 0.1) -> DataFrame:
+    """Isolation-forest scores over the scaled lab predictors; rows above the
+    (1 - contamination) quantile of the forest score are flagged."""
+    from statloom.functions.quantiles import quantiles
+    from statloom.operators import isolation
+    from statloom.operators.cluster import processed
+    from statloom.session import materialize
+    df = read_table(spark, base_dir, "lab_readings")
+    pts = materialize(processed(df, LAB_PREDICTORS, ["record_id"]))
+    feats = [f"z{i}" for i in range(len(LAB_PREDICTORS))]
+    forest = isolation.grow_forest(pts, "record_id", feats, trees=100, sample=256, seed=42)
+    scored = materialize(isolation.score(pts, "record_id", feats, forest))
+    cut = quantiles(scored, ["score"], [1 - contamination])["score"][0]
+    result = scored.select("record_id", (F.col("score") - F.lit(cut)).alias("outlier_score"))
+    return result.withColumn("outlier_flag", F.col("outlier_score") > 0)
