@@ -66,3 +66,31 @@ def output_dir(spark: SparkSession, job: str) -> str | None:
     if ckpt:
         return os.path.join(ckpt, "statloom-output", job)
     return None
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``statloom`` importable in Python workers (for the NumPy steps
+    run in ``mapInPandas`` / ``applyInPandas``) by adding a zip of the
+    package to the session once. Clusters that install the package on
+    every executor do not need this, and it is harmless there."""
+    import os
+    import tempfile
+    import zipfile
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="statloom-pkg-")
+    path = os.path.join(folder, "statloom.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(path)
+    _SHIPPED.add(key)

@@ -22,6 +22,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    from statloom.session import ship_package
+    ship_package(spark)
     df = spark.read.parquet(table_path(base_dir, name))
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
