@@ -98,3 +98,40 @@ def test_split_is_partition_independent(spark):
     b = {r["id"]: r["split"] for r in hash_split(df.repartition(7), "id", 42, 0.2).collect()}
     assert a == b
     assert sum(1 for v in a.values() if v == "test") == round(0.2 * 503)
+
+
+def test_workbook_cells_round_trip(tmp_path):
+    import zipfile
+    from statloom.sources.workbooks import first_sheet_cells
+    # a made-up two-row workbook with a shared string, an inline string and a number
+    path = tmp_path / "book.xlsx"
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook {ns} {rel}><sheets><sheet name="s" sheetId="1" r:id="rId7"/>'
+                                       '</sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels",
+                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                    '<Relationship Id="rId7" Target="worksheets/sheet1.xml" Type="x"/></Relationships>')
+        zf.writestr("xl/sharedStrings.xml", f'<sst {ns}><si><t>name</t></si></sst>')
+        zf.writestr("xl/worksheets/sheet1.xml",
+                    f'<worksheet {ns}><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c>'
+                    '<c r="B1" t="inlineStr"><is><t>score value</t></is></c></row>'
+                    '<row r="2"><c r="B2"><v>3.5</v></c></row></sheetData></worksheet>')
+    cells = first_sheet_cells(path.read_bytes())
+    assert cells == [(1, 1, "name"), (1, 2, "score value"), (2, 2, "3.5")]
+
+
+def test_csv_fields_and_names(spark):
+    from statloom.sources.csv_uploads import parse_uploads, unique_names
+    assert unique_names(["value", "value", "x", "value"]) == ["value", "value.1", "x", "value.2"]
+    # made-up upload lines: quoted commas, doubled quotes, a short line and a repeated header
+    lines = [(1, 1, 'id,value,value,flag'), (1, 2, '1,"a, b",NA,true'), (1, 3, '2,"say ""hi""",3.5,FALSE'),
+             (1, 4, '3,x'), (1, 5, ''), (1, 6, 'id,value,value,flag'), (1, 7, '4,,2,True')]
+    df = spark.createDataFrame(lines, "file_id BIGINT, line_no BIGINT, line STRING")
+    report, cells, quarantine, headers = parse_uploads(df)
+    assert headers[1] == ["id", "value", "value.1", "flag"]
+    rep = {r["column_name"]: (r["inferred_type"], r["loaded_rows"], r["missing_count"]) for r in report.collect()}
+    assert rep == {"id": ("bigint", 3, 0), "value": ("string", 3, 1), "value.1": ("double", 3, 1),
+                   "flag": ("boolean", 3, 0)}
+    assert sorted(r["line_no"] for r in quarantine.collect()) == [4, 6]
