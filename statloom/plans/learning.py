@@ -672,3 +672,110 @@ def ice_curves(spark: SparkSession, base_dir: str, points: int = 20) -> DataFram
     enc = prep.pre.transform(expanded, ["customer_id", "feature_value"], {"visits": F.col("feature_value")})
     pred = model.transform(ml.assemble(enc, prep.fnames))
     return pred.select("customer_id", "feature_value", ml.positive_probability(pred).alias("probability"))
+
+
+# ----------------------------------------------------- randomised search
+
+# Search grids of the tree, forest, boosting and kNN baselines.
+TREE_GRID = {"max_depth": [None, 2, 4, 6], "min_samples_leaf": [1, 2, 5], "min_samples_split": [2, 5, 10]}
+FOREST_GRID = {"n_estimators": [50, 100], "max_depth": [None, 4, 8], "min_samples_leaf": [1, 2]}
+BOOSTING_GRID = {"n_estimators": [50, 100], "learning_rate": [0.05, 0.1], "max_depth": [2, 3]}
+KNN_GRID = {"n_neighbors": [1, 3, 5, 7], "weights": ["uniform", "distance"]}
+UNLIMITED_DEPTH = 30
+
+
+def _candidates(grid: dict, n_iter: int, seed: int) -> list[dict]:
+    from itertools import product
+    keys = list(grid)
+    combos = [dict(zip(keys, vals)) for vals in product(*[grid[k] for k in keys])]
+    take = min(n_iter, len(combos))
+    picks = np.random.default_rng(seed).choice(len(combos), size=take, replace=False)
+    return [combos[i] for i in sorted(picks)]
+
+
+def _mllib_regressor(model: str, params: dict):
+    from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+    depth = params.get("max_depth")
+    depth = UNLIMITED_DEPTH if depth is None else depth
+    leaf = params.get("min_samples_leaf", 1)
+    if model == "decision_tree":
+        # a split needs enough rows for two children: the split minimum acts
+        # through the per-child minimum
+        per_child = max(leaf, int(math.ceil(params["min_samples_split"] / 2)))
+        return DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=per_child, maxBins=ml.MAX_BINS, seed=42)
+    if model == "random_forest":
+        return RandomForestRegressor(numTrees=params["n_estimators"], maxDepth=min(depth, 16),
+                                     minInstancesPerNode=leaf, featureSubsetStrategy="all", maxBins=ml.MAX_BINS,
+                                     seed=42)
+    return GBTRegressor(maxIter=params["n_estimators"], stepSize=params["learning_rate"], maxDepth=depth,
+                        maxBins=ml.MAX_BINS, seed=42)
+
+
+def random_search(spark: SparkSession, base_dir: str, n_iter: int = 10, folds: int = 5,
+                  threads: int = 4) -> DataFrame:
+    """Randomised search with k-fold CV on the train split of the regression
+    baselines (target_score in sales_performance), scored by RMSE.
+
+    Candidates are a seeded draw of at most ``n_iter`` grid points per
+    model; folds come from the seeded md5 order of record_id. Candidate and
+    fold fits are independent Spark jobs submitted from a small thread pool.
+    """
+    import json
+    from concurrent.futures import ThreadPoolExecutor
+    from statloom.operators.neighbors import knn_search
+    prep_rows = read_table(spark, base_dir, "sales_performance").where(c("target_score").isNotNull())
+    prep_rows = prep_rows.withColumn("y", as_double(prep_rows, "target_score"))
+    split = hash_split(prep_rows, "record_id", 42, 0.2, "ceil", clamp=False)
+    train = materialize(_folds(split.where(F.col("split") == "train"), "record_id", folds, one_based=False))
+    fold_data = {}
+    for f in range(folds):
+        fit_rows = train.where(F.col("fold") != f)
+        pre = fit_preprocessor(fit_rows, SALES_NUM, SALES_CAT, scale=False)
+        enc = materialize(pre.transform(train, ["record_id", "fold", "y"]).withColumn("__key", F.monotonically_increasing_id()))
+        fold_data[f] = (enc, [f"f{i}" for i in range(len(pre.feature_names))])
+    jobs = []
+    for model, grid in (("decision_tree", TREE_GRID), ("random_forest", FOREST_GRID),
+                        ("gradient_boosting", BOOSTING_GRID), ("knn", KNN_GRID)):
+        for ci, params in enumerate(_candidates(grid, n_iter, 42)):
+            for f in range(folds):
+                jobs.append((model, ci, params, f))
+
+    def run(job):
+        model, ci, params, f = job
+        enc, names = fold_data[f]
+        fit_rows, hold = enc.where(F.col("fold") != f), enc.where(F.col("fold") == f)
+        if model == "knn":
+            k = params["n_neighbors"]
+            nn = knn_search(hold.select(F.col("__key").alias("qkey"), *names),
+                            fit_rows.select(F.col("__key").alias("rkey"), F.col("record_id").alias("rid"), *names),
+                            names, k)
+            lab = fit_rows.select(F.col("__key").alias("rkey"), F.col("y").alias("ny"))
+            j = nn.join(lab, "rkey")
+            if params["weights"] == "uniform":
+                pred = j.groupBy("qkey").agg(F.avg("ny").alias("p"))
+            else:
+                zero = F.col("dist") == 0
+                pred = j.groupBy("qkey").agg(
+                    F.when(F.count_if(zero) > 0, F.avg(F.when(zero, F.col("ny"))))
+                    .otherwise(F.sum(F.try_divide(F.col("ny"), F.col("dist")))
+                               / F.sum(F.try_divide(F.lit(1.0), F.col("dist")))).alias("p"))
+            scored = hold.join(pred, hold["__key"] == pred["qkey"]).select("y", "p")
+        else:
+            est = _mllib_regressor(model, params).setLabelCol("y").setFeaturesCol("features")
+            fitted = est.fit(ml.assemble(fit_rows, names))
+            scored = fitted.transform(ml.assemble(hold, names)).select("y", F.col("prediction").alias("p"))
+        rmse = scored.agg(F.sqrt(F.avg((F.col("y") - F.col("p")) ** 2))).collect()[0][0]
+        return model, ci, json.dumps(params, sort_keys=True), f, rmse
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        results = list(pool.map(run, jobs))
+    table = {}
+    for model, ci, params, f, rmse in results:
+        table.setdefault((model, ci, params), []).append(rmse)
+    rows = []
+    for model in ("decision_tree", "random_forest", "gradient_boosting", "knn"):
+        cands = sorted(((k, v) for k, v in table.items() if k[0] == model), key=lambda kv: (np.mean(kv[1]), kv[0][1]))
+        for rank, ((m, ci, params), vals) in enumerate(cands, start=1):
+            rows.append((m, ci + 1, params, float(np.mean(vals)), float(np.std(vals)), rank))
+    return local_frame(spark, rows, "model STRING, candidate INT, params STRING, mean_validation_rmse DOUBLE, "
+                                    "std_validation_rmse DOUBLE, rank INT")
