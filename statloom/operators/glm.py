@@ -71,7 +71,7 @@ def fit_ols(train: DataFrame, xcols: list[Column], y: Column, terms: list[str])
     return fit
 
 
-# ------------------------------------------------------- Newton driver
+# ---------------------------------------------------- Newton iterations
 
 def newton(evaluate, theta0: np.ndarray, max_iter: int = MAX_ITER, tol: float = 1e-9):
     """Maximise a log-likelihood given evaluate(theta) -> (ll, grad, hess),
