@@ -55,16 +55,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
+def local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain path (other schemes are returned as given)."""
+    if uri.startswith("file:"):
+        rest = uri[len("file:"):]
+        return "/" + rest.lstrip("/")
+    return uri
+
+
 def output_dir(spark: SparkSession, job: str) -> str | None:
     """Where a job writes its side tables: ``spark.statloom.output.dir`` if
     set, else a folder inside the shared checkpoint folder, else nowhere."""
     import os
     base = spark.conf.get("spark.statloom.output.dir", None)
     if base:
-        return os.path.join(base, job)
+        return os.path.join(local_path(base), job)
     ckpt = checkpoint_dir(spark)
     if ckpt:
-        return os.path.join(ckpt, "statloom-output", job)
+        return os.path.join(local_path(ckpt), "statloom-output", job)
     return None
 
 
