@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm import exact_dedup, mixing, simhash
+from statloom.llm import bpe, exact_dedup, language_id, mixing, simhash
 from statloom.llm.common import read
 
 
@@ -31,3 +31,26 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = simhash.near_duplicates(read(spark, base_dir, "documents"), words=4, bits=4)
     return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          F.col("component").alias("component_id"))
+
+
+def tokens(docs: DataFrame) -> DataFrame:
+    """Number and digest of each text's byte-level BPE ids, and the digest of what they decode to."""
+    encoder = bpe.load_encoder()
+    back = bpe.decode(bpe.encode(docs, encoder), encoder)
+    return back.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                       F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """:func:`tokens` of every document."""
+    return tokens(read(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those with a known one."""
+    docs = read(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    profiles = language_id.learn_profiles(docs.where(~held_out))
+    return (language_id.predict(docs, profiles).withColumnRenamed("id", "doc_id")
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
