@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm import bpe, exact_dedup, language_id, mixing, simhash
+from statloom.llm import bpe, exact_dedup, language_id, mixing, simhash, toxicity
 from statloom.llm.common import read
 
+#: Texts with this toxicity score or more are rejected.
+TOXIC = 0.3
+
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the mix takes when sources weigh 1, 2, 3 in turn."""
@@ -54,3 +57,19 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     profiles = language_id.learn_profiles(docs.where(~held_out))
     return (language_id.predict(docs, profiles).withColumnRenamed("id", "doc_id")
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str, docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``held_out`` and ``score`` of ``docs``, learned from three quarters of the labelled documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read(spark, base_dir, "labels").where(~held_out)
+    restorer = toxicity.Restorer.from_counts(toxicity.trigram_counts(docs))
+    lexicon = toxicity.learn_lexicon(read(spark, base_dir, "documents"), labels, restorer)
+    return (toxicity.score(docs, lexicon, restorer).withColumnRenamed("id", "doc_id")
+            .select("doc_id", held_out.alias("held_out"), "score"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The toxicity of every document, and whether it is to be rejected."""
+    scores = toxicity_scores(spark, base_dir, read(spark, base_dir, "documents"))
+    return scores.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
