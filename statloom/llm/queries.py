@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm import bpe, exact_dedup, language_id, mixing, simhash, toxicity
+from statloom.llm import (bpe, exact_dedup, hamming, language_id, mixing, secrets, simhash, toxicity, url_rules,
+                          warc)
 from statloom.llm.common import read
 
 #: Texts with this toxicity score or more are rejected.
 TOXIC = 0.3
+#: Which parts of the crawl may be used.
+URL_POLICY = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,3 +76,34 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The toxicity of every document, and whether it is to be rejected."""
     scores = toxicity_scores(spark, base_dir, read(spark, base_dir, "documents"))
     return scores.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten vectors whose signs are nearest to those of every fiftieth vector."""
+    codes = read(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), hamming.sign_code("embedding").alias("code"))
+    return hamming.nearest_codes(codes, codes.where(F.col("id") % 50 == 0)).withColumnRenamed("query", "query_id") \
+        .withColumnRenamed("id", "vec_id")
+
+
+def page_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC files and tell what the merged index of the archive says of each."""
+    folder = warc.archive_folder(spark)
+    warc.write_archive(read(spark, base_dir, "pages"), folder)
+    return warc.capture_index(spark, folder).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                                    "refers_to", "url_key", "captured_at")
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules of the crawl and those for its aliases."""
+    return url_rules.judge(read(spark, base_dir, "pages"), URL_POLICY).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numbers and places of the secrets in every document."""
+    kinds = F.array(*[F.lit(k) for k in secrets.KINDS])
+    told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] < 3)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return secrets.find_secrets(read(spark, base_dir, "documents")).select(
+        F.col("id").alias("doc_id"), count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(told(base), 256).alias("base_sha256"), told("spans").alias("spans"))
