@@ -73,11 +73,12 @@ def apportion(cells: DataFrame, within: list[str], votes: str, seats: str, order
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[float, ...] = (1, 2, 3), most: int = 3, block: int = 32,
-                shard_words: int = 4_000_000, seed: int = 17) -> DataFrame:
+                shard_words: int = 4_000_000, seed: int = 17,
+                keep: list[str] | None = None) -> DataFrame:
     """How often and which words of each document the mix takes.
 
-    One row per row of ``docs``: ``row`` (the whole input row, so its column
-    names never clash), ``size``, ``source_size``, ``target``, ``taken`` and
+    One row per row of ``docs``: ``row`` (the input row, or its columns ``keep``,
+    as a struct, so names never clash), ``size``, ``source_size``, ``target``, ``taken`` and
     ``parts``, an array of word ranges ``(first, last)`` with ``last``
     exclusive: ``(0, size)`` for each full copy and a shorter range for the
     at most two documents of a shard that a block boundary cuts.
@@ -88,7 +89,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     of its own. The same rows and seed give the same mix however the rows are
     partitioned; equal rows may swap places. An empty table gives an empty mix.
     """
-    d = docs.select(F.struct("*").alias("row"), F.col(f"`{id_col}`").alias("id"),
+    kept = [F.col(f"`{c}`") for c in keep or docs.columns]
+    d = docs.select(F.struct(*kept).alias("row"), F.col(f"`{id_col}`").alias("id"),
                     F.col(f"`{source_col}`").cast("string").alias("src"),
                     word_count(text_col).alias("size"), F.xxhash64(text_of(text_col)).alias("content"))
     d = d.withColumn("draw", F.xxhash64(F.lit(seed), F.col("id").cast("string"), "content"))

@@ -22,7 +22,7 @@ URL_POLICY = [("block", "net/"), ("allow", "example.net/en/"), ("block", "exampl
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the mix takes when sources weigh 1, 2, 3 in turn."""
-    mix = mixing.mix_sources(read(spark, base_dir, "documents"))
+    mix = mixing.mix_sources(read(spark, base_dir, "documents"), keep=["doc_id"])
     return mix.select("row.doc_id", "size", "source_size", "target", "taken")
 
 
