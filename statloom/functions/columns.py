@@ -64,6 +64,11 @@ def as_double(df: DataFrame, name: str) -> Column:
     return clean_value(df, name).cast("double")
 
 
+def as_number(text: Column) -> Column:
+    """The number that a text writes, else NULL. Type suffixes as in ``12D`` or ``3F`` make it a code."""
+    return F.when(~text.rlike(r"[0-9.][dDfF]\s*$"), text.try_cast("double"))
+
+
 def all_present(df: DataFrame, names: list[str]) -> Column:
     cond = F.lit(True)
     for n in names:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statloom.functions.columns import c, clean_value, dtype_of, is_missing, is_numeric_type, missing_cells
+from statloom.functions.columns import as_number, c, clean_value, dtype_of, is_missing, is_numeric_type, missing_cells
 from statloom.functions.quantiles import medians
 
 AUDIT_SCHEMA = ("step INT, operation STRING, column_name STRING, rows_before BIGINT, rows_after BIGINT, "
@@ -73,7 +73,8 @@ def _fill(df: DataFrame, column: str, value, operation: str) -> tuple[DataFrame,
 
 def fill_mean(df: DataFrame, column: str) -> tuple[DataFrame, AuditRow]:
     """Fill with the mean of the values that read as numbers; integers widen to DOUBLE."""
-    mean = df.agg(F.avg(clean_value(df, column).cast("double"))).collect()[0][0]
+    value = clean_value(df, column)
+    mean = df.agg(F.avg(value if is_numeric_type(dtype_of(df, column)) else as_number(value))).collect()[0][0]
     return _fill(df, column, mean, "fill_mean")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statloom.functions.columns import (c, clean_value, display_string, dtype_of, is_float_type,
+from statloom.functions.columns import (as_number, c, clean_value, display_string, dtype_of, is_float_type,
                                         is_missing, is_numeric_type, is_time_type, missing_cells)
 from statloom.functions.dates import parse_date_text
 from statloom.functions.quantiles import quantiles
@@ -88,7 +88,7 @@ def _numeric_expr(df: DataFrame, name: str):
     if is_numeric_type(dt):
         return clean_value(df, name).cast("double")
     if isinstance(dt, T.StringType):
-        return F.expr(f"try_cast(`{name.replace('`', '``')}` as double)")
+        return as_number(c(name))
     if isinstance(dt, T.BooleanType):
         return None
     return None
@@ -118,7 +118,7 @@ def gather_facts(df: DataFrame, columns: list[str] | None = None) -> list[Column
     for i, name in enumerate(columns):
         if isinstance(dtype_of(df, name), T.StringType):
             t = F.col(f"__t{i}")
-            proj2 += [F.expr(f"try_cast(__t{i} as double)").alias(f"__x{i}"),
+            proj2 += [as_number(F.col(f"__t{i}")).alias(f"__x{i}"),
                       F.translate(F.lower(t), "_-", "  ").alias(f"__n{i}"),
                       parse_date_text(t).alias(f"__d{i}")]
     base = base.select(*proj2)
@@ -154,7 +154,7 @@ def _value_facts(df: DataFrame, columns: list[str]) -> dict:
                               (num if num is not None else F.lit(None).cast("double")).alias("x")))
     long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*").where(F.col("v").isNotNull())
     counts = long.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"), F.first("x").alias("x"))
-    num = F.coalesce(F.col("x"), F.expr("try_cast(v as double)"))
+    num = F.coalesce(F.col("x"), as_number(F.col("v")))
     norm = _normalized(F.col("v"))
     per_col = counts.groupBy("i").agg(
         F.count(F.lit(1)).alias("unique"),

@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.columns import as_number
 from statloom.functions.frames import local_frame
 
 # Field values read as missing (the common CSV missing-value tokens).
@@ -82,7 +83,7 @@ def parse_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, di
     cells = cells.select("file_id", "line_no", (F.col("pos") + 1).alias("position"), value.alias("value"))
     v = F.col("value")
     is_int = v.rlike(r"^[+-]?\d+$") & F.expr("try_cast(value as bigint)").isNotNull()
-    is_num = F.expr("try_cast(value as double)").isNotNull()
+    is_num = as_number(v).isNotNull()
     is_bool = v.isin(*BOOLEAN_TOKENS)
     stats = cells.groupBy("file_id", "position").agg(
         F.count(v).alias("present"), F.count_if(v.isNull()).alias("missing_count"),

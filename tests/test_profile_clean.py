@@ -135,3 +135,9 @@ def test_csv_fields_and_names(spark):
     assert rep == {"id": ("bigint", 3, 0), "value": ("string", 3, 1), "value.1": ("double", 3, 1),
                    "flag": ("boolean", 3, 0)}
     assert sorted(r["line_no"] for r in quarantine.collect()) == [4, 6]
+
+
+def test_mean_of_text_passes_over_codes(spark):
+    df = spark.createDataFrame([("1",), ("3",), ("12D",), ("room",), (None,)], "v string")
+    filled, _ = clean.fill_mean(df, "v")
+    assert sorted(r["v"] for r in filled.collect()) == ["1", "12D", "2.0", "3", "room"]
