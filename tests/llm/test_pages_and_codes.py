@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from statloom.llm import hamming, url_rules, warc
 
 LONG = "<p>long page</p>" * 100
@@ -40,7 +42,9 @@ def test_verdicts_reach_aliases(spark):
     assert url_rules.judge(pages.limit(0), rules).count() == 0
 
 
-def test_nearest_codes(spark):
+@pytest.mark.parametrize("spread", [32, 2])
+def test_nearest_codes(spark, monkeypatch, spread):
+    monkeypatch.setattr(hamming, "SPREAD", spread)  # one block, then seven
     rng = random.Random(6)
     codes = [(i, rng.getrandbits(64) - (1 << 63)) for i in range(150)] + [(i, 77) for i in range(150, 190)] + [(190, None)]
     table = spark.createDataFrame(codes, "id long, code long")
@@ -49,3 +53,4 @@ def test_nearest_codes(spark):
         code = dict(codes)[q]
         want = sorted((((c ^ code) & (2 ** 64 - 1)).bit_count(), i) for i, c in codes if c is not None and i != q)[:5]
         assert [(r["distance"], r["id"]) for r in sorted(got, key=lambda r: r["rank"]) if r["query"] == q] == want
+    assert hamming.nearest_codes(table, table.limit(0)).count() == hamming.nearest_codes(table.limit(0), table).count() == 0
