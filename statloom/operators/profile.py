@@ -146,19 +146,22 @@ def gather_facts(df: DataFrame, columns: list[str] | None = None) -> list[Column
 
 
 def _value_facts(df: DataFrame, columns: list[str]) -> dict:
-    """Distinct counts and most frequent values: one grouped count over (column, value)."""
+    """Distinct counts and most frequent values: one grouped count over (column, value).
+    Times are told apart to the microsecond, though they print in seconds."""
     pairs = []
     for i, name in enumerate(columns):
         num = _numeric_expr(df, name) if is_numeric_type(dtype_of(df, name)) else None
         pairs.append(F.struct(F.lit(i).alias("i"), display_string(df, name).alias("v"),
+                              (c(name).cast("string") if is_time_type(dtype_of(df, name))
+                               else F.lit(None).cast("string")).alias("exact"),
                               (num if num is not None else F.lit(None).cast("double")).alias("x")))
     long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*").where(F.col("v").isNotNull())
-    counts = long.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"), F.first("x").alias("x"))
+    counts = long.groupBy("i", "v", "exact").agg(F.count(F.lit(1)).alias("n"), F.first("x").alias("x"))
     num = F.coalesce(F.col("x"), as_number(F.col("v")))
     norm = _normalized(F.col("v"))
     per_col = counts.groupBy("i").agg(
         F.count(F.lit(1)).alias("unique"),
-        F.min_by(F.struct("v", "n"), F.struct(-F.col("n"), F.col("x"), F.col("v"))).alias("top"),
+        F.min_by(F.struct("v", "n"), F.struct(-F.col("n"), F.col("x"), F.col("v"), F.col("exact"))).alias("top"),
         F.size(F.collect_set(F.when(num.isin(1.0, 2.0, 3.0, 4.0, 5.0), num))).alias("rd"),
         *[F.size(F.collect_set(F.when(norm.isin(*sorted(scale)), norm))).alias(f"sd{k}")
           for k, scale in enumerate(ORDINAL_SCALES)]).collect()

@@ -4,13 +4,16 @@ Quote batches are processed in batch_id order. Each batch is scored with
 the saved Poisson parameters and merged into a prediction table keyed by
 quote_id, where a version replaces the stored one only when its quoted_at
 is later. After each batch the table, the set of versions seen and a
-finished-batch marker are written; a restarted run reads the last finished
-state and skips the batches already done, so the final table is the same
-for one run, several runs, or a run stopped anywhere.
+finished-batch marker are written, named by a digest of the model and of all
+batches so far. A restarted run goes on from the last of its batches that has
+a marker, so the final table is the same for one run, several runs, or a run
+stopped anywhere, and inputs that share a folder never mix.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,13 +26,18 @@ from statloom.session import materialize, output_dir
 from statloom.sources.tables import read_table
 
 
-def _finished(folder: str | None) -> list[int]:
-    if not folder:
-        return []
-    marks = os.path.join(folder, "finished")
-    if not os.path.isdir(marks):
-        return []
-    return sorted(int(x.split("=")[1]) for x in os.listdir(marks) if x.startswith("batch="))
+def _digest(*parts: object) -> str:
+    return hashlib.md5(json.dumps(parts, default=str).encode()).hexdigest()
+
+
+def _steps(quotes: DataFrame, start: str) -> list[tuple[int, str]]:
+    """Every batch, in order, with a digest of ``start`` and of all rows up to its end."""
+    content = F.sum(F.xxhash64(*quotes.columns).cast("decimal(38,0)"))
+    steps, name = [], start
+    for batch, rows, total in sorted(quotes.groupBy("batch_id").agg(F.count(F.lit(1)), content).collect()):
+        name = _digest(name, batch, rows, total)
+        steps.append((batch, name))
+    return steps
 
 
 def merge_batch(state: DataFrame | None, seen: DataFrame | None, scored: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,25 +51,26 @@ def merge_batch(state: DataFrame | None, seen: DataFrame | None, scored: DataFra
 
 
 def incremental_quote_scoring(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The latest scored version of each quote. ``folder`` keeps the model,
+    the state and the log between runs; name a lasting one to resume in a new
+    session, as the default lies beside the session's checkpoints."""
     folder = folder or output_dir(spark, "incremental_quote_scoring")
-    if folder and os.path.exists(os.path.join(folder, "model", "poisson.json")):
-        params = load_model(os.path.join(folder, "model", "poisson.json"))
+    model = os.path.join(folder, "model", _digest(base_dir.rstrip("/"))) if folder else None
+    if model and os.path.exists(os.path.join(model, "poisson.json")):
+        params = load_model(os.path.join(model, "poisson.json"))
     else:
         ctx, _ = count_context(spark, base_dir)
         params = _count_params(ctx)
-        if folder:
-            params = load_model(save_model(os.path.join(folder, "model"), "poisson", params))
-    quotes = read_table(spark, base_dir, "policy_quotes").dropDuplicates(["quote_id", "quoted_at"])
-    batches = sorted(r[0] for r in quotes.select("batch_id").distinct().collect())
-    done = _finished(folder)
+        if model:
+            params = load_model(save_model(model, "poisson", params))
+    quotes = read_table(spark, base_dir, "policy_quotes")
+    steps = _steps(quotes, _digest(sorted(params.items())))
+    quotes = quotes.dropDuplicates(["quote_id", "quoted_at"])
+    done = [i for i, (_, name) in enumerate(steps) if folder and os.path.isdir(os.path.join(folder, "finished", name))]
     state = seen = None
     if done:
-        last = done[-1]
-        state = spark.read.parquet(os.path.join(folder, "state", f"batch={last}"))
-        seen = spark.read.parquet(os.path.join(folder, "seen", f"batch={last}"))
-    for b in batches:
-        if done and b <= done[-1]:
-            continue
+        state, seen = (spark.read.parquet(os.path.join(folder, kind, steps[done[-1]][1])) for kind in ("state", "seen"))
+    for b, name in steps[done[-1] + 1 if done else 0:]:
         scored = score_counts(quotes.where(F.col("batch_id") == b), params)
         scored = scored.select("quote_id", "quoted_at", "batch_id", F.exp("__eta").alias("expected_claims"),
                                F.exp(F.col("__eta") - Z975 * F.col("__se")).alias("ci_low"),
@@ -71,12 +80,12 @@ def incremental_quote_scoring(spark: SparkSession, base_dir: str, folder: str |
         if folder:
             scored.withColumn("logged_at", F.current_timestamp()).withColumn("model", F.lit("poisson")) \
                 .withColumn("threshold", F.lit(None).cast("double")) \
-                .write.mode("overwrite").parquet(os.path.join(folder, "log", f"batch={b}"))
-            state.write.mode("overwrite").parquet(os.path.join(folder, "state", f"batch={b}"))
-            seen.write.mode("overwrite").parquet(os.path.join(folder, "seen", f"batch={b}"))
-            os.makedirs(os.path.join(folder, "finished", f"batch={b}"), exist_ok=True)
-            state = spark.read.parquet(os.path.join(folder, "state", f"batch={b}"))
-            seen = spark.read.parquet(os.path.join(folder, "seen", f"batch={b}"))
+                .write.mode("overwrite").parquet(os.path.join(folder, "log", name))
+            state.write.mode("overwrite").parquet(os.path.join(folder, "state", name))
+            seen.write.mode("overwrite").parquet(os.path.join(folder, "seen", name))
+            os.makedirs(os.path.join(folder, "finished", name), exist_ok=True)
+            state = spark.read.parquet(os.path.join(folder, "state", name))
+            seen = spark.read.parquet(os.path.join(folder, "seen", name))
         else:
             state, seen = materialize(state), materialize(seen)
     if state is None:
