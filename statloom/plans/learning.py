@@ -681,7 +681,7 @@ TREE_GRID = {"max_depth": [None, 2, 4, 6], "min_samples_leaf": [1, 2, 5], "min_s
 FOREST_GRID = {"n_estimators": [50, 100], "max_depth": [None, 4, 8], "min_samples_leaf": [1, 2]}
 BOOSTING_GRID = {"n_estimators": [50, 100], "learning_rate": [0.05, 0.1], "max_depth": [2, 3]}
 KNN_GRID = {"n_neighbors": [1, 3, 5, 7], "weights": ["uniform", "distance"]}
-UNLIMITED_DEPTH = 30
+ROWS_PER_TASK = 50_000
 
 
 def _candidates(grid: dict, n_iter: int, seed: int) -> list[dict]:
@@ -696,7 +696,6 @@ def _candidates(grid: dict, n_iter: int, seed: int) -> list[dict]:
 def _mllib_regressor(model: str, params: dict):
     from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
     depth = params.get("max_depth")
-    depth = UNLIMITED_DEPTH if depth is None else depth
     leaf = params.get("min_samples_leaf", 1)
     if model == "decision_tree":
         # a split needs enough rows for two children: the split minimum acts
@@ -704,7 +703,7 @@ def _mllib_regressor(model: str, params: dict):
         per_child = max(leaf, int(math.ceil(params["min_samples_split"] / 2)))
         return DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=per_child, maxBins=ml.MAX_BINS, seed=42)
     if model == "random_forest":
-        return RandomForestRegressor(numTrees=params["n_estimators"], maxDepth=min(depth, 16),
+        return RandomForestRegressor(numTrees=params["n_estimators"], maxDepth=depth,
                                      minInstancesPerNode=leaf, featureSubsetStrategy="all", maxBins=ml.MAX_BINS,
                                      seed=42)
     return GBTRegressor(maxIter=params["n_estimators"], stepSize=params["learning_rate"], maxDepth=depth,
@@ -712,70 +711,92 @@ def _mllib_regressor(model: str, params: dict):
 
 
 def random_search(spark: SparkSession, base_dir: str, n_iter: int = 10, folds: int = 5,
-                  threads: int = 4) -> DataFrame:
+                  deepest: int = ml.TREE_DEPTH, threads: int | None = None) -> DataFrame:
     """Randomised search with k-fold CV on the train split of the regression
     baselines (target_score in sales_performance), scored by RMSE.
 
     Candidates are a seeded draw of at most ``n_iter`` grid points per
-    model; folds come from the seeded md5 order of record_id. Candidate and
-    fold fits are independent Spark jobs submitted from a small thread pool.
+    model; folds come from the seeded md5 order of record_id. Trees without
+    a limit of their own grow to ``deepest``, which their parameters then tell. Candidates
+    share what they can: a boosting fit is scored after each number of stages
+    that is asked for, and one neighbour search per fold serves every k. Fits
+    are independent Spark jobs submitted from ``threads`` threads (as many as
+    the cluster runs tasks, 16 at most, unless given), on partitions large
+    enough to be worth a task.
     """
     import json
     from concurrent.futures import ThreadPoolExecutor
-    from statloom.operators.neighbors import knn_search
     prep_rows = read_table(spark, base_dir, "sales_performance").where(c("target_score").isNotNull())
     prep_rows = prep_rows.withColumn("y", as_double(prep_rows, "target_score"))
     split = hash_split(prep_rows, "record_id", 42, 0.2, "ceil", clamp=False)
     train = materialize(_folds(split.where(F.col("split") == "train"), "record_id", folds, one_based=False))
-    fold_data = {}
-    for f in range(folds):
-        fit_rows = train.where(F.col("fold") != f)
-        pre = fit_preprocessor(fit_rows, SALES_NUM, SALES_CAT, scale=False)
-        enc = materialize(pre.transform(train, ["record_id", "fold", "y"]).withColumn("__key", F.monotonically_increasing_id()))
-        fold_data[f] = (enc, [f"f{i}" for i in range(len(pre.feature_names))])
-    jobs = []
-    for model, grid in (("decision_tree", TREE_GRID), ("random_forest", FOREST_GRID),
-                        ("gradient_boosting", BOOSTING_GRID), ("knn", KNN_GRID)):
-        for ci, params in enumerate(_candidates(grid, n_iter, 42)):
-            for f in range(folds):
-                jobs.append((model, ci, params, f))
+    tasks = math.ceil(train.count() / ROWS_PER_TASK) or 1
+    grids = {"decision_tree": TREE_GRID, "random_forest": FOREST_GRID, "gradient_boosting": BOOSTING_GRID,
+             "knn": KNN_GRID}
+    limit = lambda params: {k: deepest if k == "max_depth" and v is None else v for k, v in params.items()}
+    candidates = {model: [(i, limit(params)) for i, params in enumerate(_candidates(grid, n_iter, 42))]
+                  for model, grid in grids.items()}
+
+    def encode(fold: int):
+        pre = fit_preprocessor(train.where(F.col("fold") != fold), SALES_NUM, SALES_CAT, scale=False)
+        names = [f"f{i}" for i in range(len(pre.feature_names))]
+        enc = pre.transform(train, ["record_id", "fold", "y"]).withColumn("__key", F.monotonically_increasing_id())
+        enc = materialize(ml.assemble(enc.coalesce(tasks), names))
+        return enc.where(F.col("fold") != fold), enc.where(F.col("fold") == fold), names
 
     def run(job):
-        model, ci, params, f = job
-        enc, names = fold_data[f]
-        fit_rows, hold = enc.where(F.col("fold") != f), enc.where(F.col("fold") == f)
+        model, shared, fold = job
+        fit_rows, hold, names = fold_data[fold]
         if model == "knn":
-            k = params["n_neighbors"]
-            nn = knn_search(hold.select(F.col("__key").alias("qkey"), *names),
-                            fit_rows.select(F.col("__key").alias("rkey"), F.col("record_id").alias("rid"), *names),
-                            names, k)
-            lab = fit_rows.select(F.col("__key").alias("rkey"), F.col("y").alias("ny"))
-            j = nn.join(lab, "rkey")
-            if params["weights"] == "uniform":
-                pred = j.groupBy("qkey").agg(F.avg("ny").alias("p"))
-            else:
-                zero = F.col("dist") == 0
-                pred = j.groupBy("qkey").agg(
-                    F.when(F.count_if(zero) > 0, F.avg(F.when(zero, F.col("ny"))))
-                    .otherwise(F.sum(F.try_divide(F.col("ny"), F.col("dist")))
-                               / F.sum(F.try_divide(F.lit(1.0), F.col("dist")))).alias("p"))
-            scored = hold.join(pred, hold["__key"] == pred["qkey"]).select("y", "p")
+            errors = _knn_errors(fit_rows, hold, names, [params for _, params in shared])
         else:
-            est = _mllib_regressor(model, params).setLabelCol("y").setFeaturesCol("features")
-            fitted = est.fit(ml.assemble(fit_rows, names))
-            scored = fitted.transform(ml.assemble(hold, names)).select("y", F.col("prediction").alias("p"))
-        rmse = scored.agg(F.sqrt(F.avg((F.col("y") - F.col("p")) ** 2))).collect()[0][0]
-        return model, ci, json.dumps(params, sort_keys=True), f, rmse
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        results = list(pool.map(run, jobs))
-    table = {}
-    for model, ci, params, f, rmse in results:
-        table.setdefault((model, ci, params), []).append(rmse)
+            most = max((params for _, params in shared), key=lambda params: params.get("n_estimators", 0))
+            fitted = _mllib_regressor(model, most).setLabelCol("y").setFeaturesCol("features").fit(fit_rows)
+            if model == "gradient_boosting":
+                by_stage = fitted.evaluateEachIteration(hold.select("features", F.col("y")), "squared")
+                errors = [math.sqrt(by_stage[params["n_estimators"] - 1]) for _, params in shared]
+            else:
+                scored = fitted.transform(hold)
+                errors = [scored.agg(F.sqrt(F.avg((F.col("y") - F.col("prediction")) ** 2))).first()[0]]
+        return [((model, i, json.dumps(params, sort_keys=True)), e) for (i, params), e in zip(shared, errors)]
+
+    jobs = []
+    for model, drawn in candidates.items():
+        together: dict = {}
+        for i, params in drawn:
+            key = {"knn": None, "gradient_boosting": (params.get("learning_rate"), params.get("max_depth"))}.get(model, i)
+            together.setdefault(key, []).append((i, params))
+        jobs += [(model, shared, fold) for shared in together.values() for fold in range(folds)]
+    jobs.sort(key=lambda job: ("gradient_boosting", "random_forest", "knn", "decision_tree").index(job[0]))
+    with ThreadPoolExecutor(max_workers=threads or min(16, spark.sparkContext.defaultParallelism)) as pool:
+        fold_data = dict(enumerate(pool.map(encode, range(folds))))
+        table: dict = {}
+        for key, error in (scored for done in pool.map(run, jobs) for scored in done):
+            table.setdefault(key, []).append(error)
     rows = []
-    for model in ("decision_tree", "random_forest", "gradient_boosting", "knn"):
-        cands = sorted(((k, v) for k, v in table.items() if k[0] == model), key=lambda kv: (np.mean(kv[1]), kv[0][1]))
-        for rank, ((m, ci, params), vals) in enumerate(cands, start=1):
-            rows.append((m, ci + 1, params, float(np.mean(vals)), float(np.std(vals)), rank))
+    for model in grids:
+        ranked = sorted(((k, v) for k, v in table.items() if k[0] == model), key=lambda kv: (np.mean(kv[1]), kv[0][1]))
+        for rank, ((_, i, params), errors) in enumerate(ranked, start=1):
+            rows.append((model, i + 1, params, float(np.mean(errors)), float(np.std(errors)), rank))
     return local_frame(spark, rows, "model STRING, candidate INT, params STRING, mean_validation_rmse DOUBLE, "
                                     "std_validation_rmse DOUBLE, rank INT")
+
+
+def _knn_errors(fit_rows: DataFrame, hold: DataFrame, names: list[str], candidates: list[dict]) -> list[float]:
+    """The RMSE of each kNN candidate on ``hold``, from one search for the largest k."""
+    from statloom.operators.neighbors import knn_search
+    found = knn_search(hold.select(F.col("__key").alias("qkey"), *names),
+                       fit_rows.select(F.col("__key").alias("rkey"), F.col("record_id").alias("rid"), *names),
+                       names, max(params["n_neighbors"] for params in candidates))
+    near = found.join(fit_rows.select(F.col("__key").alias("rkey"), F.col("y").alias("ny")), "rkey")
+    means = []
+    for i, params in enumerate(candidates):
+        y = F.when(F.col("rank") <= params["n_neighbors"], F.col("ny"))
+        mean = F.avg(y)
+        if params["weights"] == "distance":  # rows at distance 0 outweigh all others
+            same = F.avg(F.when(F.col("dist") == 0, y))
+            weight = F.when(y.isNotNull(), F.try_divide(F.lit(1.0), F.col("dist")))
+            mean = F.coalesce(same, F.sum(y * weight) / F.sum(weight))
+        means.append(mean.alias(f"p{i}"))
+    scored = hold.join(near.groupBy("qkey").agg(*means), F.col("__key") == F.col("qkey"))
+    return list(scored.agg(*[F.sqrt(F.avg((F.col("y") - F.col(f"p{i}")) ** 2)) for i in range(len(candidates))]).first())
