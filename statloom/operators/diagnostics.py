@@ -52,20 +52,35 @@ def vif(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
     return local_frame(df.sparkSession, rows, "term STRING, vif DOUBLE, level STRING")
 
 
-def condition_number(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
-    terms, xs = _filled_design(df, numeric, categorical)
-    aggs = []
-    for i, a in enumerate(xs):
-        for j in range(i, len(xs)):
-            aggs.append(F.corr(a, xs[j]).alias(f"r{i}_{j}"))
-    r = df.agg(*aggs).collect()[0]
+def _correlations(df: DataFrame, xs: list) -> np.ndarray:
+    """The Pearson correlation matrix of non-constant columns, from one aggregate."""
     k = len(xs)
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
     R = np.eye(k)
-    for i in range(k):
-        for j in range(i + 1, k):
-            R[i, j] = R[j, i] = r[f"r{i}_{j}"]
-    ev = np.linalg.eigvalsh(R)
+    if pairs:
+        r = df.agg(*[F.corr(xs[i], xs[j]) for i, j in pairs]).collect()[0]
+        for (i, j), v in zip(pairs, r):
+            R[i, j] = R[j, i] = v
+    return R
+
+
+def predictor_correlations(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
+    """Every pair of encoded predictors with its correlation, strongest first:
+    the pairs behind a high variance inflation. Fewer than two columns that
+    vary give no rows."""
+    terms, xs = _filled_design(df, numeric, categorical)
+    R = _correlations(df, xs)
+    pairs = [(a, terms[j], float(R[i, j]), abs(float(R[i, j]))) for i, a in enumerate(terms)
+             for j in range(i + 1, len(terms))]
+    pairs.sort(key=lambda p: (-p[3], p[0], p[1]))
+    return local_frame(df.sparkSession, [(*p, rank) for rank, p in enumerate(pairs, start=1)],
+                       "feature_1 STRING, feature_2 STRING, correlation DOUBLE, abs_correlation DOUBLE, rank INT")
+
+
+def condition_number(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
+    terms, xs = _filled_design(df, numeric, categorical)
+    ev = np.linalg.eigvalsh(_correlations(df, xs))
     lo, hi = float(ev.min()), float(ev.max())
     cn = math.inf if lo <= 1e-15 * max(1.0, hi) else math.sqrt(hi / lo)
-    return local_frame(df.sparkSession, [(k, cn, cn > 30)], "columns_used INT, condition_number DOUBLE, "
+    return local_frame(df.sparkSession, [(len(xs), cn, cn > 30)], "columns_used INT, condition_number DOUBLE, "
                                                                "warning BOOLEAN")

@@ -154,6 +154,24 @@ def ols_influence(spark: SparkSession, base_dir: str) -> DataFrame:
                         "influential", "strong")
 
 
+def influence_filters(spark: SparkSession, base_dir: str, studentized: float = 3.0, leverage: float = 2.0,
+                      cooks_distance: float | None = None) -> DataFrame:
+    """The train rows of the OLS fit that exceed each influence cut-off, a row for each rule that they break.
+
+    ``studentized`` bounds the size of the external studentised residual,
+    ``leverage`` is a multiple of p/n, and ``cooks_distance`` is 4/n unless given.
+    """
+    ctx = ols_context(spark, base_dir)
+    n, p = ctx.fit.n, ctx.fit.extra["rank"]
+    rules = [("studentized_residual", "external", studentized), ("leverage", "leverage", leverage * p / n),
+             ("cooks_distance", "cooks_d", 4.0 / n if cooks_distance is None else cooks_distance),
+             ("dffits", "dffits", 2 * math.sqrt(p / n))]
+    broken = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(measure).alias("value"),
+                                          F.lit(float(cutoff)).alias("cutoff")) for rule, measure, cutoff in rules]))
+    return (influence_table(ctx).select("record_id", broken.alias("b")).where(F.abs("b.value") > F.col("b.cutoff"))
+            .select("b.rule", "record_id", "b.value", "b.cutoff"))
+
+
 def residual_table(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ols_context(spark, base_dir)
     train = ctx.part("train")
@@ -598,6 +616,12 @@ def vif_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return vif(df, SALES_X, ["region"])
 
 
+def predictor_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The correlated pairs among the encoded predictors of sales performance."""
+    from statloom.operators.diagnostics import predictor_correlations as pairs
+    return pairs(read_table(spark, base_dir, "sales_performance"), SALES_X, ["region"])
+
+
 def condition_number(spark: SparkSession, base_dir: str) -> DataFrame:
     from statloom.operators.diagnostics import condition_number as cn
     df = read_table(spark, base_dir, "sales_performance")
