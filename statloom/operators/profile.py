@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -308,6 +309,24 @@ def _py(v):
     return v
 
 
+DICTIONARY_SCHEMA = ("table_name STRING, column_name STRING, storage_type STRING, detected_type STRING, "
+                     "missing_count BIGINT, missing_pct DOUBLE, unique_count BIGINT, example_values ARRAY<STRING>")
+
+
+def data_dictionary(df: DataFrame, table_name: str, examples: int = 5) -> DataFrame:
+    """One row per column: storage type, semantic type, missing and distinct
+    values, and up to ``examples`` values that are present."""
+    some = [df.where(~is_missing(df, n)).select(F.lit(i).alias("i"), c(n).cast("string").alias("v")).limit(examples)
+            for i, n in enumerate(df.columns)]
+    found: list[list[str]] = [[] for _ in df.columns]
+    for r in reduce(DataFrame.union, some).collect():
+        found[r["i"]].append(r["v"])
+    rows = [(table_name, f.name, f.spark_type.upper(), f.detected_type, f.missing,
+             100.0 * f.missing / f.rows if f.rows else 0.0, f.unique, values)
+            for f, values in zip(gather_facts(df), found)]
+    return df.sparkSession.createDataFrame(rows, DICTIONARY_SCHEMA)
+
+
 def overview(df: DataFrame) -> DataFrame:
     """Rows, columns, repeated rows (group size minus one, summed; missing
     equals missing) and missing cells of a whole table."""

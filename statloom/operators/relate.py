@@ -187,67 +187,79 @@ def datetime_numeric_range(dt: "F.Column", value: "F.Column", df: DataFrame) ->
     return sub.agg(F.count(F.lit(1)).alias("complete_rows"), F.min("t").alias("start"), F.max("t").alias("end"))
 
 
-KENDALL_BLOCK_CELLS = 2000
-
-
-def _pair_sign_sum(x, y, w):
-    """Sum over cell pairs with x_a < x_b of w_a w_b sign(y_b - y_a)."""
+def _signed_pairs(x, y, w) -> float:
+    """Concordant minus discordant pairs among cells of weight ``w``: bit by
+    bit of the rank of ``y``, cells that agree in all higher bits meet in the
+    order of ``x``."""
     import numpy as np
-    dx = np.sign(x[None, :] - x[:, None])
-    dy = np.sign(y[None, :] - y[:, None])
-    return float(((dx > 0) * dy * np.outer(w, w)).sum())
+    x, w = np.asarray(x), np.asarray(w, float)
+    order = np.argsort(x, kind="stable")
+    x, w = x[order], w[order]
+    ranks = np.unique(np.asarray(y)[order], return_inverse=True)[1]
+    total = 0.0
+    for bit in range(int(ranks.max(initial=0)).bit_length()):
+        group = ranks >> (bit + 1)
+        at = np.argsort(group, kind="stable")
+        g, xs, ws, high = group[at], x[at], w[at], (ranks[at] >> bit & 1).astype(bool)
+        new_group = np.r_[True, g[1:] != g[:-1]]
+        new_x = new_group | np.r_[True, xs[1:] != xs[:-1]]
+        for side, sign in ((high, 1), (~high, -1)):
+            before = np.r_[0.0, np.cumsum(np.where(side, 0.0, ws))[:-1]]
+            lower = before[new_x][np.cumsum(new_x) - 1] - before[new_group][np.cumsum(new_group) - 1]
+            total += sign * float((lower * ws)[side].sum())
+    return total
+
+
+def _range_of(by: str, cuts: list[float]) -> "F.Column":
+    """The ordered range of a value between ``cuts``; a value that is cut
+    twice or more has an odd range of its own."""
+    once = sorted(set(cuts))
+    alone = [v for v in once if cuts.count(v) > 1]
+    below = F.size(F.filter(F.array(*map(F.lit, once)), lambda cut: cut <= F.col(by)))
+    return below * 2 - F.col(by).isin(*alone).cast("int")
 
 
 def kendall_tau_b(df: DataFrame, a: str, b: str) -> tuple[int, float | None]:
     """Kendall tau-b over pairwise-complete rows, exact.
 
-    Rows collapse to distinct (x, y) cells with counts (heavy ties make this
-    table small). Cells are cut into blocks of consecutive x values, about
-    ``KENDALL_BLOCK_CELLS`` cells each. Pairs inside a block are summed by
-    NumPy in that block's task (``applyInPandas``); pairs across blocks
-    come, block by block, from the y-histogram of the earlier blocks and a
-    running sum over y. No task holds more than one block of cells.
+    Rows collapse to distinct (x, y) cells with counts, and both columns are
+    cut into ordered ranges. Pairs of cells that differ in both ranges are
+    told by the counts per pair of ranges alone. Pairs within a range of x,
+    and those within a range of y but not of x, are counted range by range in
+    tasks. For n cells a column has about n ** 0.3 ranges, so a range stays
+    fit for a task and their pairs are few. A value with more cells than a
+    range should hold stands alone, and no pair within it counts.
     """
     import numpy as np
     import pandas as pd
-    pair = df.select(as_double(df, a).alias("x"), as_double(df, b).alias("y")) \
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    cells = pair.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
-    xs = cells.groupBy("x").agg(F.count(F.lit(1)).alias("m"), F.sum("w").alias("tx"))
-    xs = with_position(xs, ["x"], out_col="before", weight=F.col("m"))
-    xs = xs.withColumn("block", (F.col("before") / F.lit(KENDALL_BLOCK_CELLS)).cast("long"))
-    cb = cells.join(xs.select("x", "block"), "x").cache()
-    tot = cb.agg(F.sum("w"), F.max("block")).collect()[0]
-    n = int(tot[0] or 0)
-    if n < 2:
-        cb.unpersist()
-        return n, None
-    tx = xs.agg(F.sum(F.col("tx") * (F.col("tx") - 1) / 2)).collect()[0][0]
-    ty = cb.groupBy("y").agg(F.sum("w").alias("t")).agg(F.sum(F.col("t") * (F.col("t") - 1) / 2)).collect()[0][0]
-
-    def within(pdf):
-        s = _pair_sign_sum(pdf["x"].to_numpy(float), pdf["y"].to_numpy(float), pdf["w"].to_numpy(float))
-        return pd.DataFrame({"s": [s]})
-    total = cb.groupBy("block").applyInPandas(within, "s DOUBLE").agg(F.sum("s")).collect()[0][0] or 0.0
-    hist = cb.groupBy("block", "y").agg(F.sum("w").alias("h"))
-    for blk in range(1, int(tot[1]) + 1):
-        earlier = hist.where(F.col("block") < blk).groupBy("y").agg(F.sum("h").alias("c"))
-        mine = cb.where(F.col("block") == blk).groupBy("y").agg(F.sum("w").alias("wb"))
-        both = earlier.join(mine, "y", "full").fillna(0, subset=["c", "wb"])
-        # earlier-block rows below each y value: an ordered running sum
-        both = with_running_sums(both, ["y"], {"lt": F.col("c")})
-        r = both.agg(F.sum("c").alias("before"), F.sum(F.col("wb") * F.col("lt")).alias("a"),
-                     F.sum(F.col("wb") * F.col("c")).alias("e")).collect()[0]
-        # sum over this block's rows of (#earlier below) - (#earlier above)
-        mine_total = cb.where(F.col("block") == blk).agg(F.sum("w")).collect()[0][0] or 0
-        above = mine_total * (r["before"] or 0) - (r["a"] or 0) - (r["e"] or 0)
-        total += (r["a"] or 0) - above
-    cb.unpersist()
-    P = n * (n - 1) / 2
-    denom = (P - tx) * (P - ty)
-    if denom <= 0:
-        return n, None
-    return n, float(total / np.sqrt(denom))
+    pair = df.select(as_double(df, a).alias("x"), as_double(df, b).alias("y")).dropna()
+    cells = pair.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w")).cache()
+    ranges = int(cells.count() ** 0.3) + 1
+    shares = [i / ranges for i in range(1, ranges)] or [0.5]
+    tied = lambda by: cells.groupBy(by).agg(F.sum("w").alias("t")).agg(
+        F.sum("t"), F.sum(F.col("t").cast("double") * (F.col("t") - 1) / 2)).first()
+    (n, tx), (_, ty) = tied("x"), tied("y")
+    pairs = (n or 0) * ((n or 0) - 1) / 2
+    if pairs <= (tx or 0) or pairs <= (ty or 0):
+        cells.unpersist()
+        return n or 0, None
+    if a == b:
+        cells.unpersist()
+        return n, 1.0
+    cuts = cells.agg(F.percentile_approx("x", shares), F.percentile_approx("y", shares)).first()
+    placed = cells.select("*", _range_of("x", cuts[0]).alias("x_range"), _range_of("y", cuts[1]).alias("y_range"))
+
+    def count(pdf):
+        return pd.DataFrame({"s": [_signed_pairs(pdf["x"], pdf["y"], pdf["w"])]})
+
+    within_x = placed.where("x_range % 2 = 0").select(F.lit("x").alias("of"), F.col("x_range").alias("r"), "x", "y", "w")
+    within_y = placed.where("y_range % 2 = 0").groupBy(F.lit("y").alias("of"), F.col("y_range").alias("r"),
+                                                       F.col("x_range").cast("double").alias("x"), "y").agg(F.sum("w").alias("w"))
+    near = within_x.unionByName(within_y).groupBy("of", "r").applyInPandas(count, "s DOUBLE").agg(F.sum("s")).first()[0]
+    far = placed.groupBy("x_range", "y_range").agg(F.sum("w").alias("w")).toPandas()
+    cells.unpersist()
+    total = (near or 0.0) + _signed_pairs(far["x_range"], far["y_range"], far["w"])
+    return n, float(total / np.sqrt(pairs - tx) / np.sqrt(pairs - ty))
 
 
 def kendall_matrix(df: DataFrame, columns: list[str]) -> DataFrame:

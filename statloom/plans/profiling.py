@@ -3,6 +3,8 @@ facts, missingness, target classification and readiness checks."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.operators import profile as prof
@@ -15,6 +17,15 @@ def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.column_profile(read_table(spark, base_dir, "survey_responses"))
 
 
+TABLES = ["support_agents", "survey_responses", "policy_claims", "policy_quotes", "purchase_leads", "saas_accounts",
+          "sales_performance", "lab_readings", "upload_lines", "upload_resends", "quote_arrivals"]
+
+
+def data_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every column of all tables: types, missing and distinct values, examples."""
+    return reduce(DataFrame.unionByName, [prof.data_dictionary(read_table(spark, base_dir, t), t) for t in TABLES])
+
+
 def dataset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, columns, repeated rows and missing cells of purchase_leads."""
     return prof.overview(read_table(spark, base_dir, "purchase_leads"))

@@ -30,6 +30,11 @@ def kendall_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return relate.kendall_matrix(read_table(spark, base_dir, "survey_responses"), SURVEY_NUMERIC)
 
 
+def kendall_matrix_continuous(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kendall tau-b among the measured value and predictors of lab_readings."""
+    return relate.kendall_matrix(read_table(spark, base_dir, "lab_readings"), LAB_COLUMNS)
+
+
 def correlation_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return relate.correlation_pairs(read_table(spark, base_dir, "lab_readings"), LAB_COLUMNS)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from statloom.functions.distributions import Z975
 from statloom.operators.runs import load_model, save_model
 from statloom.plans.inference import _count_params, count_context, score_counts
-from statloom.session import materialize, output_dir
+from statloom.session import materialize, output_dir, path_exists
 from statloom.sources.tables import read_table
 
 
@@ -50,19 +50,22 @@ def merge_batch(state: DataFrame | None, seen: DataFrame | None, scored: DataFra
     return latest, seen
 
 
+def _saved_poisson(spark: SparkSession, base_dir: str, folder: str | None) -> dict:
+    """The claims model of a data folder as saved in ``folder``; fitted and saved when it is not there yet."""
+    model = os.path.join(folder, "model", _digest(base_dir.rstrip("/"))) if folder else None
+    if model and os.path.exists(os.path.join(model, "poisson.json")):
+        return load_model(os.path.join(model, "poisson.json"))
+    ctx, _ = count_context(spark, base_dir)
+    params = _count_params(ctx)
+    return load_model(save_model(model, "poisson", params)) if model else params
+
+
 def incremental_quote_scoring(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The latest scored version of each quote. ``folder`` keeps the model,
     the state and the log between runs; name a lasting one to resume in a new
     session, as the default lies beside the session's checkpoints."""
     folder = folder or output_dir(spark, "incremental_quote_scoring")
-    model = os.path.join(folder, "model", _digest(base_dir.rstrip("/"))) if folder else None
-    if model and os.path.exists(os.path.join(model, "poisson.json")):
-        params = load_model(os.path.join(model, "poisson.json"))
-    else:
-        ctx, _ = count_context(spark, base_dir)
-        params = _count_params(ctx)
-        if model:
-            params = load_model(save_model(model, "poisson", params))
+    params = _saved_poisson(spark, base_dir, folder)
     quotes = read_table(spark, base_dir, "policy_quotes")
     steps = _steps(quotes, _digest(sorted(params.items())))
     quotes = quotes.dropDuplicates(["quote_id", "quoted_at"])
@@ -94,3 +97,40 @@ def incremental_quote_scoring(spark: SparkSession, base_dir: str, folder: str |
     versions = seen.groupBy("quote_id").agg(F.count(F.lit(1)).alias("versions"))
     return state.join(versions, "quote_id").select("quote_id", "quoted_at", "batch_id", "expected_claims",
                                                    "status", F.col("versions").cast("long"))
+
+
+def with_validity(versions: DataFrame) -> DataFrame:
+    """Distinct quote versions, each valid to the next later one of its quote."""
+    following = Window.partitionBy("quote_id").orderBy("quoted_at")
+    return versions.dropDuplicates(["quote_id", "quoted_at"]).withColumn("valid_to", F.lead("quoted_at").over(following))
+
+
+def score_history(quotes: DataFrame, params: dict, folder: str | None = None) -> DataFrame:
+    """Every version of each quote with its score and period of validity.
+
+    With ``folder``, each batch is scored once and its versions are kept there
+    under a digest of the batch and the model. Spark's success marker tells
+    finished batches, so a restart skips them. Periods follow from all kept
+    versions, so the order in which batches arrive doesn't matter.
+    """
+    def scored(rows: DataFrame) -> DataFrame:
+        return score_counts(rows, params).select("quote_id", "quoted_at", "batch_id", F.exp("__eta").alias("expected_claims"), "status")
+
+    versions = scored(quotes)
+    if folder:
+        content = F.sum(F.xxhash64(*quotes.columns).cast("decimal(38,0)"))
+        model = _digest(sorted(params.items()))
+        paths = []
+        for batch, rows, total in sorted(quotes.groupBy("batch_id").agg(F.count(F.lit(1)), content).collect()):
+            paths.append(os.path.join(folder, "versions", _digest(model, batch, rows, total)))
+            if not path_exists(quotes.sparkSession, os.path.join(paths[-1], "_SUCCESS")):
+                scored(quotes.where(F.col("batch_id") == batch)).write.mode("overwrite").parquet(paths[-1])
+        if paths:
+            versions = quotes.sparkSession.read.parquet(*paths)
+    return with_validity(versions).select("quote_id", "quoted_at", "valid_to", "batch_id", "expected_claims", "status")
+
+
+def quote_score_history(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The scoring history of quotes whose revisions may arrive before the versions they replace."""
+    folder = folder or output_dir(spark, "quote_score_history")
+    return score_history(read_table(spark, base_dir, "quote_arrivals"), _saved_poisson(spark, base_dir, folder), folder)

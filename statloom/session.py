@@ -76,6 +76,12 @@ def output_dir(spark: SparkSession, job: str) -> str | None:
     return None
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
 _SHIPPED: set = set()
 
 

@@ -88,13 +88,15 @@ def test_pearson_constant_and_short_pairs(spark):
     assert m[("a", "c")] == (1, None)  # NaN counts as missing
 
 
-@pytest.mark.parametrize("block", [2000, 7])
-def test_kendall_tau_b_brute_force(spark, block, monkeypatch):
-    monkeypatch.setattr(relate, "KENDALL_BLOCK_CELLS", block)
+@pytest.mark.parametrize("shape", ["ties", "coarse x", "coarse y", "fine", "one value"])
+def test_kendall_tau_b_brute_force(spark, shape):
     rng = np.random.default_rng(8)
-    x = rng.integers(0, 6, 150).astype(float)
-    y = (x + rng.integers(0, 4, 150)).astype(float)
-    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "a DOUBLE, b DOUBLE")
+    coarse, fine = rng.integers(0, 3, 150).astype(float), rng.normal(size=150).round(2)
+    x, y = {"ties": (coarse, coarse + rng.integers(0, 4, 150)), "coarse x": (coarse, fine + coarse),
+            "coarse y": (fine - coarse, coarse), "fine": (fine, fine ** 2 + rng.normal(size=150)),
+            "one value": (np.where(fine > 1, fine, 0.0), fine)}[shape]
+    df = spark.createDataFrame([*((float(a), float(b)) for a, b in zip(x, y)), (None, 1.0), (2.0, float("nan"))],
+                               "a DOUBLE, b DOUBLE")
     n, tau = relate.kendall_tau_b(df, "a", "b")
     s = sum(np.sign(x[i] - x[j]) * np.sign(y[i] - y[j]) for i in range(150) for j in range(i + 1, 150))
     P = 150 * 149 / 2
@@ -102,3 +104,10 @@ def test_kendall_tau_b_brute_force(spark, block, monkeypatch):
     ty = sum(c * (c - 1) / 2 for c in np.unique(y, return_counts=True)[1])
     assert n == 150
     assert tau == pytest.approx(s / np.sqrt((P - tx) * (P - ty)), rel=1e-12)
+
+
+def test_kendall_tau_b_without_pairs(spark):
+    df = spark.createDataFrame([(1.0, 2.0, None), (1.0, 3.0, 4.0)], "a DOUBLE, b DOUBLE, c DOUBLE")
+    assert relate.kendall_tau_b(df, "a", "b") == (2, None)  # a constant side
+    assert relate.kendall_tau_b(df, "b", "c") == (1, None)
+    assert relate.kendall_tau_b(df.limit(0), "a", "b") == (0, None)
