@@ -7,6 +7,7 @@ metrics and the diagnostics all reuse it.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 
@@ -22,7 +23,7 @@ from statloom.functions.ordering import with_position
 from statloom.operators import glm, metrics
 from statloom.operators.design import build_design, linear_predictor, quadratic_form
 from statloom.operators.profile import model_readiness
-from statloom.operators.runs import append_run, run_record, save_model
+from statloom.operators.runs import append_run, load_model, run_record, save_model
 from statloom.operators.splits import hash_split
 from statloom.session import materialize, output_dir
 from statloom.sources.tables import read_table
@@ -326,30 +327,29 @@ def logit_tuned_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- counts
 
-def count_context(spark: SparkSession, base_dir: str) -> tuple[Context, glm.Fit]:
+def count_context(spark: SparkSession, base_dir: str) -> Context:
     df = read_table(spark, base_dir, "policy_claims")
     usable = df.where(all_present(df, ["claims_count"] + CLAIMS_X + ["region"]) & (c("claims_count") >= 0))
     rows, design, xnames = _prepare(usable, "policy_id", "ceil", CLAIMS_X, ["region"])
     y = as_double(rows, "claims_count")
-    train = rows.where(F.col("split") == "train")
-    xcols = [F.col(n) for n in xnames]
-    pois = glm.fit_poisson(train, xcols, y, design.terms)
-    nb = glm.fit_negative_binomial(train, xcols, y, design.terms, start=pois.beta)
-    return Context(rows, design, xnames, pois, y), nb
+    pois = glm.fit_poisson(rows.where(F.col("split") == "train"), [F.col(n) for n in xnames], y, design.terms)
+    return Context(rows, design, xnames, pois, y)
 
 
 def _irr_rows(model: str, fit: glm.Fit) -> list[tuple]:
     out = []
     for term, b, se in zip(fit.terms, fit.beta, fit.std_error):
         z = b / se if se > 0 else math.nan
-        out.append((model, term, float(b), float(se), z, normal_two_sided_p(z), math.exp(b),
-                    math.exp(b - Z975 * se), math.exp(b + Z975 * se)))
+        with np.errstate(over="ignore"):  # a level without claims has an endless interval
+            ratios = [float(np.exp(v)) for v in (b, b - Z975 * se, b + Z975 * se)]
+        out.append((model, term, float(b), float(se), z, normal_two_sided_p(z), *ratios))
     return out
 
 
 def count_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Poisson and NB2 regressions of claims_count: incidence-rate ratios."""
-    ctx, nb = count_context(spark, base_dir)
+    ctx = count_context(spark, base_dir)
+    nb = glm.fit_negative_binomial(ctx.part("train"), ctx.xcols, ctx.y, ctx.design.terms, start=ctx.fit.beta)
     rows = _irr_rows("poisson", ctx.fit) + _irr_rows("negative_binomial", nb)
     out = output_dir(spark, "count_report")
     if out:
@@ -361,7 +361,7 @@ def count_report(spark: SparkSession, base_dir: str) -> DataFrame:
             mets.update({k: v for k, v in fit.extra.items() if isinstance(v, (int, float))})
             append_run(spark, out, run_record(spark, "count_regression", "statistical", name, "claims_count",
                                               ctx.design.terms, "hash 0.2 ceil", mets, fit.warnings))
-        save_model(out, "poisson", _count_params(ctx))
+        save_model(_model_folder(out, base_dir), "poisson", _count_params(ctx))
     return local_frame(spark, rows, "model STRING, term STRING, estimate DOUBLE, std_error DOUBLE, z_value DOUBLE, "
                                        "p_value DOUBLE, irr DOUBLE, irr_ci_low DOUBLE, irr_ci_high DOUBLE")
 
@@ -372,6 +372,22 @@ def _count_params(ctx: Context) -> dict:
             "beta": ctx.fit.beta, "cov": ctx.fit.cov}
 
 
+def _model_folder(folder: str, base_dir: str) -> str:
+    """Where ``folder`` keeps the models fitted on the tables of ``base_dir``."""
+    return os.path.join(folder, "model", hashlib.md5(base_dir.rstrip("/").encode()).hexdigest())
+
+
+def saved_claims_model(spark: SparkSession, base_dir: str, folder: str | None = None) -> dict:
+    """The Poisson claims model as :func:`count_report` saved it, or as kept in
+    ``folder``. It is fitted, and saved there, only where none is found."""
+    folder = folder or output_dir(spark, "count_report")
+    kept = _model_folder(folder, base_dir) if folder else None
+    if kept and os.path.exists(os.path.join(kept, "poisson.json")):
+        return load_model(os.path.join(kept, "poisson.json"))
+    params = _count_params(count_context(spark, base_dir))
+    return load_model(save_model(kept, "poisson", params)) if kept else params
+
+
 def overdispersion_check(spark: SparkSession, base_dir: str, ctx: Context | None = None) -> DataFrame:
     """Variance-to-mean ratio over all counts and the Poisson fit's Pearson
     chi-square per residual degree of freedom on its train rows."""
@@ -379,7 +395,7 @@ def overdispersion_check(spark: SparkSession, base_dir: str, ctx: Context | None
     y = as_double(df, "claims_count")
     r = df.agg(F.avg(y).alias("m"), F.var_samp(y).alias("v"), F.avg((y == 0).cast("double")).alias("z")).collect()[0]
     if ctx is None:
-        ctx, _ = count_context(spark, base_dir)
+        ctx = count_context(spark, base_dir)
     pr = ctx.fit.extra["pearson_chi2"] / ctx.fit.extra["df_resid"]
     disp = r["v"] / r["m"] if r["m"] else None
     over = (disp is not None and disp > 1.5) or pr > 1.5
@@ -414,12 +430,8 @@ def score_counts(quotes: DataFrame, params: dict) -> DataFrame:
 def score_quote_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every quote version with the saved Poisson model (no refit at
     scoring time: only the saved parameters are used)."""
-    ctx, _ = count_context(spark, base_dir)
-    params = _count_params(ctx)
+    params = saved_claims_model(spark, base_dir)
     out = output_dir(spark, "score_quote_batches")
-    if out:
-        from statloom.operators.runs import load_model
-        params = load_model(save_model(out, "poisson", params))
     quotes = read_table(spark, base_dir, "policy_quotes").dropDuplicates(["quote_id", "quoted_at"])
     scored = score_counts(quotes, params)
     result = scored.select("quote_id", "quoted_at", "batch_id", F.exp("__eta").alias("expected_claims"),

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.distributions import Z975
-from statloom.operators.runs import load_model, save_model
-from statloom.plans.inference import _count_params, count_context, score_counts
+from statloom.plans.inference import saved_claims_model, score_counts
 from statloom.session import materialize, output_dir, path_exists
 from statloom.sources.tables import read_table
 
@@ -50,22 +49,12 @@ def merge_batch(state: DataFrame | None, seen: DataFrame | None, scored: DataFra
     return latest, seen
 
 
-def _saved_poisson(spark: SparkSession, base_dir: str, folder: str | None) -> dict:
-    """The claims model of a data folder as saved in ``folder``; fitted and saved when it is not there yet."""
-    model = os.path.join(folder, "model", _digest(base_dir.rstrip("/"))) if folder else None
-    if model and os.path.exists(os.path.join(model, "poisson.json")):
-        return load_model(os.path.join(model, "poisson.json"))
-    ctx, _ = count_context(spark, base_dir)
-    params = _count_params(ctx)
-    return load_model(save_model(model, "poisson", params)) if model else params
-
-
 def incremental_quote_scoring(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The latest scored version of each quote. ``folder`` keeps the model,
     the state and the log between runs; name a lasting one to resume in a new
     session, as the default lies beside the session's checkpoints."""
+    params = saved_claims_model(spark, base_dir, folder)
     folder = folder or output_dir(spark, "incremental_quote_scoring")
-    params = _saved_poisson(spark, base_dir, folder)
     quotes = read_table(spark, base_dir, "policy_quotes")
     steps = _steps(quotes, _digest(sorted(params.items())))
     quotes = quotes.dropDuplicates(["quote_id", "quoted_at"])
@@ -132,5 +121,5 @@ def score_history(quotes: DataFrame, params: dict, folder: str | None = None) ->
 
 def quote_score_history(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The scoring history of quotes whose revisions may arrive before the versions they replace."""
-    folder = folder or output_dir(spark, "quote_score_history")
-    return score_history(read_table(spark, base_dir, "quote_arrivals"), _saved_poisson(spark, base_dir, folder), folder)
+    params = saved_claims_model(spark, base_dir, folder)
+    return score_history(read_table(spark, base_dir, "quote_arrivals"), params, folder or output_dir(spark, "quote_score_history"))
