@@ -1,7 +1,7 @@
 """Secrets in texts, and weak parts of credentials that belong together.
 
 Strong patterns are reported wherever they match. Weak ones (a login name, a
-short token, an endpoint) are common in harmless text; they are reported only
+bare token, an endpoint) are common in harmless text; they are reported only
 where parts that complete each other stand in one scope, found by an interval
 join over cells of positions. Everything is DataFrame expressions.
 """
@@ -14,14 +14,26 @@ from pyspark.sql import functions as F
 from statloom.llm.common import text_of
 
 _ASSIGN = (r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
+_LOGIN = r"(?i:user(?:name)?|login|client_?id|account)[\"']?"
+#: Bare tokens are whole runs of these characters, with the padding of base64. Words don't count: a token has
+#: letters and digits, or a capital after a small letter.
+_RUN = "[A-Za-z0-9+/_-]"
+_MIXED = rf"(?:(?={_RUN}*[0-9])(?={_RUN}*[A-Za-z])|(?={_RUN}*[a-z][A-Z]))"
+#: What other kinds take: access ids, hex digits and the names behind a login word.
+_TAKEN = (rf"(?!(?:AKIA[A-Z0-9]{{16,}}|[0-9a-f]{{24,}})(?!{_RUN}))"
+          rf"(?<!\b{_LOGIN}\x20{{0,9}}[:=]\x20{{0,9}}[\"']?)")
+#: A URL up to here. Its path would be one run, so tokens in URLs are runs of letters and digits alone.
+_URL = r"https?://[^\s\"'<>]{0,2000}"
+_BARE = (rf"(?<![A-Za-z0-9])(?={_RUN}{{16}}){_TAKEN}(?:(?<!{_RUN}){_MIXED}{_RUN}{{16,}}+={{0,2}}(?<!{_URL})"
+         rf"|\b(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{{16,}}+\b(?<={_URL}))")
 #: Kinds in the order in which spans at one start are told: pattern, the role the part plays, and
 #: whether it counts by itself. A run of hex digits or of an access id matches as a whole or not at all.
 KINDS = {
     "assign": (_ASSIGN, "secret", True),
     "access": (r"AKIA[A-Z0-9]{16,}", "identifier", True),
     "hex": (r"[0-9a-f]{24,}", "secret", True),
-    "login": (r"\b(?i:user(?:name)?|login|client_?id|account)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9_.@-]{3,}", "identifier", False),
-    "short": (r"\b(?=[A-Za-z]{0,15}[0-9])(?=[0-9]{0,15}[A-Za-z])[A-Za-z0-9]{16,23}\b", "secret", False),
+    "login": (rf"\b{_LOGIN}\x20*[:=]\x20*[\"']?[A-Za-z0-9_.@-]{{3,}}", "identifier", False),
+    "short": (_BARE, "secret", False),
     "endpoint": (r"\bhttps?://[^\s\"'<>]+", "endpoint", False),
 }
 #: A kind's matches whose first group is shorter are dropped.
