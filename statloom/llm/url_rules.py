@@ -42,6 +42,23 @@ def normal_form(url: Column) -> Column:
     return F.when(F.instr(url, "://") > 0, plain).otherwise(url)
 
 
+def resolve(target: Column, page: Column) -> Column:
+    """The address that a link on a page leads to. Null for links to no page, like ``mailto:``, and for relative
+    ones on a page without ``://``."""
+    name = F.regexp_extract(target, r"^[^?#]*", 0)
+    tail = F.substring(target, F.length(name) + 1, F.length(target))
+    folder = F.regexp_extract(path(page), r"^.*/", 0)
+    whole = F.when(name == "", path(page)).when(name.startswith("/"), name).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), name))
+    step = lambda done, part: (F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                               .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    plain = F.array_join(F.aggregate(F.split(whole, "/"), F.array().cast("array<string>"), step), "/")
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (F.instr(page, "://") == 0), F.lit(None))
+            .when(target.startswith("//"), F.concat(F.regexp_extract(page, "^[^:]*:", 0), target))
+            .when(target.startswith("#"), page)
+            .otherwise(F.concat(F.regexp_extract(page, r"^.*?://[^/?#]*", 0), plain, tail)))
+
+
 def judge(pages: DataFrame, rules: list[tuple[str, str]], url_col: str = "url", html_col: str | None = "html",
           default: str = "allow") -> DataFrame:
     """``row`` (the whole input row), ``host``, ``path``, ``rule`` and ``verdict`` for every row.
@@ -63,7 +80,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], url_col: str = "url",
         fits = ((F.col("host") == name) | F.col("host").endswith("." + name)) & F.col("path").startswith(slash + rest)
         found, verdicts = F.when(fits, F.lit(rule)).otherwise(found), F.when(fits, F.lit(action)).otherwise(verdicts)
     p = p.withColumn("rule", found).withColumn("own", verdicts).withColumn("page", F.sha2(normal_form(F.col("url")), 256))
-    target = lambda pattern: F.sha2(normal_form(F.nullif(F.regexp_extract("html", pattern, 1), F.lit(""))), 256)
+    target = lambda pattern: F.sha2(normal_form(resolve(F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")), F.col("url"))), 256)
     links = (p.where(F.col("html").rlike("(?i)canonical|http-equiv"))
              .select("page", F.explode(F.array(target(_CANONICAL), target(_REFRESH))).alias("other")).dropna())
     groups = connected_components(links)

@@ -42,6 +42,16 @@ def test_verdicts_reach_aliases(spark):
     assert url_rules.judge(pages.limit(0), rules).count() == 0
 
 
+def test_relative_links_stay_on_their_site(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [(1, "http://bad.org/", link.format("/")), (2, "http://x.com/b", link.format("/")), (3, "http://y.com/de/c?q", link.format("../a/./b")),
+            (4, "http://y.com/a/b", link.format("//bad.org/z")), (5, "http://z.com", link.format("p")), (6, "http://z.com/p", link.format("http://bad.org/z")),
+            (7, "http://w.com/", link.format("mailto:a")), (8, "http://bad.org/q", link.format("mailto:a")), (9, "http://bad.org/z", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["row"]["page_id"]: r["verdict"] for r in url_rules.judge(pages, [("block", "bad.org/")]).collect()}
+    assert got == {i: "allow" if i in (2, 7) else "block" for i in range(1, 10)}
+
+
 @pytest.mark.parametrize("spread", [32, 2])
 def test_nearest_codes(spark, monkeypatch, spread):
     monkeypatch.setattr(hamming, "SPREAD", spread)  # one block, then seven
