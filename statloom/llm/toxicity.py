@@ -15,11 +15,13 @@ import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from statloom.llm.common import cut
 from statloom.llm.language_id import BLANK, letters
@@ -33,8 +35,13 @@ MASK_SIGN, GAPS = "*", ".-_~*"
 #: Costs of the channel (negative logarithms): a look-alike, a mask, a gap or repeated letter left out.
 SWAP, MASK, DROP = 1.0, 3.3, 0.5
 EDGES = ".,;:!?\"'()[]{}<>#%&|-_~"
-#: Three or more single letters with one character between them.
-SPACED = re.compile(r"(?<!\S)(?:[^\W\d_][ .\-_]){2,}[^\W\d_](?!\S)")
+_SIGN = r"(?:[^\W\d_]|[*" + re.escape("".join(LOOKALIKES)) + "])"
+#: Single letters, or signs for one, each with a dot or dash before the next or with punctuation and a blank after it.
+_SIGN = r"(?:[^\W\d_]|[*" + re.escape("".join(LOOKALIKES)) + "])"
+_CLOSE = r"[.,;:!?\"')\]}>%&~_-]{0,99}+"
+_UNIT = rf"{_SIGN}(?:[.\-_](?={_SIGN})|{_CLOSE}[ ])"
+SPACED = re.compile(rf"(?<!\S)[\"'(\[{{<#]{{0,99}}+((?>{_UNIT}){{2,}}{_SIGN})(?={_CLOSE}(?!\S))")
+SIGNS = re.compile(rf"({_SIGN})(?:[.\-_](?={_SIGN})|{_CLOSE}(?:[ ]|$))")
 NOISY = re.compile(r"[^\W\d_](?:[0-9@$!|+€*.~_-]+[^\W\d_]|[0-9@$+€*]{1,2}$)|^[0-9@$+€*]{1,2}[^\W\d_]")
 REPEATED = re.compile(r"([^\W\d_])\1\1")
 #: Lengths of the word beginnings that are features beside whole words.
@@ -97,36 +104,52 @@ class Restorer:
         best = np.argsort(-share[:, :, 1:27], axis=2, kind="stable")[:, :, :5]
         return cls((-np.log(share)).tolist(), [[[(chr(97 + x), MASK) for x in b] for b in a] for a in best.tolist()])
 
-    def decode(self, word: str) -> str:
-        """The likeliest letters behind a lower-case word."""
-        paths = {(0, 0): (0.0, "")}
+    def decode(self, word: str, known: Lexicon | None = None) -> str:
+        """The likeliest letters behind a lower-case word.
+
+        A blank in it is a border of words or nothing. As three letters tell little of borders, words of the
+        lexicon ``known`` are likelier by their weight, so a path also holds its word as long as one begins so.
+        """
+        weights, starts = (known.weights, known.starts) if known else ({}, ())
+        first = "" if known else None
+        paths = {(0, 0, first): (0.0, "")}
         last = ""
         for c in word:
             ways = []
             if c.isalpha():
                 ways.append((c, 0.0))
+            elif c == " ":
+                ways += [("", 0.0), (" ", 0.0)]
             ways += [(x, SWAP) for x in LOOKALIKES.get(c, "")]
             if c in GAPS or c == last:
                 ways.append(("", DROP))
             last = c
-            new: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
+            new: dict[tuple[int, int, str | None], tuple[float, str]] = {}
+            for (a, b, begun), (cost, text) in paths.items():
                 follow = self.likely[a][b] if c == MASK_SIGN else ()
                 for letter, price in [*ways, *follow] or [("", DROP)]:
                     if letter:
                         n = _plain(ord(letter))
-                        key, total = (b, n), cost + price + self.costs[a][b][n]
+                        total, grown = cost + price + self.costs[a][b][n], None
+                        if begun is not None:
+                            total -= weights.get(begun if letter == " " else begun + "-", 0.0)
+                            grown = begun + letter if begun + letter in starts else None
+                        key = b, n, first if letter == " " else grown
                     else:
-                        key, total = (a, b), cost + price
+                        key, total = (a, b, begun), cost + price
                     if key not in new or (total, text + letter) < new[key]:
                         new[key] = total, text + letter
             paths = new
-        return min((cost + self.costs[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
+        return min((cost + self.costs[a][b][0] - weights.get(begun, 0.0), text) for (a, b, begun), (cost, text) in paths.items())[1]
 
     def words(self, text: str) -> list[str]:
         """The different words of ``text`` in lower case, without outer punctuation and disguise."""
         text = text.lower()
-        return [*map(self.restore, set(text.split())), *map(self.restore, spaced(text))]
+        return [*map(self.restore, set(text.split())), *self.spelled(text)]
+
+    def spelled(self, text: str, known: Lexicon | None = None) -> list[str]:
+        """The words that stand in a lower-case text letter by letter, and each run of letters as one word."""
+        return [word for run in spaced(text) for word in {*self.decode(run, known).split(), self.decode(run.replace(" ", ""), known)}]
 
     def restore(self, word: str) -> str:
         """A lower-case word without outer punctuation, decoded if it looks disguised."""
@@ -135,8 +158,9 @@ class Restorer:
 
 
 def spaced(text: str) -> list[str]:
-    """Words that stand in ``text`` letter by letter."""
-    return [m[0][::2] for m in SPACED.finditer(text)]
+    """Runs of single letters, or signs for them, in ``text``, with one blank between any two."""
+    runs = (" ".join(SIGNS.findall(m[1])) for m in SPACED.finditer(text))
+    return [run for run in runs if any(map(str.isalpha, run))]
 
 
 def features(word: str) -> list[str]:
@@ -152,6 +176,11 @@ class Lexicon:
     prior: float
     floor: float
 
+    @cached_property
+    def starts(self) -> set[str]:
+        """All beginnings of the features."""
+        return {f[:k] for f in self.weights for k in range(1, len(f.rstrip("-")) + 1)}
+
     def score(self, evidence: float) -> float:
         if not evidence:
             return self.floor
@@ -225,8 +254,7 @@ def score(docs: DataFrame, lexicon: Lexicon, restorer: Restorer, id_col: str = "
         known: dict[str, tuple[str, float]] = {}
 
         def weigh(word: str) -> tuple[str, float]:
-            """The word restored, and its weight in the lexicon."""
-            word = restorer.restore(word)
+            """A word without disguise, and its weight in the lexicon."""
             return word, max((lexicon.weights.get(f, 0.0) for f in features(word)), default=0.0)
 
         def judge(text: str) -> float:
@@ -236,10 +264,10 @@ def score(docs: DataFrame, lexicon: Lexicon, restorer: Restorer, id_col: str = "
             hits = {}
             for w in set(text.split()):
                 if (found := known.get(w)) is None:
-                    found = known[w] = weigh(w)
+                    found = known[w] = weigh(restorer.restore(w))
                 if found[1]:
                     hits[found[0]] = found[1]
-            for word, weight in map(weigh, spaced(text)):
+            for word, weight in map(weigh, restorer.spelled(text, lexicon)):
                 if weight:
                     hits[word] = weight
             return lexicon.score(sum(hits.values()))
@@ -248,6 +276,6 @@ def score(docs: DataFrame, lexicon: Lexicon, restorer: Restorer, id_col: str = "
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([judge(t.as_py() or "") for t in b.column(1)],
                                                                     pa.float64())], names=["id", "score"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
+    kind = StructType([StructField("id", docs.schema[id_col].dataType), StructField("score", DoubleType())])
     return (docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string"))
-            .mapInArrow(run, f"id {kind}, score double"))
+            .mapInArrow(run, kind))
