@@ -13,14 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm import exact_dedup, mixing, queries, simhash
+from statloom.llm import exact_dedup, mixing, queries, simhash, toxicity
 from statloom.session import checkpoint_dir
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents below the toxicity at which a text is rejected."""
-    toxic = queries.toxicity_scores(spark, sf_dir, docs).where(F.col("score") >= queries.TOXIC)
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents below the toxicity at which a text is rejected. Whole rows are scored, so ids play no part."""
+    lexicon, restorer = queries.toxicity_model(spark, sf_dir, docs)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return toxicity.score(rows, lexicon, restorer, id_col="row").where(F.col("score") < queries.TOXIC).select("id.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,10 +30,18 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id."""
-    groups = simhash.near_duplicates(docs, words=4, bits=4)
-    copies = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, that with the smallest id.
+
+    Ids can be missing or shared, so each row gets a number of its own, which
+    is written with it: rows without an id come last in their group.
+    """
+    path = f"{checkpoint_dir(spark)}/numbered-{uuid.uuid4().hex}"
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.monotonically_increasing_id().alias("number"))
+    docs.select(key.alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows.select("key", "row.text"), id_col="key", words=4, bits=4)
+    kept = groups.where("id.number = component.number").select("id.number")
+    return rows.join(kept, F.col("key.number") == F.col("number"), "left_semi").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

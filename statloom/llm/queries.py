@@ -7,7 +7,7 @@ digests here; the operators themselves return them whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.llm import (bpe, exact_dedup, hamming, language_id, mixing, secrets, simhash, toxicity, url_rules,
@@ -62,20 +62,23 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
 
 
-def toxicity_scores(spark: SparkSession, base_dir: str, docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out`` and ``score`` of ``docs``, learned from three quarters of the labelled documents."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = read(spark, base_dir, "labels").where(~held_out)
+def _held_out() -> Column:
+    """Whether a document is kept from the learning of toxicity, as a quarter are."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, base_dir: str, docs: DataFrame) -> tuple[toxicity.Lexicon, toxicity.Restorer]:
+    """The lexicon of three quarters of the labelled documents, and the restorer of words by the letters of ``docs``."""
+    labels = read(spark, base_dir, "labels").where(~_held_out())
     restorer = toxicity.Restorer.from_counts(toxicity.trigram_counts(docs))
-    lexicon = toxicity.learn_lexicon(read(spark, base_dir, "documents"), labels, restorer)
-    return (toxicity.score(docs, lexicon, restorer).withColumnRenamed("id", "doc_id")
-            .select("doc_id", held_out.alias("held_out"), "score"))
+    return toxicity.learn_lexicon(read(spark, base_dir, "documents"), labels, restorer), restorer
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The toxicity of every document, and whether it is to be rejected."""
-    scores = toxicity_scores(spark, base_dir, read(spark, base_dir, "documents"))
-    return scores.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+    docs = read(spark, base_dir, "documents")
+    scores = toxicity.score(docs, *toxicity_model(spark, base_dir, docs)).withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
