@@ -681,6 +681,8 @@ TREE_GRID = {"max_depth": [None, 2, 4, 6], "min_samples_leaf": [1, 2, 5], "min_s
 FOREST_GRID = {"n_estimators": [50, 100], "max_depth": [None, 4, 8], "min_samples_leaf": [1, 2]}
 BOOSTING_GRID = {"n_estimators": [50, 100], "learning_rate": [0.05, 0.1], "max_depth": [2, 3]}
 KNN_GRID = {"n_neighbors": [1, 3, 5, 7], "weights": ["uniform", "distance"]}
+#: Depth of trees without a limit: the most that MLlib allows, and less for forests, whose trees are many.
+DEEPEST = {"decision_tree": 30, "random_forest": 16}
 ROWS_PER_TASK = 50_000
 
 
@@ -695,7 +697,7 @@ def _candidates(grid: dict, n_iter: int, seed: int) -> list[dict]:
 
 def _mllib_regressor(model: str, params: dict):
     from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-    depth = params.get("max_depth")
+    depth = DEEPEST[model] if params["max_depth"] is None else params["max_depth"]
     leaf = params.get("min_samples_leaf", 1)
     if model == "decision_tree":
         # a split needs enough rows for two children: the split minimum acts
@@ -711,15 +713,15 @@ def _mllib_regressor(model: str, params: dict):
 
 
 def random_search(spark: SparkSession, base_dir: str, n_iter: int = 10, folds: int = 5,
-                  deepest: int = ml.TREE_DEPTH, threads: int | None = None) -> DataFrame:
+                  threads: int | None = None) -> DataFrame:
     """Randomised search with k-fold CV on the train split of the regression
     baselines (target_score in sales_performance), scored by RMSE.
 
     Candidates are a seeded draw of at most ``n_iter`` grid points per
     model; folds come from the seeded md5 order of record_id. Trees without
-    a limit of their own grow to ``deepest``, which their parameters then tell. Candidates
-    share what they can: a boosting fit is scored after each number of stages
-    that is asked for, and one neighbour search per fold serves every k. Fits
+    a limit of their own grow to :data:`DEEPEST`. Candidates share what they can:
+    a boosting fit is scored after each number of stages that is asked for, a
+    forest by each number of its trees, and one neighbour search per fold serves every k. Fits
     are independent Spark jobs submitted from ``threads`` threads (as many as
     the cluster runs tasks, 16 at most, unless given), on partitions large
     enough to be worth a task.
@@ -733,9 +735,7 @@ def random_search(spark: SparkSession, base_dir: str, n_iter: int = 10, folds: i
     tasks = math.ceil(train.count() / ROWS_PER_TASK) or 1
     grids = {"decision_tree": TREE_GRID, "random_forest": FOREST_GRID, "gradient_boosting": BOOSTING_GRID,
              "knn": KNN_GRID}
-    limit = lambda params: {k: deepest if k == "max_depth" and v is None else v for k, v in params.items()}
-    candidates = {model: [(i, limit(params)) for i, params in enumerate(_candidates(grid, n_iter, 42))]
-                  for model, grid in grids.items()}
+    candidates = {model: list(enumerate(_candidates(grid, n_iter, 42))) for model, grid in grids.items()}
 
     def encode(fold: int):
         pre = fit_preprocessor(train.where(F.col("fold") != fold), SALES_NUM, SALES_CAT, scale=False)
@@ -755,6 +755,8 @@ def random_search(spark: SparkSession, base_dir: str, n_iter: int = 10, folds: i
             if model == "gradient_boosting":
                 by_stage = fitted.evaluateEachIteration(hold.select("features", F.col("y")), "squared")
                 errors = [math.sqrt(by_stage[params["n_estimators"] - 1]) for _, params in shared]
+            elif model == "random_forest":
+                errors = _forest_errors(fitted, hold, [params["n_estimators"] for _, params in shared])
             else:
                 scored = fitted.transform(hold)
                 errors = [scored.agg(F.sqrt(F.avg((F.col("y") - F.col("prediction")) ** 2))).first()[0]]
@@ -764,7 +766,8 @@ def random_search(spark: SparkSession, base_dir: str, n_iter: int = 10, folds: i
     for model, drawn in candidates.items():
         together: dict = {}
         for i, params in drawn:
-            key = {"knn": None, "gradient_boosting": (params.get("learning_rate"), params.get("max_depth"))}.get(model, i)
+            key = {"knn": None, "gradient_boosting": (params.get("learning_rate"), params.get("max_depth")),
+                   "random_forest": (params.get("max_depth"), params.get("min_samples_leaf"))}.get(model, i)
             together.setdefault(key, []).append((i, params))
         jobs += [(model, shared, fold) for shared in together.values() for fold in range(folds)]
     jobs.sort(key=lambda job: ("gradient_boosting", "random_forest", "knn", "decision_tree").index(job[0]))
@@ -782,6 +785,17 @@ def random_search(spark: SparkSession, base_dir: str, n_iter: int = 10, folds: i
                                     "std_validation_rmse DOUBLE, rank INT")
 
 
+def _forest_errors(forest, hold: DataFrame, sizes: list[int]) -> list[float]:
+    """The RMSE on ``hold`` of the first trees of a forest, for each number of trees."""
+    trees = forest.trees[:max(sizes)]
+    scored = hold.select("features", "y")
+    for i, tree in enumerate(trees):
+        scored = tree.setPredictionCol(f"t{i}").transform(scored)
+    scored = scored.select("y", F.array(*[f"t{i}" for i in range(len(trees))]).alias("t"))
+    mean = lambda n: F.aggregate(F.slice("t", 1, n), F.lit(0.0), lambda a, b: a + b) / n
+    return list(scored.agg(*[F.sqrt(F.avg((F.col("y") - mean(n)) ** 2)) for n in sizes]).first())
+
+
 def _knn_errors(fit_rows: DataFrame, hold: DataFrame, names: list[str], candidates: list[dict]) -> list[float]:
     """The RMSE of each kNN candidate on ``hold``, from one search for the largest k."""
     from statloom.operators.neighbors import knn_search
