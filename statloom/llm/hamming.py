@@ -33,11 +33,12 @@ PROBES = 1_000_000
 
 
 def sign_code(vector: str, dims: int = SEGMENTS * WIDTH) -> Column:
-    """The signs of the first ``dims`` (64 at most) numbers of a vector as bits of a long; shorter vectors
-    leave bits unset, null vectors have no code."""
-    bits = F.transform(F.slice(F.col(f"`{vector}`"), 1, dims),
+    """The signs of a vector's numbers as bits of a long. Shorter vectors than ``dims`` (64 at most) leave bits
+    unset, longer ones are an error, null vectors have no code."""
+    bits = F.transform(F.col(f"`{vector}`"),
                        lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    code = F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    return F.when(F.size(F.col(f"`{vector}`")) > dims, F.raise_error(F.lit(f"a vector has more than {dims} numbers")).cast("long")).otherwise(code)
 
 
 @cache

@@ -64,3 +64,10 @@ def test_nearest_codes(spark, monkeypatch, spread):
         want = sorted((((c ^ code) & (2 ** 64 - 1)).bit_count(), i) for i, c in codes if c is not None and i != q)[:5]
         assert [(r["distance"], r["id"]) for r in sorted(got, key=lambda r: r["rank"]) if r["query"] == q] == want
     assert hamming.nearest_codes(table, table.limit(0)).count() == hamming.nearest_codes(table.limit(0), table).count() == 0
+
+
+def test_long_vectors_are_refused(spark):
+    table = spark.createDataFrame([([1.0, -1.0, 1.0],), (None,)], "v array<double>")
+    assert [r[0] for r in table.select(hamming.sign_code("v")).collect()] == [5, None]
+    with pytest.raises(Exception, match="more than 64 numbers"):
+        spark.createDataFrame([([1.0] * 65,)], "v array<double>").select(hamming.sign_code("v")).collect()
