@@ -10,6 +10,7 @@ grows with its length only, however long it is.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import unicodedata
 from collections.abc import Iterator
@@ -46,9 +47,10 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.span = max(ranks.values(), default=0) + 2
-        self.tokens: list[bytes | None] = [None] * self.span
+        words: list[bytes | None] = [None] * self.span
         for token, rank in ranks.items():
-            self.tokens[rank] = token
+            words[rank] = token
+        self.words = pa.array(words, pa.binary())
         self.single = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
         pairs = {}
         for token, rank in ranks.items():
@@ -226,6 +228,15 @@ class Encoder:
         tokens = self.encode_parts(pa.concat_arrays([follow, firsts])).take(pa.array(at))
         return pa.ListArray.from_arrays(tokens.offsets.take(pa.array(np.append(heads, len(at)))), tokens.values)
 
+    def decode_column(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each list of tokens stands for; a null list gives none."""
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        found = self.words.take(ids.flatten())
+        if found.null_count:
+            raise ValueError("an id stands for no token")
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), found)
+        return pc.binary_join(lists, b"")
+
     def encode(self, text: str) -> list[int]:
         return self.encode_column(pa.array([text], pa.string()))[0].as_py()
 
@@ -284,6 +295,34 @@ def encode(docs: DataFrame, encoder: Encoder, id_col: str = "doc_id", text_col:
             .mapInArrow(run, f"id {kind}, ids array<int>"))
 
 
+def round_trips(docs: DataFrame, encoder: Encoder, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every text of ``docs``, decode its ids and tell both by digests.
+
+    Returns ``id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids, joined
+    by blanks) and ``decoded_sha256`` (of the decoded bytes). Null texts count
+    as empty. Ids and bytes exist for one slice of texts at a time only.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    sent = spark.sparkContext.broadcast(encoder)
+
+    def digests(values: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(v.as_buffer()).hexdigest() for v in values], pa.string())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for part in slices(b, 1, SLICE):
+                ids = sent.value.encode_column(part.column(1))
+                decimals = pa.ListArray.from_arrays(ids.offsets, ids.values.cast(pa.string()))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pc.list_value_length(ids).cast(pa.int64()), digests(pc.binary_join(decimals, " ")),
+                     digests(sent.value.decode_column(ids))], names=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return (docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string"))
+            .mapInArrow(run, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"))
+
+
 def decode(tokens: DataFrame, encoder: Encoder, ids_col: str = "ids", out_col: str = "bytes") -> DataFrame:
     """``tokens`` with a last column ``out_col`` (binary), decoded from ``ids_col``.
 
@@ -295,14 +334,9 @@ def decode(tokens: DataFrame, encoder: Encoder, ids_col: str = "ids", out_col: s
     at = tokens.columns.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = pa.array(sent.value.tokens, pa.binary())
         for b in batches:
-            sizes = pc.fill_null(pc.list_value_length(b.column(at)), 0).to_numpy(zero_copy_only=False)
-            found = words.take(b.column(at).flatten())
-            if found.null_count:
-                raise ValueError("an id stands for no token")
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), found)
-            yield pa.RecordBatch.from_arrays([*b.columns, pc.binary_join(lists, b"")], names=[*b.schema.names, out_col])
+            yield pa.RecordBatch.from_arrays([*b.columns, sent.value.decode_column(b.column(at))],
+                                             names=[*b.schema.names, out_col])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
     return tokens.mapInArrow(run, f"{fields}, `{out_col}` binary")

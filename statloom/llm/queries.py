@@ -41,11 +41,7 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tokens(docs: DataFrame) -> DataFrame:
     """Number and digest of each text's byte-level BPE ids, and the digest of what they decode to."""
-    encoder = bpe.load_encoder()
-    back = bpe.decode(bpe.encode(docs, encoder), encoder)
-    return back.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-                       F.sha2("bytes", 256).alias("decoded_sha256"))
+    return bpe.round_trips(docs, bpe.load_encoder()).withColumnRenamed("id", "doc_id")
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
