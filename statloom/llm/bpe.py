@@ -39,7 +39,7 @@ BLANK, APOSTROPHE = 0x20, 0x27
 #: For each code point 0 for white space, 1 for letters, 2 for numbers and 3 for all else. Filled as they occur.
 _KINDS = np.full(0x110000, -1, np.int8)
 #: Bytes of text encoded at a time.
-SLICE = 4 << 20
+SLICE = 1 << 20
 
 
 class Encoder:

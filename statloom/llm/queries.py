@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm import (bpe, exact_dedup, hamming, language_id, mixing, secrets, simhash, toxicity, url_rules,
-                          warc)
+from statloom.llm import (bpe, chat, exact_dedup, filter_audit, hamming, language_id, mixing, secrets, simhash, toxicity,
+                          url_rules, vector_codes, warc)
 from statloom.llm.common import read
 
 #: Texts with this toxicity score or more are rejected.
@@ -106,3 +106,26 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     return secrets.find_secrets(read(spark, base_dir, "documents")).select(
         F.col("id").alias("doc_id"), count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(told(base), 256).alias("base_sha256"), told("spans").alias("spans"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What each conversation in ``turns`` holds, as read back from its training text."""
+    return chat.read_back(chat.format_conversations(turns)).withColumnRenamed("id", "conv_id")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five filters on the documents remove from each source, in all orders."""
+    masks = filter_audit.document_masks(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+    return filter_audit.audit(masks, filter_audit.FILTERS)
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The code of every vector, eight bytes for eight parts, and what it loses."""
+    vectors = read(spark, base_dir, "embeddings")
+    books = vector_codes.learn_codebooks(vectors)
+    if books is None:
+        return vectors.limit(0).select("vec_id", F.lit("").alias("code"), *[F.lit(0).cast("long").alias(c) for c in ("error", "label_error")],
+                                       F.lit("").alias("codebooks_sha256"))
+    coded = vector_codes.with_group_error(vector_codes.encode(vectors, books, keep=["label"]))
+    return coded.select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256"))
