@@ -740,7 +740,7 @@ def random_search(spark: SparkSession, base_dir: str, n_iter: int = 10, folds: i
     def encode(fold: int):
         pre = fit_preprocessor(train.where(F.col("fold") != fold), SALES_NUM, SALES_CAT, scale=False)
         names = [f"f{i}" for i in range(len(pre.feature_names))]
-        enc = pre.transform(train, ["record_id", "fold", "y"]).withColumn("__key", F.monotonically_increasing_id())
+        enc = pre.transform(train, ["record_id", "fold", "y"])
         enc = materialize(ml.assemble(enc.coalesce(tasks), names))
         return enc.where(F.col("fold") != fold), enc.where(F.col("fold") == fold), names
 
@@ -798,19 +798,17 @@ def _forest_errors(forest, hold: DataFrame, sizes: list[int]) -> list[float]:
 
 def _knn_errors(fit_rows: DataFrame, hold: DataFrame, names: list[str], candidates: list[dict]) -> list[float]:
     """The RMSE of each kNN candidate on ``hold``, from one search for the largest k."""
-    from statloom.operators.neighbors import knn_search
-    found = knn_search(hold.select(F.col("__key").alias("qkey"), *names),
-                       fit_rows.select(F.col("__key").alias("rkey"), F.col("record_id").alias("rid"), *names),
-                       names, max(params["n_neighbors"] for params in candidates))
-    near = found.join(fit_rows.select(F.col("__key").alias("rkey"), F.col("y").alias("ny")), "rkey")
-    means = []
-    for i, params in enumerate(candidates):
-        y = F.when(F.col("rank") <= params["n_neighbors"], F.col("ny"))
-        mean = F.avg(y)
+    from statloom.operators.neighbors import mean_of_nearest, with_nearest
+    refs = fit_rows.select(F.col("record_id").alias("id"), F.col("y").alias("value"), *names)
+    scored = with_nearest(hold.select("y", *names), refs, names, max(params["n_neighbors"] for params in candidates))
+    errors = []
+    for params in candidates:
+        near = F.slice("near", 1, params["n_neighbors"])
+        mean = mean_of_nearest(near["value"])
         if params["weights"] == "distance":  # rows at distance 0 outweigh all others
-            same = F.avg(F.when(F.col("dist") == 0, y))
-            weight = F.when(y.isNotNull(), F.try_divide(F.lit(1.0), F.col("dist")))
-            mean = F.coalesce(same, F.sum(y * weight) / F.sum(weight))
-        means.append(mean.alias(f"p{i}"))
-    scored = hold.join(near.groupBy("qkey").agg(*means), F.col("__key") == F.col("qkey"))
-    return list(scored.agg(*[F.sqrt(F.avg((F.col("y") - F.col(f"p{i}")) ** 2)) for i in range(len(candidates))]).first())
+            same = F.filter(near, lambda r: r["dist"] == 0)
+            total = lambda part: F.aggregate(near, F.lit(0.0), lambda a, r: a + part(r) / r["dist"])
+            mean = F.when(F.size(same) > 0, mean_of_nearest(same["value"])) \
+                .otherwise(total(lambda r: r["value"]) / total(lambda r: F.lit(1.0)))
+        errors.append(F.sqrt(F.avg((F.col("y") - mean) ** 2)))
+    return list(scored.agg(*errors).first())

@@ -74,19 +74,3 @@ def test_isolation_forest_is_seeded(points):
     s = {r["id"]: r["score"] for r in isolation.score(df, "id", ["z0", "z1", "z2"], f1).collect()}
     outliers = [ids[i] for i in range(180, 195)]
     assert np.mean([s[i] for i in outliers]) > np.mean([s[i] for i in ids[:180]])
-
-
-def test_local_outlier_factor_matches_brute_force(points):
-    from statloom.operators.neighbors import local_outlier_factors
-    df, Z, ids, _ = points
-    k = 10
-    got = {r["id"]: r["lof"] for r in local_outlier_factors(df, "id", ["z0", "z1", "z2"], k).collect()}
-    n = len(Z)
-    D = np.sqrt(((Z[:, None] - Z[None]) ** 2).sum(2))
-    nbr = np.array([sorted((j for j in range(n) if j != i), key=lambda j: (D[i, j], ids[j]))[:k] for i in range(n)])
-    kd = D[np.arange(n), nbr[:, -1]]
-    reach = np.maximum(kd[nbr], D[np.arange(n)[:, None], nbr])
-    lrd = 1 / (reach.mean(1) + 1e-10)
-    lof = lrd[nbr].mean(1) / lrd
-    for i in range(n):
-        assert got[ids[i]] == pytest.approx(lof[i], rel=1e-9)

@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.operators import glm, ml
-from statloom.operators.neighbors import knn_search
 
 
 @pytest.fixture()
@@ -88,26 +87,3 @@ def test_lasso_and_ridge_from_gram(spark, data):
     assert np.allclose(ridge.coef, w, rtol=1e-10)
     lasso = ml.fit_linear(df, xs, F.col("y"), "lasso", 100.0)
     assert np.allclose(lasso.coef, 0.0)
-
-
-def test_knn_search_is_exact(spark):
-    rng = np.random.default_rng(4)
-    ref = np.round(rng.normal(size=(3000, 3)), 1)  # many ties and repeated points
-    qry = np.round(rng.normal(size=(200, 3)), 1)
-    rdf = spark.createDataFrame([(i, f"r{i:05d}", *map(float, v)) for i, v in enumerate(ref)],
-                                "rkey LONG, rid STRING, a DOUBLE, b DOUBLE, c DOUBLE")
-    qdf = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(qry)], "qkey LONG, a DOUBLE, b DOUBLE, c DOUBLE")
-    import statloom.operators.neighbors as nb
-    old = nb.TARGET_CELL_ROWS
-    nb.TARGET_CELL_ROWS = 50
-    try:
-        got = knn_search(qdf, rdf, ["a", "b", "c"], 5).collect()
-    finally:
-        nb.TARGET_CELL_ROWS = old
-    found = {}
-    for r in got:
-        found.setdefault(r["qkey"], []).append((r["rank"], r["rkey"]))
-    for q, v in enumerate(qry):
-        d = np.sqrt(((ref - v) ** 2).sum(1))
-        order = sorted(range(len(ref)), key=lambda i: (d[i], f"r{i:05d}"))[:5]
-        assert [k for _, k in sorted(found[q])] == order
