@@ -219,3 +219,51 @@ def calibration(df: DataFrame, y: Column, score: Column, bins: int = 10) -> tupl
     hist = spark.createDataFrame([(k, edges[k - 1], edges[k], hist_counts.get(k, 0)) for k in range(1, bins + 1)],
                                  "bin INT, lower DOUBLE, upper DOUBLE, count BIGINT")
     return rel, hist
+
+
+def grouped_regression(df: DataFrame, groups: list[str], y: str = "y", predicted: str = "p") -> dict[tuple, dict]:
+    """RMSE, MAE and R-squared (None for fewer than two rows or a constant target) for each group."""
+    err = F.col(y) - F.col(predicted)
+    table = df.groupBy(*groups).agg(F.count("*").alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
+                                    F.sum(err * err).alias("sse"), (F.var_pop(y) * F.count("*")).alias("sst")).collect()
+    return {tuple(r[g] for g in groups): {"rmse": r["rmse"], "mae": r["mae"], "r2": 1 - r["sse"] / r["sst"] if r["n"] > 1 and r["sst"] else None}
+            for r in table}
+
+
+def grouped_binary(df: DataFrame, groups: list[str], y: str = "y", score: str = "p", threshold: float = 0.5) -> dict[tuple, dict]:
+    """Accuracy, precision, recall, F1 and ROC AUC for each group.
+
+    The AUC counts the pairs that a positive row wins, ties by half. Running
+    counts over the distinct scores of all groups at once give them.
+    """
+    key = F.concat_ws("\x1f", *[F.col(g).cast("string") for g in groups]).alias("g")
+    positive, above = F.col(y) == 1, F.col(score) >= threshold
+    per = df.groupBy(*groups, key, F.col(score).alias("s")).agg(
+        F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"), F.count_if(positive & above).alias("tp"),
+        F.count_if(~positive & above).alias("fp"))
+    run = with_running_sums(per, ["g", "s"], {"below": F.col("neg")})
+    table = run.groupBy(*groups).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.sum("tp").alias("tp"), F.sum("fp").alias("fp"),
+                                     F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2)).alias("won"), F.min("below").alias("start"))
+    out = {}
+    for r in table.collect():
+        found = confusion_scores(r["tp"], r["fp"], r["neg"] - r["fp"], r["pos"] - r["tp"])
+        pairs = r["pos"] * r["neg"]
+        out[tuple(r[g] for g in groups)] = {k: found[k] for k in ("accuracy", "precision", "recall", "f1")} | {
+            "roc_auc": (r["won"] - r["start"] * r["pos"]) / pairs if pairs else None}
+    return out
+
+
+def label_scores(cells: dict[tuple, int], labels: list) -> tuple[list[tuple], dict]:
+    """(label, precision, recall, F1, support) of each label, and accuracy, macro and weighted F1.
+
+    ``cells`` counts the rows of each actual and predicted label.
+    """
+    rows = []
+    for label in labels:
+        hit = cells.get((label, label), 0)
+        support, said = (sum(n for pair, n in cells.items() if pair[side] == label) for side in (0, 1))
+        precision, recall = _ratio(hit, said), _ratio(hit, support)
+        rows.append((label, precision, recall, _ratio(2 * precision * recall, precision + recall), support))
+    total = sum(cells.values())
+    return rows, {"accuracy": _ratio(sum(cells.get((x, x), 0) for x in labels), total), "macro_f1": _ratio(sum(r[3] for r in rows), len(rows)),
+                  "weighted_f1": _ratio(sum(r[3] * r[4] for r in rows), total)}

@@ -60,9 +60,10 @@ def centred_gram(df: DataFrame, fcols: list[Column], y: Column, weight: Column |
     return n, mx, my, C, cy
 
 
-def solve_linear(n, mx, my, C, cy, kind: str = "linear", alpha: float = 1.0, max_iter: int = 10000) -> LinearModel:
+def solve_linear(n, mx, my, C, cy, kind: str = "linear", alpha: float = 1.0, max_iter: int = 10000,
+                 start: np.ndarray | None = None) -> LinearModel:
     """linear: minimum-norm least squares; ridge: summed squared error +
-    alpha |w|^2; lasso: squared error / 2n + alpha |w|_1 (coordinate descent)."""
+    alpha |w|^2; lasso: squared error / 2n + alpha |w|_1 (coordinate descent, from the coefficients ``start``)."""
     p = len(cy)
     if kind == "linear":
         w = np.linalg.pinv(C, rcond=1e-12, hermitian=True) @ cy if p else np.zeros(0)
@@ -70,7 +71,7 @@ def solve_linear(n, mx, my, C, cy, kind: str = "linear", alpha: float = 1.0, max
         w = np.linalg.solve(C + alpha * np.eye(p), cy)
     elif kind == "lasso":
         A, b = C / n, cy / n
-        w = np.zeros(p)
+        w = np.zeros(p) if start is None else start.copy()
         for _ in range(max_iter):
             biggest = 0.0
             for j in range(p):

@@ -444,10 +444,8 @@ def model_readiness(df: DataFrame, target: str, features: list[str]) -> DataFram
     complete = df.where(~is_missing(df, target))
     for x in features:
         complete = complete.where(~is_missing(df, x))
-    classes = complete.groupBy(c(target)).agg(F.count(F.lit(1)).alias("n")).collect()
-    n = sum(int(r["n"]) for r in classes)
-    k = len(classes)
-    smallest = min((int(r["n"]) for r in classes), default=0)
+    classes = complete.groupBy(c(target)).agg(F.count(F.lit(1)).alias("n"))
+    n, k, smallest = (int(v or 0) for v in classes.agg(F.sum("n"), F.count("*"), F.min("n")).first())
     facts = {f.name: f for f in gather_facts(df, features)}
     id_like = sum(1 for x in features if facts[x].detected_type == "id_like")
     dates = sum(1 for x in features if facts[x].detected_type == "datetime")

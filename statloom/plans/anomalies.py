@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,8 @@ def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
     df = read_table(spark, base_dir, "purchase_leads").where(c("purchased").isNotNull())
     units = df.select("customer_id", "purchased").dropDuplicates()
     out_df = hash_split(units, "customer_id", 42, 0.2, "ceil", strata="purchased")
-    split_warnings(out_df, "purchased")
+    for doubt in split_warnings(out_df, "purchased"):
+        warnings.warn(doubt, stacklevel=2)
     return out_df
 
 

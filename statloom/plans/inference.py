@@ -7,7 +7,6 @@ metrics and the diagnostics all reuse it.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import os
 
@@ -23,7 +22,7 @@ from statloom.functions.ordering import with_position
 from statloom.operators import glm, metrics
 from statloom.operators.design import build_design, linear_predictor, quadratic_form
 from statloom.operators.profile import model_readiness
-from statloom.operators.runs import append_run, load_model, run_record, save_model
+from statloom.operators.runs import append_run, load_model, run_record, save_model, table_digest
 from statloom.operators.splits import hash_split
 from statloom.session import materialize, output_dir
 from statloom.sources.tables import read_table
@@ -97,13 +96,15 @@ def ols_report(spark: SparkSession, base_dir: str) -> DataFrame:
     out = output_dir(spark, "ols_report")
     if out:
         df = read_table(spark, base_dir, "sales_performance")
-        model_readiness(df, "target_score", SALES_X + ["region"]).write.mode("overwrite") \
-            .parquet(os.path.join(out, "readiness"))
+        readiness = materialize(model_readiness(df, "target_score", SALES_X + ["region"]))
+        readiness.write.mode("overwrite").parquet(os.path.join(out, "readiness"))
+        doubts = [f"{r['check']} is {r['value']}" for r in readiness.where("warn").collect()]
         m = ols_metrics(ctx)
         mets = {f"{s}_{k}": m[s][k] for s in ("train", "test") if s in m for k in ("rmse", "mae", "r2")}
         mets.update({k: ctx.fit.extra[k] for k in ("r2", "adj_r2", "f", "aic", "bic")})
         append_run(spark, out, run_record(spark, "regression", "statistical", "ols", "target_score",
-                                          ctx.design.terms, "hash 0.2 round", mets, ctx.fit.warnings))
+                                          ctx.design.terms, "hash 0.2 round", mets, ctx.fit.warnings + doubts,
+                                          data=table_digest(df)))
         influence_table(ctx).write.mode("overwrite").parquet(os.path.join(out, "influence"))
     return local_frame(spark, rows, "term STRING, estimate DOUBLE, std_error DOUBLE, t_value DOUBLE, "
                                        "p_value DOUBLE, ci_low DOUBLE, ci_high DOUBLE")
@@ -288,8 +289,9 @@ def logit_report(spark: SparkSession, base_dir: str) -> DataFrame:
         m = logit_split_metrics(ctx)
         mets = {f"{s}_{k}": v for s in m for k, v in m[s].items() if k not in ("tp", "fp", "tn", "fn")}
         mets.update({k: ctx.fit.extra[k] for k in ("aic", "bic", "mcfadden_r2")})
-        append_run(spark, out, run_record(spark, "binary_classification", "statistical", "logit", "purchased",
-                                          ctx.design.terms, "hash 0.2 round", mets, ctx.fit.warnings))
+        append_run(spark, out, run_record(spark, "binary", "statistical", "logit", "purchased",
+                                          ctx.design.terms, "hash 0.2 round", mets, ctx.fit.warnings,
+                                          data=table_digest(read_table(spark, base_dir, "purchase_leads"))))
     return local_frame(spark, rows, "term STRING, estimate DOUBLE, std_error DOUBLE, z_value DOUBLE, "
                                        "p_value DOUBLE, odds_ratio DOUBLE, or_ci_low DOUBLE, or_ci_high DOUBLE")
 
@@ -317,7 +319,7 @@ def logit_tuned_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     m = logit_split_metrics(ctx, threshold)
     out = output_dir(spark, "logit_tuned_threshold")
     if out:
-        append_run(spark, out, run_record(spark, "binary_classification", "statistical", "logit", "purchased",
+        append_run(spark, out, run_record(spark, "binary", "statistical", "logit", "purchased",
                                           ctx.design.terms, "hash 0.2 round", {"threshold": threshold}))
     rows = [(s, threshold, m[s]["accuracy"], m[s]["precision"], m[s]["recall"], m[s]["f1"], m[s]["roc_auc"])
             for s in ("train", "test")]
@@ -353,15 +355,16 @@ def count_report(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _irr_rows("poisson", ctx.fit) + _irr_rows("negative_binomial", nb)
     out = output_dir(spark, "count_report")
     if out:
+        data = table_digest(read_table(spark, base_dir, "policy_claims"))
         overdispersion_check(spark, base_dir, ctx).write.mode("overwrite").parquet(os.path.join(out, "overdispersion"))
         for name, fit in (("poisson", ctx.fit), ("negative_binomial", nb)):
             mu = F.exp(linear_predictor(ctx.xcols, fit.beta))
-            m = metrics.count_metrics(ctx.part("test"), ctx.y, mu).collect()[0].asDict()
-            mets = {f"test_{k}": v for k, v in m.items()}
+            mets = {f"{part}_{k}": v for part in ("train", "test")
+                    for k, v in metrics.count_metrics(ctx.part(part), ctx.y, mu).first().asDict().items()}
             mets.update({k: v for k, v in fit.extra.items() if isinstance(v, (int, float))})
-            append_run(spark, out, run_record(spark, "count_regression", "statistical", name, "claims_count",
-                                              ctx.design.terms, "hash 0.2 ceil", mets, fit.warnings))
-        save_model(_model_folder(out, base_dir), "poisson", _count_params(ctx))
+            append_run(spark, out, run_record(spark, "count", "statistical", name, "claims_count",
+                                              ctx.design.terms, "hash 0.2 ceil", mets, fit.warnings, data=data))
+        save_model(spark, f"{out}/model/{data}", _count_params(ctx))
     return local_frame(spark, rows, "model STRING, term STRING, estimate DOUBLE, std_error DOUBLE, z_value DOUBLE, "
                                        "p_value DOUBLE, irr DOUBLE, irr_ci_low DOUBLE, irr_ci_high DOUBLE")
 
@@ -372,20 +375,18 @@ def _count_params(ctx: Context) -> dict:
             "beta": ctx.fit.beta, "cov": ctx.fit.cov}
 
 
-def _model_folder(folder: str, base_dir: str) -> str:
-    """Where ``folder`` keeps the models fitted on the tables of ``base_dir``."""
-    return os.path.join(folder, "model", hashlib.md5(base_dir.rstrip("/").encode()).hexdigest())
-
-
 def saved_claims_model(spark: SparkSession, base_dir: str, folder: str | None = None) -> dict:
-    """The Poisson claims model as :func:`count_report` saved it, or as kept in
-    ``folder``. It is fitted, and saved there, only where none is found."""
+    """The Poisson claims model as :func:`count_report` saved it for the claims
+    as they are now, or as kept in ``folder``. It is fitted, and saved there,
+    only where none is found."""
     folder = folder or output_dir(spark, "count_report")
-    kept = _model_folder(folder, base_dir) if folder else None
-    if kept and os.path.exists(os.path.join(kept, "poisson.json")):
-        return load_model(os.path.join(kept, "poisson.json"))
-    params = _count_params(count_context(spark, base_dir))
-    return load_model(save_model(kept, "poisson", params)) if kept else params
+    kept = folder and f"{folder}/model/{table_digest(read_table(spark, base_dir, 'policy_claims'))}"
+    params = load_model(spark, kept) if kept else None
+    if params is None:
+        params = _count_params(count_context(spark, base_dir))
+        if kept:
+            save_model(spark, kept, params)
+    return params
 
 
 def overdispersion_check(spark: SparkSession, base_dir: str, ctx: Context | None = None) -> DataFrame:
@@ -479,10 +480,10 @@ def multinomial_report(spark: SparkSession, base_dir: str) -> DataFrame:
                 if r["label"] in ("macro", "weighted"):
                     mets[f"{part}_{r['label']}_f1"] = r["f1"]
                 if r["label"] == "all":
-                    mets[f"{part}_accuracy"] = r["f1"]
-        append_run(spark, out, run_record(spark, "multiclass_classification", "statistical", "multinomial_logit",
+                    mets[f"{part}_accuracy"], mets[f"{part}_log_loss"] = r["f1"], r["log_loss"]
+        append_run(spark, out, run_record(spark, "multiclass", "statistical", "multinomial",
                                           "plan_type", ctx.design.terms, "stratified hash 0.2 round", mets,
-                                          ctx.fit.warnings))
+                                          ctx.fit.warnings, data=table_digest(read_table(spark, base_dir, "saas_accounts"))))
     return local_frame(spark, rows, "class_label STRING, term STRING, estimate DOUBLE, std_error DOUBLE, "
                                        "z_value DOUBLE, p_value DOUBLE, odds_ratio DOUBLE")
 
@@ -557,12 +558,14 @@ def ordinal_report(spark: SparkSession, base_dir: str) -> DataFrame:
     out = output_dir(spark, "ordinal_report")
     if out:
         probs, pred = _ordinal_probabilities(ctx)
-        m = metrics.ordinal_scores(ctx.part("test"), ctx.y, pred, len(SATISFACTION))
-        mets = {f"test_{k}": v for k, v in m.items()}
+        mets = {}
+        for part in ("train", "test"):
+            m = metrics.ordinal_scores(ctx.part(part), ctx.y, pred, len(SATISFACTION))
+            mets.update({f"{part}_{'ordered_mae' if k == 'mae' else k}": v for k, v in m.items()})
         mets.update({"aic": ctx.fit.extra["aic"], "bic": ctx.fit.extra["bic"], "loglik": ctx.fit.loglik})
-        append_run(spark, out, run_record(spark, "ordinal_classification", "statistical", "ordinal_logit",
+        append_run(spark, out, run_record(spark, "ordinal", "statistical", "ordinal",
                                           "satisfaction_level", names, "stratified hash 0.2 round", mets,
-                                          ctx.fit.warnings))
+                                          ctx.fit.warnings, data=table_digest(read_table(spark, base_dir, "survey_responses"))))
     return local_frame(spark, rows, "term STRING, estimate DOUBLE, std_error DOUBLE, z_value DOUBLE, "
                                        "p_value DOUBLE")
 

@@ -24,7 +24,7 @@ from statloom.operators import metrics, ml
 from statloom.operators.clean import mode_value
 from statloom.operators.preprocess import Preprocessor, fit_preprocessor
 from statloom.operators.runs import append_run, run_record
-from statloom.operators.splits import hash_split, split_warnings, test_size
+from statloom.operators.splits import hash_split
 from statloom.session import materialize, output_dir
 from statloom.sources.tables import read_table
 
@@ -34,10 +34,6 @@ LEADS_NUM = ["age", "income_score", "visits"]
 LEADS_CAT = ["channel"]
 SAAS_NUM = ["monthly_usage", "support_tickets", "team_size"]
 SAAS_CAT = ["industry"]
-REGRESSION_MODELS = ["linear_regression", "ridge", "lasso", "decision_tree", "random_forest",
-                     "gradient_boosting", "knn"]
-CLASSIFIERS = ["logistic", "decision_tree", "random_forest", "gradient_boosting", "knn"]
-MULTICLASS = ["softmax", "decision_tree", "random_forest", "gradient_boosting", "knn"]
 
 
 class Prepared:
@@ -76,9 +72,7 @@ def regression_prepared(spark: SparkSession, base_dir: str) -> Prepared:
 def binary_prepared(spark: SparkSession, base_dir: str) -> Prepared:
     df = read_table(spark, base_dir, "purchase_leads").where(c("purchased").isNotNull())
     df = df.withColumn("y", (c("purchased") == "yes").cast("double"))
-    prep = _prepare(df, "customer_id", LEADS_NUM, LEADS_CAT, scale=True, strata="y", keep=["y"])
-    split_warnings(prep.rows, "y")
-    return prep
+    return _prepare(df, "customer_id", LEADS_NUM, LEADS_CAT, scale=True, strata="y", keep=["y"])
 
 
 def multiclass_prepared(spark: SparkSession, base_dir: str) -> tuple[Prepared, list[str]]:
@@ -91,143 +85,6 @@ def multiclass_prepared(spark: SparkSession, base_dir: str) -> tuple[Prepared, l
     return _prepare(df, "account_id", SAAS_NUM, SAAS_CAT, scale=True, strata="plan_type", keep=["y"]), classes
 
 
-# ---------------------------------------------------------- regression
-
-def regression_predictions(prep: Prepared, models: list[str]) -> dict[str, DataFrame]:
-    """(record_id, split, y, pred) for every requested model."""
-    train = prep.part("train")
-    out = {}
-    for kind in models:
-        if kind in ("linear_regression", "ridge", "lasso"):
-            lm = ml.fit_linear(train, prep.fcols, F.col("y"), {"linear_regression": "linear"}.get(kind, kind), 1.0)
-            out[kind] = prep.enc.select(prep.id_col, "split", "y", lm.predict(prep.fcols).alias("pred"))
-        elif kind == "knn":
-            from statloom.operators.neighbors import knn_mean
-            out[kind] = knn_mean(prep.enc, prep.fnames, prep.id_col, "y", k=5)
-        else:
-            model = ml.regressor(kind).setLabelCol("y").setFeaturesCol("features").fit(
-                ml.assemble(train, prep.fnames))
-            pred = model.transform(ml.assemble(prep.enc, prep.fnames))
-            out[kind] = pred.select(prep.id_col, "split", "y", F.col("prediction").alias("pred"))
-            out[kind + "__model"] = model
-    return out
-
-
-def ml_regression_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Regression baselines for target_score: train and test RMSE, MAE, R-squared."""
-    prep = regression_prepared(spark, base_dir)
-    preds = regression_predictions(prep, REGRESSION_MODELS)
-    frames = [preds[m].select(F.lit(m).alias("model"), "split", "y", "pred") for m in REGRESSION_MODELS]
-    allp = frames[0]
-    for f in frames[1:]:
-        allp = allp.unionByName(f)
-    err = F.col("y") - F.col("pred")
-    agg = allp.groupBy("model", "split").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"),
-                                             F.avg(F.abs(err)).alias("mae"), F.sum(err * err).alias("sse"),
-                                             F.var_pop("y").alias("vy"))
-    sst = F.col("vy") * F.col("n")
-    result = agg.select("model", "split", "rmse", "mae",
-                        F.when((F.col("n") >= 2) & (sst > 0), 1 - F.col("sse") / sst).alias("r2"))
-    out = output_dir(spark, "ml_regression_run")
-    if out:
-        result = materialize(result)
-        for m in REGRESSION_MODELS:
-            mets = {f"{r['split']}_{k}": r[k] for r in result.where(F.col("model") == m).collect()
-                    for k in ("rmse", "mae", "r2")}
-            append_run(spark, out, run_record(spark, "regression", "machine_learning", m, "target_score",
-                                              prep.pre.feature_names, "hash 0.2 ceil", mets))
-            if m + "__model" in preds:
-                preds[m + "__model"].write().overwrite().save(os.path.join(out, "models", m))
-    return result
-
-
-# ------------------------------------------------------ classification
-
-def _binary_scores(prep: Prepared, models: list[str]) -> dict[str, DataFrame]:
-    train = prep.part("train")
-    n_train = train.count()
-    out = {}
-    for kind in models:
-        if kind == "knn":
-            from statloom.operators.neighbors import knn_mean
-            out[kind] = knn_mean(prep.enc, prep.fnames, prep.id_col, "y", k=5).withColumnRenamed("pred", "s")
-            continue
-        model = ml.classifier(kind, n_train).setLabelCol("y").setFeaturesCol("features").fit(
-            ml.assemble(train, prep.fnames))
-        pred = model.transform(ml.assemble(prep.enc, prep.fnames))
-        out[kind] = pred.select(prep.id_col, "split", "y", ml.positive_probability(pred).alias("s"))
-        out[kind + "__model"] = model
-    return out
-
-
-def ml_binary_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Binary classifiers for purchased = yes: accuracy, precision, recall,
-    F1 at probability 0.5 and ROC AUC on train and test."""
-    prep = binary_prepared(spark, base_dir)
-    scores = _binary_scores(prep, CLASSIFIERS)
-    rows = []
-    for m in CLASSIFIERS:
-        s = materialize(scores[m])
-        for part in ("train", "test"):
-            d = s.where(F.col("split") == part)
-            cm = metrics.binary_confusion(d, F.col("y"), F.col("s"), 0.5)
-            rows.append((m, part, cm["accuracy"], cm["precision"], cm["recall"], cm["f1"],
-                         metrics.roc_auc(d, F.col("y"), F.col("s"))))
-    result = local_frame(spark, rows, "model STRING, split STRING, accuracy DOUBLE, precision DOUBLE, "
-                                      "recall DOUBLE, f1 DOUBLE, roc_auc DOUBLE")
-    out = output_dir(spark, "ml_binary_run")
-    if out:
-        for m in CLASSIFIERS:
-            mets = {f"{r[1]}_{k}": v for r in rows if r[0] == m
-                    for k, v in zip(("accuracy", "precision", "recall", "f1", "roc_auc"), r[2:])}
-            append_run(spark, out, run_record(spark, "binary_classification", "machine_learning", m, "purchased",
-                                              prep.pre.feature_names, "stratified hash 0.2 ceil", mets))
-            if m + "__model" in scores:
-                scores[m + "__model"].write().overwrite().save(os.path.join(out, "models", m))
-    return result
-
-
-def _multiclass_probs(prep: Prepared, kind: str, k: int) -> DataFrame:
-    train = prep.part("train")
-    if kind == "knn":
-        from statloom.operators.neighbors import knn_class_shares
-        return knn_class_shares(prep.enc, prep.fnames, prep.id_col, "y", k, 5)
-    if kind == "gradient_boosting":
-        models = ml.one_vs_rest_gbt(ml.assemble(train, prep.fnames), "y", k)
-        pred = ml.score_one_vs_rest(models, ml.assemble(prep.enc, prep.fnames))
-        return pred.select(prep.id_col, "split", "y", "probs")
-    model = ml.classifier(kind, train.count(), multiclass=True).setLabelCol("y").setFeaturesCol("features") \
-        .fit(ml.assemble(train, prep.fnames))
-    pred = model.transform(ml.assemble(prep.enc, prep.fnames))
-    return pred.select(prep.id_col, "split", "y", vector_to_probs(pred))
-
-
-def vector_to_probs(pred: DataFrame):
-    from pyspark.ml.functions import vector_to_array
-    return vector_to_array(F.col("probability")).alias("probs")
-
-
-def ml_multiclass_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Multiclass classifiers for plan_type: accuracy, macro and weighted F1
-    and log loss on train and test."""
-    prep, classes = multiclass_prepared(spark, base_dir)
-    k = len(classes)
-    rows = []
-    for m in MULTICLASS:
-        p = materialize(_multiclass_probs(prep, m, k))
-        best = F.array_position(F.col("probs"), F.array_max(F.col("probs"))) - 1
-        names = F.array(*[F.lit(x) for x in classes])
-        p = p.withColumn("pred", names[best]).withColumn("actual", names[F.col("y").cast("int")]) \
-            .withColumn("q", F.col("probs")[F.col("y").cast("int")])
-        for part in ("train", "test"):
-            rep, _ = metrics.multiclass_report(p.where(F.col("split") == part), F.col("actual"), F.col("pred"),
-                                               classes, F.col("q"))
-            d = {r["label"]: r for r in rep.collect()}
-            rows.append((m, part, d["all"]["f1"], d["macro"]["f1"], d["weighted"]["f1"], d["all"]["log_loss"]))
-    return local_frame(spark, rows, "model STRING, split STRING, accuracy DOUBLE, macro_f1 DOUBLE, "
-                                    "weighted_f1 DOUBLE, log_loss DOUBLE")
-
-
 def ml_preprocess(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted preprocessing of the binary baselines (train rows only)."""
     return binary_prepared(spark, base_dir).pre.table(spark)
@@ -386,7 +243,6 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     from statloom.plans.inference import ols_context, ols_metrics
     ols = ols_metrics(ols_context(spark, base_dir))
     prep = regression_prepared(spark, base_dir)
-    preds = regression_predictions(prep, ["linear_regression", "ridge", "lasso"])
 
     def level(ratio, gap):
         if (ratio is not None and ratio > 1.5) or (gap is not None and gap > 0.2):
@@ -397,7 +253,8 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = []
     entries = [("ols", "statistical", ols["train"], ols["test"])]
     for m in ("linear_regression", "ridge", "lasso"):
-        res = {r["scope"]: r for r in metrics.regression_metrics(preds[m], F.col("y"), F.col("pred"),
+        lm = ml.fit_linear(prep.part("train"), prep.fcols, F.col("y"), {"linear_regression": "linear"}.get(m, m), 1.0)
+        res = {r["scope"]: r for r in metrics.regression_metrics(prep.enc, F.col("y"), lm.predict(prep.fcols),
                                                                   scope=F.col("split")).collect()}
         entries.append((m, "machine_learning", res["train"], res["test"]))
     for name, fam, tr, te in entries:

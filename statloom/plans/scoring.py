@@ -3,10 +3,9 @@
 Quote batches are processed in batch_id order. Each batch is scored with
 the saved Poisson parameters and merged into a prediction table keyed by
 quote_id, where a version replaces the stored one only when its quoted_at
-is later. After each batch the table, the set of versions seen and a
-finished-batch marker are written, named by a digest of the model and of all
-batches so far. A restarted run goes on from the last of its batches that has
-a marker, so the final table is the same for one run, several runs, or a run
+is later. After each batch the table and then the set of versions seen are
+written, named by a digest of the model and of all batches so far. A restarted
+run goes on from the last of its batches whose versions were written whole, so the final table is the same for one run, several runs, or a run
 stopped anywhere, and inputs that share a folder never mix.
 """
 
@@ -16,6 +15,7 @@ import hashlib
 import json
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +26,9 @@ from statloom.sources.tables import read_table
 
 
 def _digest(*parts: object) -> str:
-    return hashlib.md5(json.dumps(parts, default=str).encode()).hexdigest()
+    """A name for ``parts``; numbers count with all their digits."""
+    told = json.dumps(parts, default=lambda v: v.tolist() if isinstance(v, np.ndarray) else str(v))
+    return hashlib.md5(told.encode()).hexdigest()
 
 
 def _steps(quotes: DataFrame, start: str) -> list[tuple[int, str]]:
@@ -51,14 +53,13 @@ def merge_batch(state: DataFrame | None, seen: DataFrame | None, scored: DataFra
 
 def incremental_quote_scoring(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The latest scored version of each quote. ``folder`` keeps the model,
-    the state and the log between runs; name a lasting one to resume in a new
-    session, as the default lies beside the session's checkpoints."""
+    the state and the log between runs."""
     params = saved_claims_model(spark, base_dir, folder)
     folder = folder or output_dir(spark, "incremental_quote_scoring")
     quotes = read_table(spark, base_dir, "policy_quotes")
     steps = _steps(quotes, _digest(sorted(params.items())))
     quotes = quotes.dropDuplicates(["quote_id", "quoted_at"])
-    done = [i for i, (_, name) in enumerate(steps) if folder and os.path.isdir(os.path.join(folder, "finished", name))]
+    done = [i for i, (_, name) in enumerate(steps) if folder and path_exists(spark, f"{folder}/seen/{name}/_SUCCESS")]
     state = seen = None
     if done:
         state, seen = (spark.read.parquet(os.path.join(folder, kind, steps[done[-1]][1])) for kind in ("state", "seen"))
@@ -75,7 +76,6 @@ def incremental_quote_scoring(spark: SparkSession, base_dir: str, folder: str |
                 .write.mode("overwrite").parquet(os.path.join(folder, "log", name))
             state.write.mode("overwrite").parquet(os.path.join(folder, "state", name))
             seen.write.mode("overwrite").parquet(os.path.join(folder, "seen", name))
-            os.makedirs(os.path.join(folder, "finished", name), exist_ok=True)
             state = spark.read.parquet(os.path.join(folder, "state", name))
             seen = spark.read.parquet(os.path.join(folder, "seen", name))
         else:

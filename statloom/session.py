@@ -55,25 +55,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-def local_path(uri: str) -> str:
-    """A ``file:`` URI as a plain path (other schemes are returned as given)."""
-    if uri.startswith("file:"):
-        rest = uri[len("file:"):]
-        return "/" + rest.lstrip("/")
-    return uri
-
-
 def output_dir(spark: SparkSession, job: str) -> str | None:
-    """Where a job writes its side tables: ``spark.statloom.output.dir`` if
-    set, else a folder inside the shared checkpoint folder, else nowhere."""
-    import os
+    """Where a job keeps its side tables, models and run records.
+
+    That is ``spark.statloom.output.dir`` if set, else a lasting folder beside
+    the checkpoints in ``spark.checkpoint.dir``, else in the checkpoint folder
+    that the session was given, which no other session finds. Without any of
+    them a job keeps nothing.
+    """
     base = spark.conf.get("spark.statloom.output.dir", None)
-    if base:
-        return os.path.join(local_path(base), job)
-    ckpt = checkpoint_dir(spark)
-    if ckpt:
-        return os.path.join(local_path(ckpt), "statloom-output", job)
-    return None
+    if not base:
+        shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        base = shared and f"{shared.rstrip('/')}/statloom-output"
+    return base and f"{base.rstrip('/')}/{job}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
