@@ -20,10 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.design import linear_predictor
+from statloom.session import in_threads
 
 TREE_DEPTH = 10
 FOREST_DEPTH = 10
 MAX_BINS = 64
+#: Stages of gradient boosting.
+STAGES = 100
 
 
 @dataclass
@@ -104,7 +107,7 @@ def regressor(kind: str, seed: int = 42):
         return RandomForestRegressor(numTrees=100, featureSubsetStrategy="all", maxDepth=FOREST_DEPTH,
                                      maxBins=MAX_BINS, seed=seed)
     if kind == "gradient_boosting":
-        return GBTRegressor(maxIter=100, stepSize=0.1, maxDepth=3, maxBins=MAX_BINS, seed=seed, subsamplingRate=1.0)
+        return GBTRegressor(maxIter=STAGES, stepSize=0.1, maxDepth=3, maxBins=MAX_BINS, seed=seed, subsamplingRate=1.0)
     raise ValueError(kind)
 
 
@@ -119,7 +122,7 @@ def classifier(kind: str, n_train: int, seed: int = 42, multiclass: bool = False
         return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=FOREST_DEPTH,
                                       maxBins=MAX_BINS, seed=seed)
     if kind == "gradient_boosting":
-        return GBTClassifier(maxIter=100, stepSize=0.1, maxDepth=3, maxBins=MAX_BINS, seed=seed)
+        return GBTClassifier(maxIter=STAGES, stepSize=0.1, maxDepth=3, maxBins=MAX_BINS, seed=seed)
     raise ValueError(kind)
 
 
@@ -130,12 +133,12 @@ def positive_probability(pred: DataFrame, col: str = "probability") -> Column:
 def one_vs_rest_gbt(train: DataFrame, label: str, n_classes: int, seed: int = 42):
     """Gradient boosting for several classes: one binary booster per class;
     scoring normalises the per-class probabilities to sum to 1."""
-    models = []
-    for k in range(n_classes):
+    def fit(k: int):
         d = train.withColumn("__bin", (F.col(label) == k).cast("double"))
-        models.append(GBTClassifier(maxIter=100, stepSize=0.1, maxDepth=3, maxBins=MAX_BINS, seed=seed,
-                                    labelCol="__bin").fit(d))
-    return models
+        return GBTClassifier(maxIter=STAGES, stepSize=0.1, maxDepth=3, maxBins=MAX_BINS, seed=seed,
+                             labelCol="__bin").fit(d)
+
+    return in_threads(train.sparkSession, fit, range(n_classes))
 
 
 def score_one_vs_rest(models, df: DataFrame) -> DataFrame:

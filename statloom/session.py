@@ -9,9 +9,16 @@ otherwise it is persisted in memory and on disk.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "statloom", checkpoint_dir: str | None = None) -> SparkSession:
@@ -76,6 +83,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
 
 
+def in_threads(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """``work`` on each item; the Spark jobs of as many items as there are cores (16 at most) run side by side."""
+    with ThreadPoolExecutor(min(16, spark.sparkContext.defaultParallelism)) as pool:
+        return list(pool.map(work, items))
+
+
 _SHIPPED: set = set()
 
 
