@@ -39,6 +39,11 @@ def _counts(df: DataFrame, column: str | None) -> tuple[int, int]:
     return int(r[0]), int(r[1] or 0)
 
 
+def missing_counts(df: DataFrame) -> tuple[int, int]:
+    """Rows and missing cells of a table."""
+    return _counts(df, None)
+
+
 def drop_missing_rows(df: DataFrame, column: str) -> tuple[DataFrame, AuditRow]:
     rb, mb = _counts(df, column)
     out = df.where(~is_missing(df, column))

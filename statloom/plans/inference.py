@@ -19,7 +19,7 @@ from statloom.functions.distributions import (Z975, norm_ppf_col, normal_two_sid
                                               t_two_sided_p)
 from statloom.functions.frames import local_frame
 from statloom.functions.ordering import with_position
-from statloom.operators import glm, metrics
+from statloom.operators import clean, glm, metrics, transform
 from statloom.operators.design import build_design, linear_predictor, quadratic_form
 from statloom.operators.profile import model_readiness
 from statloom.operators.runs import append_run, load_model, run_record, save_model, table_digest
@@ -33,6 +33,7 @@ CLAIMS_X = ["risk_score", "vehicle_age", "exposure"]
 SAAS_X = ["monthly_usage", "support_tickets", "team_size"]
 SURVEY_X = ["response_time_minutes", "issue_count", "agent_experience"]
 SATISFACTION = ["low", "medium", "high"]
+COEFFICIENTS = "term STRING, estimate DOUBLE, std_error DOUBLE, t_value DOUBLE, p_value DOUBLE, ci_low DOUBLE, ci_high DOUBLE"
 
 
 class Context:
@@ -53,8 +54,11 @@ class Context:
 
 
 def _prepare(df: DataFrame, id_col: str, rounding: str, numeric: list[str], categorical: list[str],
-             intercept: bool = True, strata: str | None = None, fraction: float = 0.2) -> tuple:
-    split = materialize(hash_split(df, id_col, 42, fraction, rounding, strata=strata))
+             intercept: bool = True, strata: str | None = None, fraction: float = 0.2, whole_ids: bool = False) -> tuple:
+    if whole_ids:
+        split = materialize(df.join(hash_split(df.select(id_col).distinct(), id_col, 42, fraction, rounding), id_col))
+    else:
+        split = materialize(hash_split(df, id_col, 42, fraction, rounding, strata=strata))
     train = split.where(F.col("split") == "train")
     design = build_design(train, numeric, categorical, intercept=intercept, drop_first=True)
     rows, xnames = design.with_columns(split)
@@ -64,10 +68,14 @@ def _prepare(df: DataFrame, id_col: str, rounding: str, numeric: list[str], cate
 # ------------------------------------------------------------------ OLS
 
 def ols_context(spark: SparkSession, base_dir: str) -> Context:
-    df = read_table(spark, base_dir, "sales_performance")
-    usable = df.where(all_present(df, ["target_score"] + SALES_X + ["region"]))
-    rows, design, xnames = _prepare(usable, "record_id", "round", SALES_X, ["region"])
-    y = as_double(rows, "target_score")
+    return fit_table(read_table(spark, base_dir, "sales_performance"), "target_score", SALES_X, ["region"])
+
+
+def fit_table(df: DataFrame, target: str, numeric: list[str], categorical: list[str]) -> Context:
+    """Least squares of ``target`` on the train part of the complete rows of ``df``."""
+    usable = df.where(all_present(df, [target, *numeric, *categorical]))
+    rows, design, xnames = _prepare(usable, "record_id", "round", numeric, categorical)
+    y = as_double(rows, target)
     train = rows.where(F.col("split") == "train")
     fit = glm.fit_ols(train, [F.col(n) for n in xnames], y, design.terms)
     return Context(rows, design, xnames, fit, y)
@@ -106,8 +114,40 @@ def ols_report(spark: SparkSession, base_dir: str) -> DataFrame:
                                           ctx.design.terms, "hash 0.2 round", mets, ctx.fit.warnings + doubts,
                                           data=table_digest(df)))
         influence_table(ctx).write.mode("overwrite").parquet(os.path.join(out, "influence"))
-    return local_frame(spark, rows, "term STRING, estimate DOUBLE, std_error DOUBLE, t_value DOUBLE, "
-                                       "p_value DOUBLE, ci_low DOUBLE, ci_high DOUBLE")
+    return local_frame(spark, rows, COEFFICIENTS)
+
+
+def clean_transform_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From raw lab readings to a fitted model: fill, derive columns, then fit target_value and report its terms.
+
+    A logarithm that one value doesn't allow is left out as a whole. The table
+    as cleaned, a log of all steps, the run record and the model are kept.
+    """
+    raw = read_table(spark, base_dir, "lab_readings")
+    df, steps = raw, []
+    for step, column in ((clean.drop_missing_rows, "target_value"), (clean.fill_median, "predictor_b"), (clean.fill_median, "predictor_c")):
+        df, audit = step(df, column)
+        steps.append(audit)
+    df = materialize(df)
+    numeric = ["predictor_a", "predictor_b"]
+    for method, sources in (("log", ["predictor_c"]), ("interaction", ["predictor_a", "predictor_b"])):
+        before = clean.missing_counts(df)
+        df, done = transform.apply_transform(df, method, sources)
+        if done.status == "applied":
+            numeric.append(done.new_column)
+        after = clean.missing_counts(df)
+        steps.append(clean.AuditRow(f"{method} {done.status}", done.new_column, before[0], after[0], before[1], after[1]))
+    ctx = fit_table(df, "target_value", numeric, ["group"])
+    out = output_dir(spark, "clean_transform_model")
+    if out:
+        data = table_digest(raw)
+        df.write.mode("overwrite").parquet(f"{out}/cleaned")
+        clean.audit_frame(spark, steps).write.mode("overwrite").parquet(f"{out}/steps")
+        found = {f"{part}_{k}": m[k] for part, m in ols_metrics(ctx).items() if part != "all" for k in ("rmse", "mae", "r2")}
+        append_run(spark, out, run_record(spark, "regression", "statistical", "ols", "target_value", ctx.design.terms, "hash 0.2 round", found,
+                                          ctx.fit.warnings, data=data))
+        save_model(spark, f"{out}/model/{data}", _model_params(ctx))
+    return local_frame(spark, _t_table(ctx.fit, ctx.fit.extra["df_resid"]), COEFFICIENTS)
 
 
 def influence_table(ctx: Context, with_dfbetas: bool = False) -> DataFrame:
@@ -226,11 +266,12 @@ def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def original_scale_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """OLS of ln(response_time_minutes); scored on the log and the original
-    scale (exp of the prediction, no bias correction)."""
+    scale (exp of the prediction, no bias correction). All rows of a
+    respondent are in one part."""
     df = read_table(spark, base_dir, "survey_responses")
     xs = ["issue_count", "agent_experience"]
     usable = df.where((c("response_time_minutes") > 0) & all_present(df, xs + ["service_channel"]))
-    rows, design, xnames = _prepare(usable, "respondent_id", "round", xs, ["service_channel"])
+    rows, design, xnames = _prepare(usable, "respondent_id", "round", xs, ["service_channel"], whole_ids=True)
     y = F.log(as_double(rows, "response_time_minutes"))
     fit = glm.fit_ols(rows.where(F.col("split") == "train"), [F.col(n) for n in xnames], y, design.terms)
     pred = linear_predictor([F.col(n) for n in xnames], fit.beta)
@@ -364,12 +405,12 @@ def count_report(spark: SparkSession, base_dir: str) -> DataFrame:
             mets.update({k: v for k, v in fit.extra.items() if isinstance(v, (int, float))})
             append_run(spark, out, run_record(spark, "count", "statistical", name, "claims_count",
                                               ctx.design.terms, "hash 0.2 ceil", mets, fit.warnings, data=data))
-        save_model(spark, f"{out}/model/{data}", _count_params(ctx))
+        save_model(spark, f"{out}/model/{data}", _model_params(ctx))
     return local_frame(spark, rows, "model STRING, term STRING, estimate DOUBLE, std_error DOUBLE, z_value DOUBLE, "
                                        "p_value DOUBLE, irr DOUBLE, irr_ci_low DOUBLE, irr_ci_high DOUBLE")
 
 
-def _count_params(ctx: Context) -> dict:
+def _model_params(ctx: Context) -> dict:
     d = ctx.design
     return {"terms": d.terms, "numeric": d.numeric, "categorical": d.categorical, "levels": d.levels,
             "beta": ctx.fit.beta, "cov": ctx.fit.cov}
@@ -383,7 +424,7 @@ def saved_claims_model(spark: SparkSession, base_dir: str, folder: str | None =
     kept = folder and f"{folder}/model/{table_digest(read_table(spark, base_dir, 'policy_claims'))}"
     params = load_model(spark, kept) if kept else None
     if params is None:
-        params = _count_params(count_context(spark, base_dir))
+        params = _model_params(count_context(spark, base_dir))
         if kept:
             save_model(spark, kept, params)
     return params

@@ -377,25 +377,26 @@ def two_way_dependence(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.avg(pred).alias("average_prediction"))
 
 
+def resample(rows: DataFrame, order_cols: list[str], replicates: int, seed: int = 42) -> DataFrame:
+    """``replicates`` samples of ``rows``, each as large as the table and drawn with replacement, told apart by ``b`` (from 1)."""
+    n = rows.count()
+    placed = with_position(rows, order_cols, "__at", n=n)
+    draw = F.xxhash64(F.lit(seed), F.col("id"))
+    draws = rows.sparkSession.range(n * replicates).select((F.floor(F.col("id") / n) + 1).cast("int").alias("b"), F.pmod(draw, F.lit(n)).alias("__at"))
+    return placed.join(draws, "__at").drop("__at")
+
+
 def bootstrap_intervals(spark: SparkSession, base_dir: str, replicates: int = 100) -> DataFrame:
     """Bootstrap intervals of linear-baseline predictions for test rows.
 
-    Each replicate resamples the train rows with Poisson(1) multiplicities
-    drawn from a seeded hash of (replicate, record_id), refits the median
-    fills, the mode fill and the least squares, all replicates in one
-    grouped pass; predictions are then summarised per test row."""
+    Each replicate draws as many train rows as there are, with replacement: a
+    seeded hash of replicate and draw names the place of the row in the order
+    of ids. Each refits the median fills, the mode fill and the least squares,
+    all replicates in one grouped pass; predictions are then summarised per
+    test row."""
     prep = regression_prepared(spark, base_dir)
     train = prep.rows.where(F.col("split") == "train").select("record_id", "y", *SALES_NUM, *SALES_CAT)
-    reps = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b")
-    u = (F.conv(F.substring(F.md5(F.concat(F.lit("42:boot:"), F.col("b").cast("string"), F.lit(":"),
-                                            F.col("record_id"))), 1, 13), 16, 10).cast("double") + 0.5) / float(16 ** 13)
-    cdf = [sum(math.exp(-1) / math.factorial(j) for j in range(i + 1)) for i in range(12)]
-    mult = F.lit(12)
-    for i in range(11, -1, -1):
-        mult = F.when(u < F.lit(cdf[i]), F.lit(i)).otherwise(mult)
-    sampled = train.select("*", reps).withColumn("w", mult).where(F.col("w") > 0)
-    sampled = materialize(sampled.select("*", F.explode(F.array_repeat(F.lit(1), F.col("w"))).alias("__copy"))
-                          .drop("__copy", "w"))
+    sampled = materialize(resample(train, ["record_id"], replicates))
     # per-replicate preprocessing
     meds = grouped_quantiles(sampled, ["b"], SALES_NUM, [0.5])
     med_wide = meds.groupBy("b").pivot("column", SALES_NUM).agg(F.first("value"))
