@@ -1,24 +1,22 @@
 """Global order without a single-partition window.
 
 ``Window.orderBy`` with no ``partitionBy`` moves every row into one task.
-Instead rows are cut into range buckets whose boundaries come from a seeded
-sample, each bucket is ordered by its own window, and the per-bucket totals
-(one number per bucket) become offsets. The answer is exact whatever the
-boundaries are; the sample only balances the buckets.
+Instead Spark deals the rows to partitions by ranges of the order columns and
+sorts each. A row's place in its partition, plus what the partitions before it
+hold (one number per partition), is its place in the table. The answer is exact
+whatever the ranges are; they only balance the work.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import c
+from statloom.session import materialize
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-SAMPLES_PER_BUCKET = 40
+#: Spark's row numbers hold the partition above these bits and the place in it below.
+PLACE_BITS = 33
 
 
 def md5_key(prefix: str, id_col: Column) -> Column:
@@ -26,93 +24,46 @@ def md5_key(prefix: str, id_col: Column) -> Column:
     return F.md5(F.concat(F.lit(prefix), id_col.cast("string")))
 
 
-def _bucket_expr(df: DataFrame, order_cols: list[str], bounds: list[tuple]) -> Column:
-    if not bounds:
-        return F.lit(0)
-    key = F.struct(*[c(x).alias(f"k{i}") for i, x in enumerate(order_cols)])
-    total = F.lit(0)
-    for b in bounds:
-        lit_key = F.struct(*[F.lit(v).cast(df.schema[x].dataType).alias(f"k{i}")
-                             for i, (x, v) in enumerate(zip(order_cols, b))])
-        total = total + (key >= lit_key).cast("int")
-    return total
+def _in_ranges(df: DataFrame, order_cols: list[str], ranges: int | None) -> DataFrame:
+    """``df`` in global order, with the range of each row and its place there; computed once, so that both stay."""
+    order = [c(x) for x in order_cols]
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    number = F.monotonically_increasing_id()
+    return materialize(dealt.sortWithinPartitions(*order).withColumn("__number", number)) \
+        .withColumn("__range", F.shiftright("__number", PLACE_BITS).cast("int")) \
+        .withColumn("__place", F.col("__number").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))).drop("__number")
+
+
+def _with_offsets(rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    """``rows`` with, for each total, its sum over the ranges before."""
+    names = list(totals)
+    found = rows.groupBy("__range").agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(k) for k, v in totals.items()])
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema)
+    before, offsets = [0] * len(names), []
+    for r in sorted(found.collect(), key=lambda r: r["__range"]):
+        offsets.append((r["__range"], *[type(r[k])(b) for k, b in zip(names, before)]))
+        before = [b + r[k] for k, b in zip(names, before)]
+    return rows.join(rows.sparkSession.createDataFrame(offsets, kinds), "__range")
 
 
-def with_position(df: DataFrame, order_cols: list[str], out_col: str = "position",
-                  weight: Column | None = None, n: int | None = None,
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def with_position(df: DataFrame, order_cols: list[str], out_col: str = "position", ranges: int | None = None) -> DataFrame:
     """Append the 0-based global position of each row in ``order_cols`` order.
 
-    With ``weight`` the result is the exclusive running sum of the weight
-    instead (the position when every weight is 1). Order columns must not be
-    NULL; rows that tie on every order column get consecutive positions in
-    an unspecified order.
+    Order columns must not be NULL; rows that tie on every order column get
+    consecutive positions in an unspecified order. Spark chooses the number of
+    ``ranges`` unless it is given.
     """
-    spark = df.sparkSession
-    if n is None:
-        n = df.count()
-    nb = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
-    bounds: list[tuple] = []
-    if nb > 1:
-        frac = min(1.0, SAMPLES_PER_BUCKET * nb / max(n, 1))
-        sample = sorted(tuple(r) for r in df.select(*[c(x) for x in order_cols])
-                        .sample(False, frac, seed=17).collect())
-        if sample:
-            picks = {sample[min(len(sample) - 1, (len(sample) * i) // nb)] for i in range(1, nb)}
-            bounds = sorted(picks)
-    b = df.withColumn("__bucket", _bucket_expr(df, order_cols, bounds))
-    wcol = weight if weight is not None else F.lit(1)
-    b = b.withColumn("__w", wcol.cast("long"))
-    totals = sorted((r[0], r[1] or 0) for r in b.groupBy("__bucket").agg(F.sum("__w")).collect())
-    offsets, run = [], 0
-    for bid, tot in totals:
-        offsets.append((int(bid), int(run)))
-        run += int(tot)
-    if not offsets:
-        return df.withColumn(out_col, F.lit(None).cast("long"))
-    off_df = F.broadcast(spark.createDataFrame(offsets, "__bucket INT, __offset LONG"))
-    b = b.join(off_df, on="__bucket", how="inner")
-    win = Window.partitionBy("__bucket").orderBy(*[c(x) for x in order_cols])
-    if weight is None:
-        pos = F.row_number().over(win) - 1 + F.col("__offset")
-    else:
-        running = F.sum("__w").over(win.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        pos = running - F.col("__w") + F.col("__offset")
-    return b.withColumn(out_col, pos.cast("long")).drop("__bucket", "__w", "__offset")
-
-
-def with_running_sums(df: DataFrame, order_cols: list[str], weights: dict[str, Column],
-                      n: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    rows = _with_offsets(_in_ranges(df, order_cols, ranges), {"__before": F.lit(1).cast("long")})
+    return rows.withColumn(out_col, F.col("__before") + F.col("__place")).drop("__range", "__place", "__before")
+
+
+def with_running_sums(df: DataFrame, order_cols: list[str], weights: dict[str, Column], ranges: int | None = None) -> DataFrame:
     """Append, for each named weight, its exclusive running sum in global
-    ``order_cols`` order (same bucketed scheme as :func:`with_position`)."""
-    spark = df.sparkSession
-    if n is None:
-        n = df.count()
-    nb = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
-    bounds: list[tuple] = []
-    if nb > 1:
-        frac = min(1.0, SAMPLES_PER_BUCKET * nb / max(n, 1))
-        sample = sorted(tuple(r) for r in df.select(*[c(x) for x in order_cols])
-                        .sample(False, frac, seed=17).collect())
-        if sample:
-            bounds = sorted({sample[min(len(sample) - 1, (len(sample) * i) // nb)] for i in range(1, nb)})
-    names = list(weights)
-    b = df.withColumn("__bucket", _bucket_expr(df, order_cols, bounds))
-    for i, name in enumerate(names):
-        b = b.withColumn(f"__w{i}", weights[name])
-    totals = b.groupBy("__bucket").agg(*[F.sum(f"__w{i}").alias(f"t{i}") for i in range(len(names))]).collect()
-    totals = sorted(totals, key=lambda r: r["__bucket"])
-    run = [0] * len(names)
-    offsets = []
-    for r in totals:
-        offsets.append((int(r["__bucket"]), *run))
-        run = [run[i] + (r[f"t{i}"] or 0) for i in range(len(names))]
-    schema = "__bucket INT, " + ", ".join(f"__o{i} DOUBLE" for i in range(len(names)))
-    off_df = F.broadcast(spark.createDataFrame([tuple(float(v) if k else v for k, v in enumerate(o))
-                                                for o in offsets], schema))
-    b = b.join(off_df, on="__bucket", how="inner")
-    win = Window.partitionBy("__bucket").orderBy(*[c(x) for x in order_cols]) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for i, name in enumerate(names):
-        b = b.withColumn(name, F.sum(f"__w{i}").over(win) - F.col(f"__w{i}") + F.col(f"__o{i}"))
-    return b.drop("__bucket", *[f"__w{i}" for i in range(len(names))], *[f"__o{i}" for i in range(len(names))])
+    ``order_cols`` order (in ranges, as :func:`with_position`)."""
+    names = {f"__w{i}": name for i, name in enumerate(weights)}
+    rows = _in_ranges(df.select("*", *[weights[name].cast("double").alias(w) for w, name in names.items()]), order_cols, ranges)
+    rows = _with_offsets(rows, {f"__before{w}": F.col(w) for w in names})
+    so_far = Window.partitionBy("__range").orderBy("__place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for w, name in names.items():
+        rows = rows.withColumn(name, F.sum(w).over(so_far) - F.col(w) + F.col(f"__before{w}"))
+    return rows.drop("__range", "__place", *names, *[f"__before{w}" for w in names])

@@ -131,7 +131,7 @@ def rolling_mean(df: DataFrame, value: str, order_cols: list[str], keep_cols: li
         return df.sparkSession.createDataFrame([], sub.drop("__v", *[f"__o{i}" for i in range(len(order_cols))])
                                                .schema.add("rolling_mean", "double"))
     block_rows = max(block_rows, window)
-    pos = with_position(sub, [f"__o{i}" for i in range(len(order_cols))], out_col="__pos", n=n)
+    pos = with_position(sub, [f"__o{i}" for i in range(len(order_cols))], out_col="__pos")
     blk = (F.col("__pos") / F.lit(block_rows)).cast("long")
     carry = (F.col("__pos") % F.lit(block_rows)) >= F.lit(block_rows - (window - 1))
     copies = F.array(F.struct(blk.alias("__blk"), F.lit(False).alias("__copy")),

@@ -41,7 +41,6 @@ COUNT_NAME_PATTERN = re.compile(
     re.IGNORECASE)
 
 NUMERIC_TYPES = {"continuous_numeric", "discrete_numeric"}
-SHORT_TEXT_BYTES = 256
 STAT_TYPES = {"continuous_numeric", "discrete_numeric", "ordinal_categorical_candidate"}
 
 
@@ -98,9 +97,7 @@ def _numeric_expr(df: DataFrame, name: str):
 def gather_facts(df: DataFrame, columns: list[str] | None = None) -> list[ColumnFacts]:
     """Per-column facts from two Spark jobs (plus one for quartiles later).
 
-    Text is trimmed once in a projection; only short texts (at most
-    ``SHORT_TEXT_BYTES``) can be numbers, dates or scale words, so long
-    free text skips those parsers.
+    Text is trimmed once in a projection.
     """
     columns = columns if columns is not None else list(df.columns)
     proj, aggs = [], [F.count(F.lit(1)).alias("__rows")]
@@ -108,8 +105,7 @@ def gather_facts(df: DataFrame, columns: list[str] | None = None) -> list[Column
         dt = dtype_of(df, name)
         proj.append(is_missing(df, name).alias(f"__m{i}"))
         if isinstance(dt, T.StringType):
-            short = F.when(F.octet_length(c(name)) <= SHORT_TEXT_BYTES, F.trim(c(name)))
-            proj += [short.alias(f"__t{i}"), F.length(c(name)).alias(f"__l{i}")]
+            proj += [F.trim(c(name)).alias(f"__t{i}"), F.length(c(name)).alias(f"__l{i}")]
         else:
             num = _numeric_expr(df, name)
             if num is not None:

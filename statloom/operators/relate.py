@@ -17,8 +17,7 @@ from statloom.functions.columns import as_double, c, is_missing
 from statloom.functions.distributions import chi2_sf
 from statloom.functions.ordering import with_position, with_running_sums
 from statloom.functions.quantiles import grouped_quantiles
-
-LEVEL_LIMIT = 100_000
+from statloom.session import materialize
 
 
 def _pair_stats(df: DataFrame, columns: list[str]) -> dict:
@@ -57,7 +56,7 @@ def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 def average_ranks(values: DataFrame, col: str, rank_col: str) -> DataFrame:
     """Distinct values of ``col`` with their average rank (1-based, ties averaged)."""
     counts = values.groupBy(col).agg(F.count(F.lit(1)).alias("__cnt"))
-    ranked = with_position(counts, [col], out_col="__before", weight=F.col("__cnt"))
+    ranked = with_running_sums(counts, [col], {"__before": F.col("__cnt")})
     return ranked.select(col, (F.col("__before") + (F.col("__cnt") + 1) / 2.0).alias(rank_col))
 
 
@@ -131,20 +130,11 @@ def event_rate_by_level(df: DataFrame, target: str, level: str, positive) -> Dat
     return out.withColumn("event_rate", F.col("event_count") / F.col("row_count"))
 
 
-def _levels(df: DataFrame, col: str) -> list:
-    levels = [r[0] for r in df.select(col).distinct().limit(LEVEL_LIMIT + 1).collect()]
-    if len(levels) > LEVEL_LIMIT:
-        raise ValueError(f"{col} has more than {LEVEL_LIMIT} levels")
-    return sorted(levels)
-
-
 def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """Counts, row % and column % for every combination of seen levels."""
     sub = df.select(c(row).alias("a"), c(col).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     cells = sub.groupBy("a", "b").agg(F.count(F.lit(1)).alias("count"))
-    b_levels = _levels(sub, "b")
-    a_levels = sub.select("a").distinct()
-    grid = a_levels.select("a", F.explode(F.array(*[F.lit(v) for v in b_levels])).alias("b"))
+    grid = cells.select("a").distinct().crossJoin(cells.select("b").distinct())  # as many rows as the result has
     full = grid.join(cells, ["a", "b"], "left").fillna(0, subset=["count"])
     wa, wb = Window.partitionBy("a"), Window.partitionBy("b")
     full = full.withColumn("row_pct", 100.0 * F.col("count") / F.sum("count").over(wa)) \
@@ -157,28 +147,23 @@ def chi_square_test(df: DataFrame, row: str, col: str) -> tuple[float | None, in
     """Pearson chi-square of independence over all level combinations, with
     Yates' continuity correction when dof = 1."""
     sub = df.select(c(row).alias("a"), c(col).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    cells = sub.groupBy("a", "b").agg(F.count(F.lit(1)).alias("o")).cache()
-    ra = cells.groupBy("a").agg(F.sum("o").alias("ra"))
-    cb = cells.groupBy("b").agg(F.sum("o").alias("cb")).limit(LEVEL_LIMIT + 1).collect()
-    ka = ra.count()
-    kb = len(cb)
-    if kb > LEVEL_LIMIT:
-        raise ValueError(f"{col} has more than {LEVEL_LIMIT} levels")
-    n = sum(int(r["cb"]) for r in cb)
+    cells = materialize(sub.groupBy("a", "b").agg(F.count(F.lit(1)).alias("o")))
+    rows, columns = (cells.groupBy(side).agg(F.sum("o").alias(f"n{side}")) for side in ("a", "b"))
+    ka, kb = rows.count(), columns.count()
     if ka < 2 or kb < 2:
-        cells.unpersist()
         return None, None, None
     dof = (ka - 1) * (kb - 1)
-    corr = 0.5 if dof == 1 else 0.0
-    # Every combination of levels: each row level carries the column levels
-    # with their totals, then the observed cells join on.
-    col_levels = F.array(*[F.struct(F.lit(r["b"]).alias("b"), F.lit(int(r["cb"])).alias("cb")) for r in cb])
-    grid = ra.select("a", "ra", F.explode(col_levels).alias("e")).select("a", "ra", "e.b", "e.cb")
-    full = grid.join(cells, ["a", "b"], "left").fillna(0, subset=["o"])
-    e = F.col("ra") * F.col("cb") / F.lit(float(n))
-    dev = F.greatest(F.abs(F.col("o") - e) - F.lit(corr), F.lit(0.0))
-    stat = full.agg(F.sum(dev * dev / e)).collect()[0][0]
-    cells.unpersist()
+    if dof == 1:
+        grid = rows.crossJoin(columns).join(cells, ["a", "b"], "left").fillna(0, subset=["o"]).collect()
+        n = sum(r["o"] for r in grid)
+        expected = [r["na"] * r["nb"] / n for r in grid]
+        stat = sum(max(abs(r["o"] - e) - 0.5, 0.0) ** 2 / e for r, e in zip(grid, expected))
+    else:
+        # An empty cell adds what was expected there, so all of them add n less what was expected in the others.
+        n = cells.agg(F.sum("o")).first()[0]
+        e = F.col("na") * F.col("nb") / F.lit(float(n))
+        stat, expected = cells.join(rows, "a").join(columns, "b").agg(F.sum((F.col("o") - e) ** 2 / e), F.sum(e)).first()
+        stat += max(n - expected, 0.0) if cells.count() < ka * kb else 0.0
     return float(stat), dof, chi2_sf(float(stat), dof)
 
 

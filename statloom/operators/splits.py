@@ -46,7 +46,7 @@ def hash_split(df: DataFrame, id_col: str, seed: int = 42, fraction: float = 0.2
         sizes = {r[0]: int(r[1]) for r in work.groupBy("__stratum").count().collect()}
     else:
         sizes = {None: work.count()}
-    pos = with_position(work, order, out_col="__pos", n=sum(sizes.values()))
+    pos = with_position(work, order, out_col="__pos")
     if strata is None:
         k = test_size(sizes[None], fraction, rounding, clamp)
         split = F.when(F.col("__pos") < F.lit(k), F.lit("test")).otherwise(F.lit("train"))

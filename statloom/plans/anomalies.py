@@ -71,7 +71,7 @@ def top_anomalies(spark: SparkSession, base_dir: str, top_n: int = 20) -> DataFr
     scored = df.select("record_id", *LAB_PREDICTORS, score.alias("outlier_score"), flag.alias("flag"))
     flagged = scored.where(F.col("flag")).drop("flag")
     top = flagged.orderBy(F.desc("outlier_score"), F.asc("record_id")).limit(top_n)
-    top = with_position(top.withColumn("__neg", -F.col("outlier_score")), ["__neg", "record_id"], "__pos", n=top_n)
+    top = with_position(top.withColumn("__neg", -F.col("outlier_score")), ["__neg", "record_id"], "__pos")
     result = top.select((F.col("__pos") + 1).cast("int").alias("rank"), "record_id", "outlier_score",
                         *LAB_PREDICTORS)
     target = output_dir(spark, "top_anomalies")

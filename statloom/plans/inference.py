@@ -230,7 +230,7 @@ def normal_qq(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ols_context(spark, base_dir)
     res = ctx.part("train").select((ctx.y - ctx.eta()).alias("sample"))
     n = res.count()
-    pos = with_position(res, ["sample"], "__pos", n=n)
+    pos = with_position(res, ["sample"], "__pos")
     i = F.col("__pos") + 1
     mn = 0.5 ** (1.0 / n)
     m = F.when(i == n, F.lit(mn)).when(i == 1, F.lit(1 - mn)).otherwise((i - 0.3175) / F.lit(n + 0.365))

@@ -277,7 +277,7 @@ def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     split = hash_split(prep_rows, "record_id", 42, 0.2, "ceil", clamp=False)
     train = split.where(F.col("split") == "train")
     m = train.count()
-    pos = materialize(with_position(train, ["record_id"], "pos", n=m))
+    pos = materialize(with_position(train, ["record_id"], "pos"))
     k = 5
     sizes_f = [m // k + (1 if i < m % k else 0) for i in range(k)]
     starts = np.concatenate([[0], np.cumsum(sizes_f)]).astype(int)
@@ -316,16 +316,15 @@ def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 5)
     partition-independent."""
     prep, lm = _linear_baseline(spark, base_dir)
     raw = prep.rows.where(F.col("split") == "test").select("record_id", "y", *SALES_NUM, *SALES_CAT)
-    n = raw.count()
     base_pred = lm.predict(prep.pre.columns(raw))
     base_rmse = metrics.regression_scores(raw, F.col("y"), base_pred)["rmse"]
-    target = with_position(raw, ["record_id"], "j", n=n)
+    target = with_position(raw, ["record_id"], "j")
     feats = SALES_NUM + SALES_CAT
     rows = []
     for r in range(1, repeats + 1):
         donors = raw.select("record_id", *[F.col(f).alias(f"d_{f}") for f in feats]) \
             .withColumn("__k", md5_key(f"42:perm:{r}:", F.col("record_id")))
-        donors = with_position(donors.withColumnRenamed("record_id", "__rid"), ["__k", "__rid"], "j", n=n) \
+        donors = with_position(donors.withColumnRenamed("record_id", "__rid"), ["__k", "__rid"], "j") \
             .drop("__k", "__rid")
         joined = target.join(donors, "j")
         elems = []
@@ -380,7 +379,7 @@ def two_way_dependence(spark: SparkSession, base_dir: str) -> DataFrame:
 def resample(rows: DataFrame, order_cols: list[str], replicates: int, seed: int = 42) -> DataFrame:
     """``replicates`` samples of ``rows``, each as large as the table and drawn with replacement, told apart by ``b`` (from 1)."""
     n = rows.count()
-    placed = with_position(rows, order_cols, "__at", n=n)
+    placed = with_position(rows, order_cols, "__at")
     draw = F.xxhash64(F.lit(seed), F.col("id"))
     draws = rows.sparkSession.range(n * replicates).select((F.floor(F.col("id") / n) + 1).cast("int").alias("b"), F.pmod(draw, F.lit(n)).alias("__at"))
     return placed.join(draws, "__at").drop("__at")

@@ -111,3 +111,18 @@ def test_kendall_tau_b_without_pairs(spark):
     assert relate.kendall_tau_b(df, "a", "b") == (2, None)  # a constant side
     assert relate.kendall_tau_b(df, "b", "c") == (1, None)
     assert relate.kendall_tau_b(df.limit(0), "a", "b") == (0, None)
+
+
+def test_chi_square_of_many_levels(spark):
+    rng = np.random.default_rng(8)
+    pairs = [(int(a), int(b)) for a, b in zip(rng.integers(0, 40, 900), rng.integers(0, 30, 900))]
+    df = spark.createDataFrame(pairs + [(None, 1)], "r int, c int").repartition(4)
+    table = np.zeros((40, 30))
+    for a, b in pairs:
+        table[a, b] += 1
+    assert (table == 0).any() and table.sum(0).all() and table.sum(1).all()
+    expected = table.sum(1, keepdims=True) * table.sum(0) / 900
+    stat, dof, _ = relate.chi_square_test(df, "r", "c")
+    assert dof == 39 * 29 and stat == pytest.approx(((table - expected) ** 2 / expected).sum())
+    cells = {(r["r"], r["c"]): r["count"] for r in relate.crosstab(df, "r", "c").collect()}
+    assert cells == {(i, j): table[i, j] for i in range(40) for j in range(30)}

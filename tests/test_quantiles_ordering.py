@@ -40,14 +40,14 @@ def test_position_matches_sort_across_buckets(spark):
     rng = np.random.default_rng(3)
     rows = [(int(v), f"id{i:05d}") for i, v in enumerate(rng.integers(0, 50, 3000))]
     df = spark.createDataFrame(rows, "k INT, id STRING")
-    got = {r["id"]: r["position"] for r in with_position(df, ["k", "id"], rows_per_bucket=200).collect()}
+    got = {r["id"]: r["position"] for r in with_position(df, ["k", "id"], ranges=15).collect()}
     expected = {rid: i for i, (_, rid) in enumerate(sorted(rows))}
     assert got == expected
 
 
 def test_running_sums(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(100)], "k INT, w INT")
-    out = {r["k"]: r["before"] for r in with_running_sums(df, ["k"], {"before": F.col("w")}, rows_per_bucket=7)
+    out = {r["k"]: r["before"] for r in with_running_sums(df, ["k"], {"before": F.col("w")}, ranges=15)
            .collect()}
     run = 0
     for k in range(100):
