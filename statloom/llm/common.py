@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +32,16 @@ def cut(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there."""
+    folder = checkpoint_dir(df.sparkSession)
+    if not folder:
+        raise ValueError("name a shared folder in spark.checkpoint.dir")
+    path = f"{folder}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def slices(batch: pa.RecordBatch, text: int, limit: int) -> Iterator[pa.RecordBatch]:
     """``batch`` in pieces of about ``limit`` bytes of column ``text``, so that
     arrays built over a piece stay small; one longer text is a piece alone."""

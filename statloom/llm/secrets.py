@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.llm.common import text_of
+from statloom.llm.common import stored, text_of
 
 _ASSIGN = (r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 _LOGIN = r"(?i:user(?:name)?|login|client_?id|account)[\"']?"
@@ -19,13 +19,11 @@ _LOGIN = r"(?i:user(?:name)?|login|client_?id|account)[\"']?"
 #: letters and digits, or a capital after a small letter.
 _RUN = "[A-Za-z0-9+/_-]"
 _MIXED = rf"(?:(?={_RUN}*[0-9])(?={_RUN}*[A-Za-z])|(?={_RUN}*[a-z][A-Z]))"
-#: What other kinds take: access ids, hex digits and the names behind a login word.
-_TAKEN = (rf"(?!(?:AKIA[A-Z0-9]{{16,}}|[0-9a-f]{{24,}})(?!{_RUN}))"
-          rf"(?<!\b{_LOGIN}\x20{{0,9}}[:=]\x20{{0,9}}[\"']?)")
-#: A URL up to here. Its path would be one run, so tokens in URLs are runs of letters and digits alone.
-_URL = r"https?://[^\s\"'<>]{0,2000}"
-_BARE = (rf"(?<![A-Za-z0-9])(?={_RUN}{{16}}){_TAKEN}(?:(?<!{_RUN}){_MIXED}{_RUN}{{16,}}+={{0,2}}(?<!{_URL})"
-         rf"|\b(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{{16,}}+\b(?<={_URL}))")
+#: Access ids and runs of hex digits have kinds of their own.
+_FREE = rf"(?!(?:AKIA[A-Z0-9]{{16,}}|[0-9a-f]{{24,}})(?!{_RUN}))"
+_BARE = rf"(?<!{_RUN})(?={_RUN}{{16}}){_FREE}{_MIXED}{_RUN}{{16,}}+={{0,2}}"
+#: The path of a URL would be one run, so tokens in URLs are runs of letters and digits alone.
+_URL_PART = rf"(?<![A-Za-z0-9]){_FREE}\b(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{{16,}}+\b"
 #: Kinds in the order in which spans at one start are told: pattern, the role the part plays, and
 #: whether it counts by itself. A run of hex digits or of an access id matches as a whole or not at all.
 KINDS = {
@@ -35,7 +33,9 @@ KINDS = {
     "login": (rf"\b{_LOGIN}\x20*[:=]\x20*[\"']?[A-Za-z0-9_.@-]{{3,}}", "identifier", False),
     "short": (_BARE, "secret", False),
     "endpoint": (r"\bhttps?://[^\s\"'<>]+", "endpoint", False),
+    "url_part": (_URL_PART, "secret", False),
 }
+LOGIN, SHORT, ENDPOINT, URL_PART = (list(KINDS).index(k) for k in ("login", "short", "endpoint", "url_part"))
 #: A kind's matches whose first group is shorter are dropped.
 SHORTEST = {"assign": 6}
 
@@ -56,7 +56,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``spans`` is an array of ``kind`` (its number in :data:`KINDS`), ``start``
     and ``end`` (code points, end exclusive), ordered by start and kind. Weak
     parts are among them if a part of another role, one of the two a secret,
-    starts within ``scope`` code points. Null and empty texts have no spans;
+    starts within ``scope`` code points. Bare tokens are of kind ``short``, in
+    URLs too; the names behind a login word are none. Null and empty texts have no spans;
     rows with equal id and text have equal spans.
     """
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), text_of(text_col).alias("text"))
@@ -70,6 +71,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .select("id", "h", "kind", (F.col("end") - F.col("n")).alias("start"), "end",
                      F.get(roles, F.col("kind")).alias("role"), F.get(strong, F.col("kind")).alias("strong"),
                      F.floor((F.col("end") - F.col("n")) / scope).alias("cell")))
+    # A token is in a URL or behind a login word if the last of those to start ends behind its own start.
+    before = Window.partitionBy("id", "h").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = lambda kind: F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("end"))).over(before) > F.col("start"), F.lit(False))
+    parts = parts.select("*", inside(ENDPOINT).alias("in_url"), inside(LOGIN).alias("named"))
+    parts = stored(parts.where(~F.col("kind").isin(SHORT, URL_PART) | ~F.col("named") & (F.col("in_url") == (F.col("kind") == URL_PART)))
+                   .withColumn("kind", F.when(F.col("kind") == URL_PART, SHORT).otherwise(F.col("kind"))).drop("in_url", "named"))
     # A cell is as long as the scope, so partners stand in the same cell or a neighbour, and the first
     # and last part of each role tell whether one is near enough: no pair of parts is ever listed.
     cells = (parts.groupBy(F.col("id").alias("id2"), F.col("h").alias("h2"), F.col("cell").alias("cell2"),
