@@ -19,8 +19,13 @@ def points(spark):
     return df, Z, np.array(ids), np.array(labels)
 
 
-def test_dbscan_matches_brute_force(points):
+@pytest.mark.parametrize("dense", [0, 1500])
+def test_dbscan_matches_brute_force(spark, points, dense):
     df, Z, ids, _ = points
+    if dense:  # many different points within one cell
+        more = np.random.default_rng(3).uniform(0.01, 0.2, (dense, 3))
+        Z, ids = np.vstack([Z, more]), np.append(ids, [f"q{i:04d}" for i in range(dense)])
+        df = spark.createDataFrame([(str(i), *map(float, z)) for i, z in zip(ids, Z)], "id string, z0 double, z1 double, z2 double")
     got = {r["id"]: (r["is_core"], r["cluster_label"]) for r in cluster.dbscan(df, "id", 3, 0.5, 5).collect()}
     D = np.sqrt(((Z[:, None] - Z[None]) ** 2).sum(2))
     core = (D <= 0.5).sum(1) >= 5
