@@ -11,7 +11,7 @@ from statloom.functions.columns import as_double, c
 from statloom.operators import clean as cl
 from statloom.operators import transform as tr
 from statloom.operators.profile import corrected_skewness
-from statloom.session import output_dir
+from statloom.session import keep_table, output_dir
 from statloom.sources.tables import read_table
 
 
@@ -170,7 +170,8 @@ TARGET_METHODS = ["log", "log1p", "sqrt", "boxcox", "yeojohnson"]
 
 def target_transform_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rate each target transformation of response_time_minutes by
-    eligibility and skewness before and after."""
+    eligibility and skewness before and after. The parameters of the one that
+    leaves the least skewness are kept, to restore predictions by."""
     df = read_table(spark, base_dir, "survey_responses")
     col = "response_time_minutes"
     x = as_double(df, col)
@@ -182,9 +183,12 @@ def target_transform_candidates(spark: SparkSession, base_dir: str) -> DataFrame
         if lg.status == "applied":
             rows.append((method, True, before, _skew(out, c(lg.new_column)), lg.parameters.get("lambda"),
                          lg.new_column))
-            chosen[method] = lg.parameters
+            chosen[method] = (abs(rows[-1][3]), method, lg.new_column, lg.parameters.get("lambda"))
         else:
             rows.append((method, False, before, None, None, f"{method}_{col}"))
+    best = min(chosen.values(), default=None, key=lambda r: r[:2])
+    if best:
+        keep_table(spark.createDataFrame([best[1:]], "method STRING, new_column STRING, lambda DOUBLE"), "target_transform_candidates", "chosen")
     return spark.createDataFrame(rows, "method STRING, eligible BOOLEAN, skew_before DOUBLE, skew_after DOUBLE, "
                                        "lambda DOUBLE, new_column STRING")
 

@@ -453,20 +453,20 @@ def overdispersion_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_counts(quotes: DataFrame, params: dict) -> DataFrame:
     """Expected count and 95% interval for each row from saved Poisson
     parameters, encoding with the training levels; rows with a missing
-    predictor or an unseen level are marked unscorable."""
+    predictor or an unseen level are marked unscorable, with the reason."""
     from statloom.operators.design import Design
     d = Design(params["terms"], params["numeric"], params["categorical"], params["levels"], True, True)
     xs = d.exprs(quotes)
     beta, cov = np.asarray(params["beta"]), np.asarray(params["cov"])
-    ok = F.lit(True)
-    for n in d.numeric:
-        ok = ok & as_double(quotes, n).isNotNull()
-    for n in d.categorical:
-        ok = ok & c(n).isNotNull() & c(n).cast("string").isin(*d.levels[n])
+    faults = [F.when(as_double(quotes, n).isNull(), F.lit(f"{n} is missing")) for n in d.numeric]
+    faults += [F.when(c(n).isNull(), F.lit(f"{n} is missing")).when(~c(n).cast("string").isin(*d.levels[n]), F.lit(f"{n} is unknown"))
+               for n in d.categorical]
+    reason = F.coalesce(*faults)
+    ok = reason.isNull()
     eta = linear_predictor(xs, beta)
     se = F.sqrt(quadratic_form(xs, cov))
     return quotes.select("*", F.when(ok, eta).alias("__eta"), F.when(ok, se).alias("__se"),
-                         F.when(ok, F.lit("scored")).otherwise(F.lit("unscorable")).alias("status"))
+                         F.when(ok, F.lit("scored")).otherwise(F.lit("unscorable")).alias("status"), reason.alias("reason"))
 
 
 def score_quote_batches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -478,10 +478,10 @@ def score_quote_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = score_counts(quotes, params)
     result = scored.select("quote_id", "quoted_at", "batch_id", F.exp("__eta").alias("expected_claims"),
                            F.exp(F.col("__eta") - Z975 * F.col("__se")).alias("ci_low"),
-                           F.exp(F.col("__eta") + Z975 * F.col("__se")).alias("ci_high"), "status")
+                           F.exp(F.col("__eta") + Z975 * F.col("__se")).alias("ci_high"), "status", "reason")
     if out:
         result.write.mode("overwrite").partitionBy("status", "batch_id").parquet(os.path.join(out, "scores"))
-    return result
+    return result.drop("reason")
 
 
 # ----------------------------------------------------------- multinomial

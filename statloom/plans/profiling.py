@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.operators import profile as prof
+from statloom.session import keep_table
 from statloom.sources.tables import read_table
 
 
@@ -48,8 +49,9 @@ def target_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def data_readiness(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Columns of lab_readings that need attention before modelling."""
-    flags, _repeated = prof.data_readiness(read_table(spark, base_dir, "lab_readings"))
+    """Columns of lab_readings that need attention before modelling; the number of repeated rows is written aside."""
+    flags, repeated = prof.data_readiness(read_table(spark, base_dir, "lab_readings"))
+    keep_table(spark.createDataFrame([(repeated,)], "repeated_rows BIGINT"), "data_readiness", "repeated")
     return flags
 
 

@@ -77,6 +77,13 @@ def output_dir(spark: SparkSession, job: str) -> str | None:
     return base and f"{base.rstrip('/')}/{job}"
 
 
+def keep_table(df: DataFrame, job: str, name: str) -> None:
+    """Write a side table of a job, in place of that of an earlier run."""
+    out = output_dir(df.sparkSession, job)
+    if out:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any store that Spark can read."""
     at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

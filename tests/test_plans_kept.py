@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from statloom.plans import inference, learning
+from statloom.plans import cleaning, inference, learning, profiling
 
 
 def test_clean_transform_model_is_least_squares_on_the_cleaned_rows(spark, sf0001, tmp_path):
@@ -32,6 +32,22 @@ def test_clean_transform_model_is_least_squares_on_the_cleaned_rows(spark, sf000
     assert spark.read.parquet(f"{tmp_path}/clean_transform_model/cleaned").count() == len(df)
 
 
+def test_side_tables_are_kept(spark, sf0001, tmp_path):
+    spark.conf.set("spark.statloom.output.dir", f"file:{tmp_path}")
+    try:
+        profiling.data_readiness(spark, sf0001)
+        rated = cleaning.target_transform_candidates(spark, sf0001).where("eligible").collect()
+        scores = inference.score_quote_batches(spark, sf0001)
+    finally:
+        spark.conf.unset("spark.statloom.output.dir")
+    assert spark.read.parquet(f"{tmp_path}/data_readiness/repeated").first()[0] == 0
+    best = min(rated, key=lambda r: abs(r["skew_after"]))
+    assert tuple(spark.read.parquet(f"{tmp_path}/target_transform_candidates/chosen").first()) == (best["method"], best["new_column"], best["lambda"])
+    kept = spark.read.parquet(f"{tmp_path}/score_quote_batches/scores")
+    assert kept.count() == scores.count() and "reason" not in scores.columns
+    assert kept.where("(status = 'unscorable') != (reason is not null)").count() == 0 < kept.where("reason is not null").count()
+
+
 def test_samples_are_as_large_as_the_table(spark):
     rows = spark.createDataFrame([(f"r{i:03d}",) for i in range(150)], "id string")
     drawn = [learning.resample(rows.repartition(parts), ["id"], 20).groupBy("b", "id").count().collect() for parts in (1, 6)]
