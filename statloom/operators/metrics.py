@@ -50,6 +50,14 @@ def count_metrics(df: DataFrame, y: Column, mu: Column) -> DataFrame:
                   F.avg(F.abs(yy - m)).alias("mae"), F.avg(dev).alias("mean_poisson_deviance"))
 
 
+def negative_binomial_fit(df: DataFrame, y: Column, mu: Column, alpha: float) -> dict[str, float]:
+    """Deviance and Pearson chi-square of counts with mean ``mu`` and variance mu + alpha mu^2."""
+    spread = (y + 1 / alpha) * F.log((1 + alpha * y) / (1 + alpha * mu))
+    deviance = 2 * (F.when(y > 0, y * F.log(y / mu)).otherwise(0.0) - spread)
+    row = df.agg(F.sum(deviance).alias("deviance"), F.sum((y - mu) ** 2 / (mu + alpha * mu * mu)).alias("pearson_chi2")).first()
+    return row.asDict()
+
+
 def _ratio(a, b):
     return a / b if b else 0.0
 

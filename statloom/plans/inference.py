@@ -403,6 +403,8 @@ def count_report(spark: SparkSession, base_dir: str) -> DataFrame:
             mets = {f"{part}_{k}": v for part in ("train", "test")
                     for k, v in metrics.count_metrics(ctx.part(part), ctx.y, mu).first().asDict().items()}
             mets.update({k: v for k, v in fit.extra.items() if isinstance(v, (int, float))})
+            if name == "negative_binomial":
+                mets.update(metrics.negative_binomial_fit(ctx.part("train"), ctx.y, mu, fit.extra["alpha"]))
             append_run(spark, out, run_record(spark, "count", "statistical", name, "claims_count",
                                               ctx.design.terms, "hash 0.2 ceil", mets, fit.warnings, data=data))
         save_model(spark, f"{out}/model/{data}", _model_params(ctx))

@@ -126,3 +126,14 @@ def test_chi_square_of_many_levels(spark):
     assert dof == 39 * 29 and stat == pytest.approx(((table - expected) ** 2 / expected).sum())
     cells = {(r["r"], r["c"]): r["count"] for r in relate.crosstab(df, "r", "c").collect()}
     assert cells == {(i, j): table[i, j] for i in range(40) for j in range(30)}
+
+
+def test_negative_binomial_deviance_is_twice_the_lost_likelihood(spark):
+    alpha, rows = 0.7, [(0.0, 0.5), (1.0, 2.0), (4.0, 1.5), (2.0, 2.0)]
+    got = metrics.negative_binomial_fit(spark.createDataFrame(rows, "y double, m double"), F.col("y"), F.col("m"), alpha)
+
+    def loglik(y, m):  # without the terms that only depend on y
+        return (y * math.log(alpha * m) if y else 0.0) - (y + 1 / alpha) * math.log(1 + alpha * m)
+
+    assert got["deviance"] == pytest.approx(2 * sum(loglik(y, y) - loglik(y, m) for y, m in rows))
+    assert got["pearson_chi2"] == pytest.approx(sum((y - m) ** 2 / (m + alpha * m * m) for y, m in rows))
