@@ -37,6 +37,7 @@ class ContentTable:
     def __init__(self) -> None:
         self.slots = [-1] * 1024
         self.rows: list[list] = []
+        self.size = 0  # bytes of the texts held
 
     def add(self, digest: bytes, content: bytes, keep: int | None, n: int) -> None:
         at = self._find(digest, content)
@@ -47,6 +48,7 @@ class ContentTable:
             return
         self.slots[at] = len(self.rows)
         self.rows.append([digest, content, keep, n])
+        self.size += len(content)
         if 2 * len(self.rows) > len(self.slots):
             self.slots = [-1] * (4 * len(self.slots))
             for i, row in enumerate(self.rows):
@@ -71,44 +73,45 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(b.column(i).to_pylist() for i in range(4)))
 
 
+def _held(table: ContentTable) -> Iterator[pa.RecordBatch]:
+    """The rows of a table, some at a time."""
+    for i in range(0, len(table.rows), 1000):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*table.rows[i:i + 1000]), TEXTS)], schema=TEXTS)
+
+
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Equal texts of a batch as one row, so that a very common text moves once per batch."""
     for b in batches:
         table = ContentTable()
         for row in _rows([b]):
             table.add(*row)
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*table.rows), TEXTS)]
-                                         if table.rows else [pa.array([], f.type) for f in TEXTS], schema=TEXTS)
+        yield from _held(table)
 
 
 def _groups(batches: Iterable[pa.RecordBatch], memory: int, level: int = 0) -> Iterator[pa.RecordBatch]:
-    """One row per distinct text. ``level``: the byte of the digest that deals what doesn't fit."""
-    held, size = [], 0
+    """One row per distinct text. Copies join the table as they arrive, so only different texts take memory.
+    ``level``: the byte of the digest that deals what doesn't fit."""
+    table = ContentTable()
     batches = iter(batches)
     for b in batches:
-        held.append(b)
-        size += b.nbytes
-        if size > memory and level < 32:
+        for row in _rows([b]):
+            table.add(*row)
+        if table.size > memory and len(table.rows) > 1:
             break
     else:
-        table = ContentTable()
-        for row in _rows(held):
-            table.add(*row)
-        for i in range(0, len(table.rows), 10_000):
-            digest, _, keep, n = zip(*table.rows[i:i + 10_000])
-            yield pa.RecordBatch.from_arrays([pa.array(digest, pa.binary()), pa.array(keep, pa.int64()),
-                                              pa.array(n, pa.int64())], names=["digest", "keep", "n"])
+        for b in _held(table):
+            yield b.select(["digest", "keep", "n"])
         return
     with tempfile.TemporaryDirectory(prefix="dedup-") as folder:
         spills: dict[int, pa.ipc.RecordBatchStreamWriter] = {}
-        for source in (held, batches):
+        for source in (_held(table), batches):
             for b in source:
                 key = pa.array([d[level] for d in b.column(0).to_pylist()], pa.int16())
                 for k in key.unique().to_pylist():
                     if k not in spills:
                         spills[k] = pa.ipc.new_stream(os.path.join(folder, str(k)), TEXTS)
                     spills[k].write_batch(b.filter(pa.compute.equal(key, k)))
-            held = []
+            table = None
         for k, writer in spills.items():
             writer.close()
             with pa.OSFile(os.path.join(folder, str(k))) as file:
@@ -121,8 +124,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``keep`` (the smallest id that has it) and ``n`` (its rows).
 
     Texts are equal when they agree after each run of ASCII white space is one
-    blank; null counts as empty. ``memory_bytes`` bounds the texts that a task
-    holds before it spills.
+    blank; null counts as empty. ``memory_bytes`` bounds the different texts
+    that a task holds before it spills.
     """
     ship_package(docs.sparkSession)
     texts = (docs.select(normal_text(text_col).alias("content"), F.col(f"`{id_col}`").cast("long").alias("keep"))
