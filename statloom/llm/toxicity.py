@@ -35,12 +35,11 @@ MASK_SIGN, GAPS = "*", ".-_~*"
 #: Costs of the channel (negative logarithms): a look-alike, a mask, a gap or repeated letter left out.
 SWAP, MASK, DROP = 1.0, 3.3, 0.5
 EDGES = ".,;:!?\"'()[]{}<>#%&|-_~"
-_SIGN = r"(?:[^\W\d_]|[*" + re.escape("".join(LOOKALIKES)) + "])"
 #: Single letters, or signs for one, each with a dot or dash before the next or with punctuation and a blank after it.
 _SIGN = r"(?:[^\W\d_]|[*" + re.escape("".join(LOOKALIKES)) + "])"
-_CLOSE = r"[.,;:!?\"')\]}>%&~_-]{0,99}+"
+_CLOSE = r"[.,;:!?\"')\]}>%&~_-]*+"
 _UNIT = rf"{_SIGN}(?:[.\-_](?={_SIGN})|{_CLOSE}[ ])"
-SPACED = re.compile(rf"(?<!\S)[\"'(\[{{<#]{{0,99}}+((?>{_UNIT}){{2,}}{_SIGN})(?={_CLOSE}(?!\S))")
+SPACED = re.compile(rf"(?<!\S)[\"'(\[{{<#]*+((?>{_UNIT}){{2,}}{_SIGN})(?={_CLOSE}(?!\S))")
 SIGNS = re.compile(rf"({_SIGN})(?:[.\-_](?={_SIGN})|{_CLOSE}(?:[ ]|$))")
 NOISY = re.compile(r"[^\W\d_](?:[0-9@$!|+€*.~_-]+[^\W\d_]|[0-9@$+€*]{1,2}$)|^[0-9@$+€*]{1,2}[^\W\d_]")
 REPEATED = re.compile(r"([^\W\d_])\1\1")
@@ -109,10 +108,11 @@ class Restorer:
 
         A blank in it is a border of words or nothing. As three letters tell little of borders, words of the
         lexicon ``known`` are likelier by their weight, so a path also holds its word as long as one begins so.
+        Paths point back to the letters before, so time and memory grow with the length of the word.
         """
         weights, starts = (known.weights, known.starts) if known else ({}, ())
         first = "" if known else None
-        paths = {(0, 0, first): (0.0, "")}
+        paths: dict[tuple[int, int, str | None], tuple[float, tuple | None]] = {(0, 0, first): (0.0, None)}
         last = ""
         for c in word:
             ways = []
@@ -124,8 +124,8 @@ class Restorer:
             if c in GAPS or c == last:
                 ways.append(("", DROP))
             last = c
-            new: dict[tuple[int, int, str | None], tuple[float, str]] = {}
-            for (a, b, begun), (cost, text) in paths.items():
+            new: dict[tuple[int, int, str | None], tuple[float, tuple | None]] = {}
+            for (a, b, begun), (cost, before) in paths.items():
                 follow = self.likely[a][b] if c == MASK_SIGN else ()
                 for letter, price in [*ways, *follow] or [("", DROP)]:
                     if letter:
@@ -137,10 +137,16 @@ class Restorer:
                         key = b, n, first if letter == " " else grown
                     else:
                         key, total = (a, b, begun), cost + price
-                    if key not in new or (total, text + letter) < new[key]:
-                        new[key] = total, text + letter
+                    if key not in new or total < new[key][0]:
+                        new[key] = total, (before, letter) if letter else before
             paths = new
-        return min((cost + self.costs[a][b][0] - weights.get(begun, 0.0), text) for (a, b, begun), (cost, text) in paths.items())[1]
+        _, at = min(((cost + self.costs[a][b][0] - weights.get(begun, 0.0), end) for (a, b, begun), (cost, end) in paths.items()),
+                    key=lambda path: path[0])
+        text = []
+        while at:
+            at, letter = at
+            text.append(letter)
+        return "".join(reversed(text))
 
     def words(self, text: str) -> list[str]:
         """The different words of ``text`` in lower case, without outer punctuation and disguise."""
