@@ -1,9 +1,9 @@
 """Web captures in WARC files, and their merged index.
 
-Captures are written by Spark's text writer, whose line separator is the
-blank lines that end a WARC record, so files are committed like any other
-output and can lie in any store. Of equal payloads one is stored, and the
-others become revisit records that refer to it.
+Each record is a gzip member of its own, as readers of such archives expect.
+Tasks pack the members, and Spark's text writer puts them into files, so that
+those are committed like any other output and can lie in any store. Of equal
+payloads one is stored, and the others become revisit records that refer to it.
 
 Reading gives one sorted run of index entries per file. Tasks that each own a
 range of the index merge their pieces of all runs with a loser tree, which
@@ -12,12 +12,15 @@ puts the captures in the order of URL key and time over the whole archive.
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
+import io
 import os
 import tempfile
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +34,12 @@ FIELDS = ("url_key string, captured_at timestamp, id long, record_type string, r
           "payload_bytes long, payload_digest string, file string")
 #: Runs merged at a time; more are merged to longer runs first.
 FAN_IN = 64
+#: What the name of a record begins with where its number is the id of the capture.
+NAME = "urn:capture:"
+#: Seconds from 1970 to the year 10000, which dates of four digits can't tell.
+CLOCK = 253_402_300_800
+#: Packs of records in a file.
+PACKS = 32
 
 
 def url_key(url):
@@ -41,71 +50,128 @@ def url_key(url):
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)
 
 
+def pack(records: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Records as gzip members, joined to packs of about ``size`` bytes.
+
+    A pack lacks its last byte, which is always zero: the writer of lines adds
+    it. A member ends in its length, little end first, so that only records of
+    16 MB or more end in another byte; an empty member follows those.
+    """
+    held = bytearray()
+    for record in records:
+        held += gzip.compress(record, 6, mtime=0)
+        if held[-1]:
+            held += gzip.compress(b"", mtime=0)
+        if len(held) >= size:
+            yield bytes(held[:-1])
+            held.clear()
+    if held:
+        yield bytes(held[:-1])
+
+
 def write_archive(captures: DataFrame, folder: str, least: int = 1000, id_col: str = "page_id", url_col: str = "url",
-                  payload_col: str = "html", time_col: str | None = None, file_records: int = 2000) -> None:
-    """Write a record per row to gzipped WARC files in the new folder ``folder``.
+                  payload_col: str = "html", time_col: str | None = None, file_bytes: int = 32 << 20) -> None:
+    """Write a record per row to gzipped WARC files of about ``file_bytes`` in the new folder ``folder``.
 
     Payloads of ``least`` bytes or more that are equal are stored once, with the
     largest id. A null payload is empty and a null URL is left out. Without
-    ``time_col`` the ids count the seconds of the crawl. Rows with a null id
-    are refused, as a record must have a name.
+    ``time_col`` the ids count the seconds of the crawl, from 1970 again after
+    the year 9999. Rows with a null id get a name that tells no id; they revisit
+    an equal payload with an id, and are stored whole where there is none.
     """
+    ship_package(captures.sparkSession)
     c = captures.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.regexp_replace(F.col(f"`{url_col}`"), r"[\r\n]", "").alias("url"),
                         F.coalesce(F.col(f"`{payload_col}`"), F.lit("")).alias("body"),
-                        (F.col(f"`{time_col}`") if time_col else F.timestamp_seconds(F.col(f"`{id_col}`"))).alias("at"))
-    c = c.withColumn("id", F.coalesce("id", F.raise_error(F.lit("a capture has no id")).cast("long")))
+                        (F.col(f"`{time_col}`") if time_col else F.timestamp_seconds(F.pmod(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(0)),
+                                                                                           F.lit(CLOCK)))).alias("at"))
     c = c.withColumn("size", F.octet_length("body")).withColumn("sha1", F.sha1("body"))
     first = c.where(F.col("size") >= least).groupBy(F.col("sha1").alias("of")).agg(F.max("id").alias("stored"))
     c = c.join(first, (F.col("sha1") == F.col("of")) & (F.col("size") >= least), "left")
-    again = F.coalesce(F.col("stored") != F.col("id"), F.lit(False))
-    name = lambda i: F.concat(F.lit("<urn:capture:"), i.cast("string"), F.lit(">"))
+    again = F.col("stored").isNotNull() & ~F.col("stored").eqNullSafe(F.col("id"))
+    name = lambda i: F.concat(F.lit(f"<{NAME}"), i.cast("string"), F.lit(">"))
+    own = F.coalesce(name(F.col("id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit(END))
     block = F.concat(http, F.when(again, "").otherwise(F.col("body")))
     line = lambda field, value: F.coalesce(F.concat(F.lit(field + ": "), value, F.lit("\r\n")), F.lit(""))
     record = F.concat(
-        F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(again, "revisit").otherwise("response")), line("WARC-Record-ID", name(F.col("id"))),
+        F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(again, "revisit").otherwise("response")), line("WARC-Record-ID", own),
         line("WARC-Date", F.date_format("at", "yyyy-MM-dd'T'HH:mm:ss'Z'")), line("WARC-Target-URI", F.col("url")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")), F.when(again, line("WARC-Refers-To", name(F.col("stored")))).otherwise(""),
         F.when(again, line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\n"), line("Content-Length", F.octet_length(block).cast("string")),
-        F.lit("\r\n"), block)
-    (c.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip")
-     .option("maxRecordsPerFile", file_records).text(folder))
+        F.lit("\r\n"), block, F.lit(END))
 
-
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers and block of each record in an unpacked WARC file."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        head = dict(x.split(": ", 1) for x in data[at:end].decode().split("\r\n")[1:])
-        start = end + 4
-        at = start + int(head["Content-Length"])
-        yield head, data[start:at]
-        at += 4
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in pack((r.as_py() for b in batches for r in b.column(0)), max(1, file_bytes // PACKS)):
+            yield pa.RecordBatch.from_arrays([pa.array([members], pa.binary())], names=["members"])
+
+    packs = c.select(record.cast("binary").alias("record")).mapInArrow(run, "members binary")
+    # The cast keeps the bytes as they are, and so does the writer.
+    packs.select(F.col("members").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", PACKS).text(folder)
+
+
+def parse_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The headers (names in lower case) and block of each record in an unpacked WARC file, one at a time."""
+    while line := file.readline():
+        if not line.strip():
+            continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError("a record of an archive doesn't begin with its version")
+        head = {}
+        while line := file.readline().strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            head[name.lower()] = value.strip()
+        yield head, file.read(int(head["content-length"]))
+
+
+def unpacked(content: bytes) -> BinaryIO:
+    """An archive as a stream: gzipped as a whole, record by record, or not at all."""
+    raw = io.BytesIO(content)
+    return gzip.GzipFile(fileobj=raw) if content[:2] == b"\x1f\x8b" else raw
+
+
+def _entry(head: dict[str, str], block: bytes, path: str) -> tuple:
+    """What the index says of a record."""
+    http, _, payload = block.partition(b"\r\n\r\n") if head["warc-type"] != "resource" else (b"", b"", block)
+    fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(b":") for x in http.split(b"\r\n")[1:])}
+    kind, _, told = head.get("warc-payload-digest", "").partition(":")
+    digest = (told.lower() if len(told) == 40 else base64.b32decode(told.upper()).hex()) if kind.lower() == "sha1" else None
+    if head["warc-type"] == "revisit":
+        size = int(fields[b"content-length"]) if b"content-length" in fields else None
+    else:
+        size, found = len(payload), hashlib.sha1(payload).hexdigest()
+        # Digests of payloads that were sent in an encoding may be those before or after it.
+        if digest not in (None, found) and not fields.keys() & {b"transfer-encoding", b"content-encoding"}:
+            raise ValueError(f"a record of {path} doesn't hold what its headers say")
+        digest = found
+    number = lambda name: int(name.strip("<>").removeprefix(NAME)) if name.startswith("<" + NAME) else None
+    return (head.get("warc-target-uri"), head["warc-date"], number(head["warc-record-id"]), head["warc-type"],
+            number(head.get("warc-refers-to", "")), size, digest, path)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The index entries of all records in ``folder``, sorted within each file. Sizes and digests are those
-    of the payload; for a response they are taken from the bytes stored, and a digest that differs is an error."""
+    """The index entries of all captures in ``folder``, sorted within each file.
+
+    Sizes and digests are those of the payload; but for revisits they are taken
+    from the bytes stored, and a digest that differs is an error. Archives of
+    other writers can be read too: their records have no ``id``, and those that
+    hold no capture, like requests, are passed over.
+    """
     ship_package(spark)
-    schema = [f.split()[0] for f in FIELDS.split(", ")]
+    names = [f.split()[0] for f in FIELDS.split(", ")]
+    schema = pa.schema([(n, pa.int64() if n in ("id", "refers_to", "payload_bytes") else pa.string()) for n in names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = lambda name: int(name.rpartition(":")[2].rstrip(">")) if name else None
         for b in batches:
             for path, content in zip(b.column(0).to_pylist(), b.column(1)):
                 rows = []
-                for head, block in parse_records(zlib.decompress(content.as_buffer(), wbits=47)):
-                    http, _, payload = block.partition(b"\r\n\r\n")
-                    digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
-                    size = int(http.rpartition(b": ")[2])
-                    if head["WARC-Type"] == "response" and (hashlib.sha1(payload).hexdigest(), len(payload)) != (digest, size):
-                        raise ValueError(f"a record of {path} doesn't hold what its headers say")
-                    rows.append((head.get("WARC-Target-URI"), head["WARC-Date"], number(head["WARC-Record-ID"]), head["WARC-Type"],
-                                 number(head.get("WARC-Refers-To")), size, digest, path))
-                yield pa.RecordBatch.from_pylist([dict(zip(schema, r)) for r in rows], pa.schema([(n, pa.int64() if n in
-                      ("id", "refers_to", "payload_bytes") else pa.string()) for n in schema]))
+                for head, block in parse_records(unpacked(content.as_py())):
+                    if head["warc-type"] in ("response", "revisit", "resource"):
+                        rows.append(_entry(head, block, path))
+                    if len(rows) == 10_000:
+                        yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema)
+                        rows = []
+                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema)
 
     entries = (spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "content")
                .mapInArrow(run, FIELDS.replace("timestamp", "string")))

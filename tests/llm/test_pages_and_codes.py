@@ -1,5 +1,8 @@
 """Page archives, URL verdicts and code search on small made-up rows."""
 
+import base64
+import gzip
+import hashlib
 import random
 
 import pytest
@@ -11,14 +14,49 @@ LONG = "<p>long page</p>" * 100
 
 def test_archive_round_trip(spark):
     rows = [(1, "http://b.example.org/x", LONG), (2, "http://a.example.org/", LONG), (3, None, None), (4, "no scheme", "tiny"), (5, "http://a.example.org/", "tiny"),
-            (6, "http://a.example.org/", "WARC/1.1\r\n\r\nWARC-Type: response\r\n\r\n")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+            (6, "http://a.example.org/", "WARC/1.1\r\n\r\nWARC-Type: response\r\n\r\n"), (1 << 60, "http://a.example.org/é", "é"), (-5, "x://y", "")]
+    pages = spark.createDataFrame([(*r, 0, "x") for r in rows], "page_id long, url string, html string, id int, body string").repartition(3)
     folder = warc.archive_folder(spark)
-    warc.write_archive(pages, folder, file_records=1)
+    warc.write_archive(pages, folder, file_bytes=1)
     got = warc.capture_index(spark, folder).collect()
     assert [(r["url_key"], r["captured_at"], r["id"]) for r in got] == sorted((r["url_key"], r["captured_at"], r["id"]) for r in got)
     assert {r["id"]: (r["record_type"], r["refers_to"], r["payload_bytes"]) for r in got} == {
-        i: ("revisit", 2, len(LONG)) if i == 1 else ("response", None, len(html or "")) for i, _, html in rows}
+        i: ("revisit", 2, len(LONG)) if i == 1 else ("response", None, len((html or "").encode())) for i, _, html in rows}
+
+
+def test_pages_without_id_and_repeated_pages(spark):
+    other = LONG + "!"
+    rows = [(None, "http://a.org/", LONG), (7, "http://a.org/", LONG), (None, None, other), (8, "http://b.org/", "tiny"), (8, "http://b.org/", "tiny")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder = warc.archive_folder(spark)
+    warc.write_archive(pages, folder)
+    got = [(r["id"], r["record_type"], r["refers_to"], r["payload_bytes"]) for r in warc.capture_index(spark, folder).collect()]
+    assert sorted(got, key=str) == sorted([(None, "revisit", 7, len(LONG)), (7, "response", None, len(LONG)), (None, "response", None, len(other)),
+                                           (8, "response", None, 4), (8, "response", None, 4)], key=str)
+    empty = warc.archive_folder(spark)
+    warc.write_archive(pages.limit(0), empty)
+    assert warc.capture_index(spark, empty).count() == 0
+
+
+def test_each_record_is_a_gzip_member():
+    records = [b"a" * 10, b"b" * (17 << 20), b""]
+    packs = list(warc.pack(records, 100))
+    assert gzip.decompress(b"".join(p + b"\0" for p in packs)) == b"".join(records)
+
+
+def test_archives_of_other_writers(spark):
+    """Made-up records as crawlers write them: with requests between, digests in base 32, headers in any case."""
+    payload = b"hello"
+    digest = base64.b32encode(hashlib.sha1(payload).digest())
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\nServer: x: 9\r\n\r\n" + payload
+    def record(kind, block, more=b""):
+        return (b"WARC/1.0\r\nwarc-type: " + kind + b"\r\nWARC-Record-ID: <urn:uuid:1-2>\r\nWARC-Date: 2020-01-02T03:04:05Z\r\n" + more
+                + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n")
+    records = [record(b"warcinfo", b"software: x"), record(b"request", b"GET / HTTP/1.1\r\n\r\n"),
+               record(b"response", http, b"WARC-Target-URI: http://a.org/\r\nWARC-Payload-Digest: sha1:" + digest + b"\r\n")]
+    for content in (b"".join(map(gzip.compress, records)), gzip.compress(b"".join(records)), b"".join(records)):
+        found = [warc._entry(head, block, "f") for head, block in warc.parse_records(warc.unpacked(content)) if head["warc-type"] == "response"]
+        assert found == [("http://a.org/", "2020-01-02T03:04:05Z", None, "response", None, 5, hashlib.sha1(payload).hexdigest(), "f")]
 
 
 def test_loser_tree_merges_any_runs():
