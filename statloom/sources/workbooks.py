@@ -3,9 +3,10 @@ header, typed columns.
 
 Files are read with Spark's ``binaryFile`` source and parsed inside the
 tasks with the standard library (``zipfile`` and an XML parser): each task
-turns its workbooks into long (file, row, column, value) cells, so no file
-passes through the Spark driver. Column types are then inferred with the
-same rules as the CSV ingest (bigint, double, boolean, else string).
+turns its workbooks into long (file, row, column, value) cells, a sheet row at
+a time, so no task holds a whole sheet and no file passes through the Spark
+driver. Column types are then inferred with the same rules as the CSV ingest
+(bigint, double, boolean, else string).
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.session import materialize
 from statloom.sources.csv_uploads import BOOLEAN_TOKENS, MISSING_TOKENS, unique_names
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -34,8 +38,9 @@ def _col_index(ref: str) -> int:
     return n
 
 
-def first_sheet_cells(content: bytes) -> list[tuple[int, int, str | None]]:
-    """(row, column, text) of every cell of the workbook's first sheet."""
+def sheet_cells(content: bytes) -> Iterator[tuple[int, int, str | None]]:
+    """(row, column, text) of every cell of the workbook's first sheet, read a sheet row at a time."""
+    main = f"{{{_NS['m']}}}"
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         wb = ET.fromstring(zf.read("xl/workbook.xml"))
         sheet = wb.find("m:sheets/m:sheet", _NS)
@@ -48,64 +53,80 @@ def first_sheet_cells(content: bytes) -> list[tuple[int, int, str | None]]:
         if "xl/sharedStrings.xml" in zf.namelist():
             sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
             for si in sst.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        root = ET.fromstring(zf.read(path))
-    out = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        r = int(row.get("r"))
-        for cell in row.findall("m:c", _NS):
-            kind = cell.get("t", "n")
-            col = _col_index(cell.get("r"))
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = cell.find("m:v", _NS)
-                text = None if v is None else v.text
-                if kind == "s" and text is not None:
-                    text = shared[int(text)]
-                elif kind == "b" and text is not None:
-                    text = "true" if text == "1" else "false"
-            out.append((r, col, text))
-    return out
+                shared.append("".join(t.text or "" for t in si.iter(f"{main}t")))
+        with zf.open(path) as xml:
+            rows = None
+            for event, node in ET.iterparse(xml, ("start", "end")):
+                if event == "start":
+                    rows = node if node.tag == f"{main}sheetData" else rows
+                elif node.tag == f"{main}row":
+                    r = int(node.get("r"))
+                    for cell in node.findall("m:c", _NS):
+                        yield r, _col_index(cell.get("r")), _cell_text(cell, shared)
+                    rows.clear()
+
+
+def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
+    v = cell.find("m:v", _NS)
+    text = None if v is None else v.text
+    if kind == "s" and text is not None:
+        return shared[int(text)]
+    if kind == "b" and text is not None:
+        return "true" if text == "1" else "false"
+    return text
+
+
+def first_sheet_cells(content: bytes) -> list[tuple[int, int, str | None]]:
+    """All of :func:`sheet_cells` at once."""
+    return list(sheet_cells(content))
+
+
+#: Cells that a task passes on at a time.
+CELLS_PER_BATCH = 50_000
 
 
 def read_workbook_cells(spark: SparkSession, path: str) -> DataFrame:
     """Long cells (file, row, column, value) of the first sheet of every
-    workbook under ``path`` (a folder or a glob)."""
+    workbook under ``path`` (a folder or a glob); the first of a row ``leads``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
 
     def parse(batches):
         for pdf in batches:
-            rows = []
             for p, content in zip(pdf["path"], pdf["content"]):
-                rows += [(p, r, c, v) for r, c, v in first_sheet_cells(bytes(content))]
-            yield pd.DataFrame(rows, columns=["file", "row", "col", "value"])
-    return files.mapInPandas(parse, "file STRING, row LONG, col LONG, value STRING")
+                cells, last = sheet_cells(bytes(content)), 0
+                while some := list(islice(cells, CELLS_PER_BATCH)):
+                    batch = pd.DataFrame(some, columns=["row", "col", "value"])
+                    batch.insert(0, "file", p)
+                    batch["leads"] = batch["row"].ne(batch["row"].shift(fill_value=last))
+                    last = batch["row"].iloc[-1]
+                    yield batch
+    return files.mapInPandas(parse, "file STRING, row LONG, col LONG, value STRING, leads BOOLEAN")
 
 
 def ingest_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """One row per workbook and column: header name, inferred type, loaded
     rows and missing cells (header row 1, data from row 2)."""
-    cells = read_workbook_cells(spark, path).cache()
-    headers = {}
-    for r in cells.where(F.col("row") == 1).collect():
-        headers.setdefault(r["file"], {})[int(r["col"])] = r["value"] or ""
-    names = []
-    for f, cols in headers.items():
-        ordered = [cols[k] for k in sorted(cols)]
-        for k, n in zip(sorted(cols), unique_names(ordered)):
-            names.append((f, int(k), n))
+    cells = read_workbook_cells(spark, path)
+    is_header = F.col("row") == 1
+    v = F.when(~is_header & ~F.col("value").isin(*MISSING_TOKENS), F.col("value"))
+    is_int = v.rlike(r"^[+-]?\d+(\.0+)?$")
+    is_num = v.try_cast("double").isNotNull()
+    is_bool = v.isin(*BOOLEAN_TOKENS)
+    # a sheet row is known by the first of its cells, so rows are counted in the same pass as the columns
+    starts = ~is_header & F.col("leads")
+    stats = materialize(cells.groupBy("file", F.col("col").alias("position")).agg(
+        F.count_if(is_header).alias("headers"), F.max(F.when(is_header, F.col("value"))).alias("header"),
+        F.count_if(starts).alias("rows"), F.count(v).alias("present"), F.count_if(is_int).alias("ints"),
+        F.count_if(is_num).alias("nums"), F.count_if(is_bool).alias("bools")))
+    headers: dict[str, dict[int, str]] = {}
+    for r in stats.where("headers > 0").select("file", "position", "header").collect():
+        headers.setdefault(r["file"], {})[r["position"]] = r["header"] or ""
+    names = [(f, k, n) for f, cols in headers.items() for k, n in zip(sorted(cols), unique_names([cols[k] for k in sorted(cols)]))]
     names_df = spark.createDataFrame(names, "file STRING, position LONG, column_name STRING")
-    data = cells.where(F.col("row") > 1)
-    v = F.when(F.col("value").isin(*MISSING_TOKENS) | F.col("value").isNull(), F.lit(None)).otherwise(F.col("value"))
-    data = data.select("file", "row", F.col("col").alias("position"), v.alias("value"))
-    rows_per_file = data.groupBy("file").agg(F.countDistinct("row").alias("loaded_rows"))
-    is_int = F.col("value").rlike(r"^[+-]?\d+(\.0+)?$")
-    is_num = F.expr("try_cast(value as double)").isNotNull()
-    is_bool = F.col("value").isin(*BOOLEAN_TOKENS)
-    stats = data.groupBy("file", "position").agg(
-        F.count("value").alias("present"), F.count_if(is_int).alias("ints"), F.count_if(is_num).alias("nums"),
-        F.count_if(is_bool).alias("bools"))
+    rows_per_file = stats.groupBy("file").agg(F.sum("rows").alias("loaded_rows"))
     inferred = (F.when(F.col("present") == 0, F.lit("double"))
                 .when(F.col("ints") == F.col("present"), F.lit("bigint"))
                 .when(F.col("nums") == F.col("present"), F.lit("double"))
