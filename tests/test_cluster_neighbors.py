@@ -62,6 +62,16 @@ def test_kmeans_reaches_a_fixed_point(points):
     assert best["inertia"] == pytest.approx(((Z - C[lab]) ** 2).sum(), rel=1e-9)
 
 
+def test_kmeans_steps_between_passes_are_those_of_all_rows(points, monkeypatch):
+    df, Z, ids, _ = points
+    monkeypatch.setattr(cluster, "BORDER_ROWS", 30)
+    for run in cluster.kmeans_runs(df, "id", 3, [(0, 4), (1, 7)]).values():
+        C = np.array(run["centers"])
+        d2 = ((Z[:, None] - C[None]) ** 2).sum(2)
+        assert run["converged"] and run["inertia"] == pytest.approx(d2.min(1).sum(), rel=1e-9)
+        assert all(np.allclose(Z[d2.argmin(1) == j].mean(0), C[j], atol=1e-9) for j in set(d2.argmin(1)))
+
+
 def test_ward_on_separated_groups():
     rng = np.random.default_rng(0)
     pts = np.vstack([rng.normal(c, 0.1, size=(10, 2)) for c in ((0, 0), (5, 5), (0, 5))])
