@@ -3,7 +3,8 @@
 Quote batches are processed in batch_id order. Each batch is scored with
 the saved Poisson parameters and merged into a prediction table keyed by
 quote_id, where a version replaces the stored one only when its quoted_at
-is later. After each batch the table and then the set of versions seen are
+is later. Many waiting batches are merged in a few stretches, as each merge
+writes the whole table. After each stretch the table and then the set of versions seen are
 written, named by a digest of the model and of all batches so far. A restarted
 run goes on from the last of its batches whose versions were written whole, so the final table is the same for one run, several runs, or a run
 stopped anywhere, and inputs that share a folder never mix.
@@ -13,10 +14,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import os
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.distributions import Z975
@@ -41,6 +43,21 @@ def _steps(quotes: DataFrame, start: str) -> list[tuple[int, str]]:
     return steps
 
 
+#: In how many stretches waiting batches are taken; a stopped run repeats one of them at most.
+STRETCHES = 8
+
+
+def stretches(waiting: list) -> list[list]:
+    """``waiting`` batches in order, cut into ``STRETCHES`` parts at most."""
+    size = math.ceil(len(waiting) / STRETCHES) or 1
+    return [waiting[i:i + size] for i in range(0, len(waiting), size)]
+
+
+def _in_stretch(stretch: list[tuple]) -> Column:
+    """Whether a row is of one of the batches of ``stretch``, which lie next to each other in order."""
+    return F.col("batch_id").between(stretch[0][0], stretch[-1][0])
+
+
 def merge_batch(state: DataFrame | None, seen: DataFrame | None, scored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep the latest version per quote_id and the set of versions seen."""
     keys = scored.select("quote_id", "quoted_at").distinct()
@@ -59,12 +76,13 @@ def incremental_quote_scoring(spark: SparkSession, base_dir: str, folder: str |
     quotes = read_table(spark, base_dir, "policy_quotes")
     steps = _steps(quotes, _digest(sorted(params.items())))
     quotes = quotes.dropDuplicates(["quote_id", "quoted_at"])
-    done = [i for i, (_, name) in enumerate(steps) if folder and path_exists(spark, f"{folder}/seen/{name}/_SUCCESS")]
+    done = next((i for i in reversed(range(len(steps))) if folder and path_exists(spark, f"{folder}/seen/{steps[i][1]}/_SUCCESS")), -1)
     state = seen = None
-    if done:
-        state, seen = (spark.read.parquet(os.path.join(folder, kind, steps[done[-1]][1])) for kind in ("state", "seen"))
-    for b, name in steps[done[-1] + 1 if done else 0:]:
-        scored = score_counts(quotes.where(F.col("batch_id") == b), params)
+    if done >= 0:
+        state, seen = (spark.read.parquet(os.path.join(folder, kind, steps[done][1])) for kind in ("state", "seen"))
+    for stretch in stretches(steps[done + 1:]):
+        name = stretch[-1][1]
+        scored = score_counts(quotes.where(_in_stretch(stretch)), params)
         scored = scored.select("quote_id", "quoted_at", "batch_id", F.exp("__eta").alias("expected_claims"),
                                F.exp(F.col("__eta") - Z975 * F.col("__se")).alias("ci_low"),
                                F.exp(F.col("__eta") + Z975 * F.col("__se")).alias("ci_high"), "status",
@@ -97,25 +115,33 @@ def with_validity(versions: DataFrame) -> DataFrame:
 def score_history(quotes: DataFrame, params: dict, folder: str | None = None) -> DataFrame:
     """Every version of each quote with its score and period of validity.
 
-    With ``folder``, each batch is scored once and its versions are kept there
-    under a digest of the batch and the model. Spark's success marker tells
-    finished batches, so a restart skips them. Periods follow from all kept
+    With ``folder``, each batch is scored once and its versions are kept there,
+    marked with a digest of the batch and the model. A register of finished
+    batches, written after their versions, lets a restart skip them. Periods follow from all kept
     versions, so the order in which batches arrive doesn't matter.
     """
     def scored(rows: DataFrame) -> DataFrame:
         return score_counts(rows, params).select("quote_id", "quoted_at", "batch_id", F.exp("__eta").alias("expected_claims"), "status")
 
-    versions = scored(quotes)
+    spark, versions = quotes.sparkSession, scored(quotes)
     if folder:
         content = F.sum(F.xxhash64(*quotes.columns).cast("decimal(38,0)"))
         model = _digest(sorted(params.items()))
-        paths = []
-        for batch, rows, total in sorted(quotes.groupBy("batch_id").agg(F.count(F.lit(1)), content).collect()):
-            paths.append(os.path.join(folder, "versions", _digest(model, batch, rows, total)))
-            if not path_exists(quotes.sparkSession, os.path.join(paths[-1], "_SUCCESS")):
-                scored(quotes.where(F.col("batch_id") == batch)).write.mode("overwrite").parquet(paths[-1])
-        if paths:
-            versions = quotes.sparkSession.read.parquet(*paths)
+        batches = sorted(quotes.groupBy("batch_id").agg(F.count(F.lit(1)), content).collect())
+        named = [(batch, _digest(model, batch, rows, total)) for batch, rows, total in batches]
+        register = os.path.join(folder, "finished")
+        finished = dict(spark.read.parquet(register).select("name", "path").collect()) if path_exists(spark, f"{register}/_SUCCESS") else {}
+        for stretch in stretches([own for own in named if own[1] not in finished]):
+            names = spark.createDataFrame(stretch, "batch_id LONG, name STRING")
+            path = os.path.join(folder, "versions", _digest(*stretch))
+            scored(quotes.join(F.broadcast(names.select("batch_id")), "batch_id", "left_semi")).join(F.broadcast(names), "batch_id") \
+                .write.mode("overwrite").parquet(path)
+            names.withColumn("path", F.lit(path)).coalesce(1).write.mode("append").parquet(register)
+            finished |= {name: path for _, name in stretch}
+        if named:
+            wanted = spark.createDataFrame([(name,) for _, name in named], "name STRING")
+            kept = spark.read.parquet(*sorted({finished[name] for _, name in named}))
+            versions = kept.join(F.broadcast(wanted), "name", "left_semi").drop("name")
     return with_validity(versions).select("quote_id", "quoted_at", "valid_to", "batch_id", "expected_claims", "status")
 
 
