@@ -12,13 +12,12 @@ expressions and aggregates); only the headers reach the Spark driver.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.columns import as_number
 from statloom.functions.frames import local_frame
+from statloom.session import in_threads, materialize
 
 # Field values read as missing (the common CSV missing-value tokens).
 MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -103,31 +102,55 @@ def parse_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, di
     return report, cells, quarantine, headers
 
 
-def typed_table(cells: DataFrame, file_id: int, names: list[str], types: dict[int, str]) -> DataFrame:
-    """One file's loaded lines as a typed table (columns in header order)."""
-    sub = cells.where(F.col("file_id") == file_id)
-    wide = sub.groupBy("line_no").agg(*[F.max(F.when(F.col("position") == i + 1, F.col("value"))).alias(f"c{i}")
-                                        for i in range(len(names))])
-    cols = []
-    for i, n in enumerate(names):
-        t = types.get(i + 1, "string")
-        raw = F.col(f"c{i}")
-        if t == "boolean":
-            expr = F.lower(raw) == F.lit("true")
-            expr = F.when(raw.isNull(), F.lit(None).cast("boolean")).otherwise(expr)
-        else:
-            expr = raw.cast(t) if t != "string" else raw
-        cols.append(expr.alias(n))
-    return wide.select("line_no", *cols)
+def typed_column(raw: Column, kind: str) -> Column:
+    """The text of a column's values as the type that was inferred for it."""
+    if kind == "boolean":
+        return F.when(raw.isNull(), F.lit(None).cast("boolean")).otherwise(F.lower(raw) == F.lit("true"))
+    return raw if kind == "string" else raw.cast(kind)
+
+
+#: Lines of one file that a task writes.
+LINES_PER_TASK = 1_000_000
 
 
 def write_outputs(report: DataFrame, cells: DataFrame, quarantine: DataFrame, headers: dict, folder: str) -> None:
-    """Per-file typed tables and quarantined lines; a rerun replaces a file's outputs."""
-    types = {}
+    """Per-file typed tables and quarantined lines; a rerun replaces a file's outputs.
+
+    Files with the same columns are written together, each to its own folder,
+    so the work grows with the lines and with the different layouts.
+    """
+    spark = report.sparkSession
+    types: dict[int, dict[int, str]] = {}
     for r in report.collect():
         types.setdefault(int(r["file_id"]), {})[int(r["position"])] = r["inferred_type"]
+    layouts: dict[tuple, list[int]] = {}
     for f, names in headers.items():
-        typed_table(cells, f, names, types.get(f, {})).write.mode("overwrite") \
-            .parquet(os.path.join(folder, "tables", f"file_id={f}"))
-        quarantine.where(F.col("file_id") == f).write.mode("overwrite") \
-            .parquet(os.path.join(folder, "quarantine", f"file_id={f}"))
+        layouts.setdefault(tuple((n, types.get(f, {}).get(i, "string")) for i, n in enumerate(names, 1)), []).append(f)
+    numbers = local_frame(spark, [(f, i) for i, files in enumerate(layouts.values()) for f in files], "file_id BIGINT, layout INT")
+    # the values of a line side by side; lines of a layout lie together, so that each is read once
+    once = cells.groupBy("file_id", "line_no", "position").agg(F.max("value").alias("value"))
+    lines = once.groupBy("file_id", "line_no").agg(F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("v"))
+    lines = lines.join(F.broadcast(numbers), "file_id")
+    lines = materialize(lines.repartitionByRange("layout", "file_id", F.floor(F.col("line_no") / LINES_PER_TASK)))
+
+    def write(job: tuple[int, tuple, list[int]]) -> None:
+        number, layout, files = job
+        names = ["line_no", *[n for n, _ in layout]]
+        values = ["line_no", *[typed_column(F.col("v")[i], kind).alias(f"c{i}") for i, (_, kind) in enumerate(layout, 1)]]
+        own = lines.where(F.col("layout") == number)
+        if "file_id" in [n.lower() for n in names]:  # the name is taken, so folders can't be told by it
+            for f in files:
+                own.where(F.col("file_id") == f).select(*values).toDF(*names).write.mode("overwrite").parquet(f"{folder}/tables/file_id={f}")
+        else:
+            replace_files(own.select("file_id", *values).toDF("file_id", *names), files, f"{folder}/tables")
+
+    in_threads(spark, write, [(i, layout, files) for i, (layout, files) in enumerate(layouts.items())])
+    replace_files(materialize(quarantine.repartition("file_id")), list(headers), f"{folder}/quarantine")
+
+
+def replace_files(table: DataFrame, files: list[int], folder: str) -> None:
+    """Write each file's rows to a folder of its own, in place of its earlier ones; it is empty where a file has none now."""
+    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(folder)
+    filled = {r[0] for r in table.select("file_id").distinct().collect()}
+    empty = table.sparkSession.createDataFrame([], table.drop("file_id").schema)
+    in_threads(table.sparkSession, lambda f: empty.write.mode("overwrite").parquet(f"{folder}/file_id={f}"), [f for f in files if f not in filled])

@@ -4,6 +4,7 @@ import datetime as dt
 
 from statloom.operators.profile import data_dictionary
 from statloom.plans.scoring import with_validity
+from statloom.sources import csv_uploads
 from statloom.sources.uploads import keep_uploads
 
 UPLOADS = {(1, 1): ["a,b", "1,x", "2,y", "3"], (1, 2): ["a,c", "1.5,"], (2, 1): ["k", "yes", "no"]}
@@ -26,6 +27,20 @@ def test_only_the_newest_upload_of_a_file_counts(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/quarantine/file_id=1").count() == 0
 
 
+def test_files_with_the_same_columns_are_written_together(spark, tmp_path, monkeypatch):
+    writes = []
+    monkeypatch.setattr(csv_uploads, "replace_files", lambda table, files, folder, real=csv_uploads.replace_files: (
+        writes.append(sorted(files)), real(table, files, folder)))
+    rows = [(f, n, text) for f, column in ((1, "a"), (2, "a"), (3, "file_id"), (4, "a")) for n, text in enumerate([column, str(f), "x,y"][:f == 4 or 3], 1)]
+    report, cells, quarantine, headers = csv_uploads.parse_uploads(spark.createDataFrame(rows, "file_id long, line_no long, line string"))
+    csv_uploads.write_outputs(report, cells, quarantine, headers, str(tmp_path))
+    assert sorted(writes) == [[1, 2], [1, 2, 3, 4], [4]]
+    tables = {f: spark.read.parquet(f"{tmp_path}/tables/file_id={f}") for f in headers}
+    assert [[tuple(r) for r in tables[f].collect()] for f in (1, 2, 3, 4)] == [[(2, 1)], [(2, 2)], [(2, 3)], []]
+    assert tables[3].columns == ["line_no", "file_id"] and tables[4].columns == ["line_no", "a"]
+    assert [spark.read.parquet(f"{tmp_path}/quarantine/file_id={f}").count() for f in (1, 4)] == [1, 0]
+
+
 def test_versions_are_valid_until_the_next_one(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     rows = [(1, day(3), 1), (1, day(1), 2), (1, day(1), 2), (2, day(2), 1), (1, day(2), 3)]
