@@ -3,6 +3,7 @@
 import datetime as dt
 
 from statloom.operators.profile import data_dictionary
+from statloom.plans import scoring
 from statloom.plans.scoring import with_validity
 from statloom.sources import csv_uploads
 from statloom.sources.uploads import keep_uploads
@@ -41,6 +42,18 @@ def test_files_with_the_same_columns_are_written_together(spark, tmp_path, monke
     assert [spark.read.parquet(f"{tmp_path}/quarantine/file_id={f}").count() for f in (1, 4)] == [1, 0]
 
 
+def test_waiting_batches_are_scored_in_few_stretches(spark, tmp_path, monkeypatch):
+    params = {"model": "made up"}
+    calls = []
+    monkeypatch.setattr(scoring, "score_counts", lambda rows, _: (calls.append(1), rows.selectExpr("*", "0d __eta", "'scored' status"))[1])
+    quotes = spark.range(40).selectExpr("id", "id quote_id", "timestamp_ntz'2025-01-01' quoted_at", "id batch_id")
+    first = scoring.score_history(quotes.where("id < 30"), params, str(tmp_path))
+    assert first.count() == 30 and len(calls) <= 1 + scoring.STRETCHES
+    assert sorted(r["batch_id"] for r in scoring.score_history(quotes, params, str(tmp_path)).collect()) == list(range(40))
+    calls.clear()
+    assert scoring.score_history(quotes.where("id > 5"), params, str(tmp_path)).count() == 34 and len(calls) == 1
+
+
 def test_versions_are_valid_until_the_next_one(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     rows = [(1, day(3), 1), (1, day(1), 2), (1, day(1), 2), (2, day(2), 1), (1, day(2), 3)]
