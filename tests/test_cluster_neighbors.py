@@ -51,6 +51,15 @@ def test_silhouette_matches_brute_force(points, monkeypatch):
         assert got[ids[i]] == pytest.approx((b - a) / max(a, b), rel=1e-10)
 
 
+def test_silhouette_copies_rows_to_few_blocks(points, monkeypatch):
+    df, Z, ids, labels = points
+    sizes = []
+    monkeypatch.setattr(cluster, "SILHOUETTE_BLOCK_ROWS", 2)
+    monkeypatch.setattr(cluster.F, "sequence", lambda a, b, real=cluster.F.sequence: (sizes.append(b), real(a, b))[1])
+    few = cluster.silhouette(df, "id", "lab", 3)
+    assert few.count() == len(Z) and [b._jc.toString() for b in sizes] == ["7", "7"]
+
+
 def test_kmeans_reaches_a_fixed_point(points):
     df, Z, ids, _ = points
     res = cluster.kmeans_runs(df, "id", 3, [(0, 3), (1, 3)])
