@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.columns import as_number
 from statloom.functions.frames import local_frame
-from statloom.session import in_threads, materialize
+from statloom.session import copy_folder, folders_in, in_threads, materialize
 
 # Field values read as missing (the common CSV missing-value tokens).
 MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -145,12 +145,30 @@ def write_outputs(report: DataFrame, cells: DataFrame, quarantine: DataFrame, he
             replace_files(own.select("file_id", *values).toDF("file_id", *names), files, f"{folder}/tables")
 
     in_threads(spark, write, [(i, layout, files) for i, (layout, files) in enumerate(layouts.items())])
-    replace_files(materialize(quarantine.repartition("file_id")), list(headers), f"{folder}/quarantine")
+    rejected = quarantine.repartition(spark.sparkContext.defaultParallelism, "file_id")  # by number, or Spark joins them to one task
+    replace_files(materialize(rejected), list(headers), f"{folder}/quarantine")
 
 
 def replace_files(table: DataFrame, files: list[int], folder: str) -> None:
-    """Write each file's rows to a folder of its own, in place of its earlier ones; it is empty where a file has none now."""
+    """Write each file's rows to a folder of its own, in place of its earlier ones; it is empty where a file has none now.
+
+    New empty folders are copies of one that Spark writes, since a job for each would take far longer than the rows.
+    """
+    spark = table.sparkSession
+    before = set(folders_in(spark, folder))
     table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(folder)
     filled = {r[0] for r in table.select("file_id").distinct().collect()}
-    empty = table.sparkSession.createDataFrame([], table.drop("file_id").schema)
-    in_threads(table.sparkSession, lambda f: empty.write.mode("overwrite").parquet(f"{folder}/file_id={f}"), [f for f in files if f not in filled])
+    empty = spark.createDataFrame([], table.drop("file_id").schema)
+    path = lambda f: f"{folder}/file_id={f}"
+    lacking = [f for f in files if f not in filled]
+    new = [f for f in lacking if f"file_id={f}" not in before]
+    if new:
+        empty.write.mode("overwrite").parquet(path(new[0]))
+        in_threads(spark, lambda f: copy_folder(spark, path(new[0]), path(f)), new[1:])
+
+    def clear(f: int) -> None:
+        kept = spark.read.parquet(path(f))
+        if kept.dtypes != empty.dtypes or not kept.isEmpty():
+            empty.write.mode("overwrite").parquet(path(f))
+
+    in_threads(spark, clear, [f for f in lacking if f"file_id={f}" in before])

@@ -42,6 +42,17 @@ def test_files_with_the_same_columns_are_written_together(spark, tmp_path, monke
     assert [spark.read.parquet(f"{tmp_path}/quarantine/file_id={f}").count() for f in (1, 4)] == [1, 0]
 
 
+def test_files_without_rejected_lines_take_no_job_each(spark, tmp_path):
+    """However many files there are, each has its folder of rejected lines, which is emptied when it should be."""
+    rejected = lambda f: spark.createDataFrame([(f, 2, "made up")], "file_id long, line_no long, reason string")
+    jobs = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+    before = jobs()
+    csv_uploads.replace_files(rejected(3), list(range(40)), str(tmp_path))
+    assert jobs() - before < 20
+    csv_uploads.replace_files(rejected(5), list(range(8)), str(tmp_path))
+    assert [f for f in range(40) if spark.read.parquet(f"{tmp_path}/file_id={f}").count()] == [5]
+
+
 def test_waiting_batches_are_scored_in_few_stretches(spark, tmp_path, monkeypatch):
     params = {"model": "made up"}
     calls = []
