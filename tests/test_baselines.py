@@ -146,3 +146,10 @@ def test_grouped_binary_scores(spark):
 def test_a_table_is_known_by_its_content(spark):
     rows = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "x int, `group` string")
     assert table_digest(rows) == table_digest(rows.repartition(3)) != table_digest(rows.distinct())
+
+
+def test_many_training_rows_are_dealt_evenly(spark):
+    rows = spark.range(0, 120_000, 1, 5).selectExpr("double(id) f0")
+    sizes = [r["count"] for r in training_rows(rows, ["f0"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 120_000 and max(sizes) < 1.1 * min(sizes)
+    assert ml.regressor("random_forest").getCacheNodeIds() and ml.classifier("random_forest", 9).getCacheNodeIds()
