@@ -1,8 +1,8 @@
 """Column profiling: semantic types, missingness and summary statistics.
 
-One wide aggregate (no shuffle) gathers counts, moments and text facts for
-every column; one grouped count over (column, value) pairs gives distinct
-counts and most frequent values; exact quartiles come from
+For each column, one aggregate (no shuffle) gathers counts, moments and text
+facts; one count of its values gives distinct counts and most frequent
+values; exact quartiles come from
 :mod:`statloom.functions.quantiles`. Only per-column numbers reach the
 Spark driver, so the cost does not depend on the row count there.
 """
@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statloom.functions.columns import (as_number, c, clean_value, display_string, dtype_of, is_float_type,
+from statloom.functions.columns import (INTEGRAL_TYPES, as_number, c, clean_value, display_string, dtype_of, is_float_type,
                                         is_missing, is_numeric_type, is_time_type, missing_cells)
 from statloom.functions.dates import parse_date_text
 from statloom.functions.quantiles import quantiles
+from statloom.session import in_threads
 
 # Column names that suggest an identifier (substring match, any case).
 ID_NAME_PATTERN = re.compile(r"(id|code|key|uuid|identifier)", re.IGNORECASE)
@@ -95,102 +96,89 @@ def _numeric_expr(df: DataFrame, name: str):
 
 
 def gather_facts(df: DataFrame, columns: list[str] | None = None) -> list[ColumnFacts]:
-    """Per-column facts from two Spark jobs (plus one for quartiles later).
+    """Facts of each column, from two small jobs over that column alone.
 
-    Text is trimmed once in a projection.
+    The columns are taken side by side. One aggregate over all of them would
+    be too long a method for the JVM to compile, and so run many times slower.
     """
-    columns = columns if columns is not None else list(df.columns)
-    proj, aggs = [], [F.count(F.lit(1)).alias("__rows")]
-    for i, name in enumerate(columns):
-        dt = dtype_of(df, name)
-        proj.append(is_missing(df, name).alias(f"__m{i}"))
-        if isinstance(dt, T.StringType):
-            proj += [F.trim(c(name)).alias(f"__t{i}"), F.length(c(name)).alias(f"__l{i}")]
-        else:
-            num = _numeric_expr(df, name)
-            if num is not None:
-                proj.append(num.alias(f"__x{i}"))
-    base = df.select(*proj)
-    proj2 = [F.col(x) for x in base.columns if not x.startswith("__t")]
-    for i, name in enumerate(columns):
-        if isinstance(dtype_of(df, name), T.StringType):
-            t = F.col(f"__t{i}")
-            proj2 += [as_number(F.col(f"__t{i}")).alias(f"__x{i}"),
-                      F.translate(F.lower(t), "_-", "  ").alias(f"__n{i}"),
-                      parse_date_text(t).alias(f"__d{i}")]
-    base = base.select(*proj2)
-    for i, name in enumerate(columns):
-        dt = dtype_of(df, name)
-        aggs.append(F.count_if(F.col(f"__m{i}")).alias(f"m{i}"))
-        if f"__x{i}" in base.columns:
-            num = F.col(f"__x{i}")
-            aggs += [F.count(num).alias(f"nn{i}"),
-                     F.count_if(num == F.floor(num)).alias(f"w{i}"),
-                     F.count_if(num.isin(1.0, 2.0, 3.0, 4.0, 5.0)).alias(f"r{i}"),
-                     F.avg(num).alias(f"mean{i}"),
-                     F.var_pop(num).alias(f"vp{i}"), F.min(num).alias(f"min{i}"),
-                     F.max(num).alias(f"max{i}"), F.skewness(num).alias(f"g1{i}"),
-                     F.kurtosis(num).alias(f"g2{i}")]
-        if isinstance(dt, T.StringType):
-            norm = F.col(f"__n{i}")
-            aggs += [F.count(F.col(f"__d{i}")).alias(f"d{i}"), F.avg(F.col(f"__l{i}")).alias(f"len{i}")]
-            for k, scale in enumerate(ORDINAL_SCALES):
-                aggs.append(F.count_if(norm.isin(*sorted(scale))).alias(f"s{i}_{k}"))
-    wide = base.agg(*aggs).collect()[0].asDict()
-    rows = int(wide["__rows"])
-    uniq = _value_facts(df, columns)
-    return [_facts_of(df, i, name, rows, wide, uniq) for i, name in enumerate(columns)]
-
-
-def _value_facts(df: DataFrame, columns: list[str]) -> dict:
-    """Distinct counts and most frequent values: one grouped count over (column, value).
-    Times are told apart to the microsecond, though they print in seconds."""
-    pairs = []
-    for i, name in enumerate(columns):
-        num = _numeric_expr(df, name) if is_numeric_type(dtype_of(df, name)) else None
-        pairs.append(F.struct(F.lit(i).alias("i"), display_string(df, name).alias("v"),
-                              (c(name).cast("string") if is_time_type(dtype_of(df, name))
-                               else F.lit(None).cast("string")).alias("exact"),
-                              (num if num is not None else F.lit(None).cast("double")).alias("x")))
-    long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*").where(F.col("v").isNotNull())
-    counts = long.groupBy("i", "v", "exact").agg(F.count(F.lit(1)).alias("n"), F.first("x").alias("x"))
+    def facts(at: tuple[int, str]) -> ColumnFacts:
+        i, name = at
+        cells = _cell_facts(df, name)
+        return _facts_of(df, i, name, cells, _value_facts(df, name, cells))
+
+    return in_threads(df.sparkSession, facts, enumerate(columns if columns is not None else df.columns))
+
+
+def _cell_facts(df: DataFrame, name: str) -> dict:
+    """Counts, moments and text facts over all cells of a column. Text is trimmed once in a projection."""
+    text = isinstance(dtype_of(df, name), T.StringType)
+    base = [is_missing(df, name).alias("missing")]
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count_if("missing").alias("m")]
+    num = F.col("x")
+    if text:
+        trimmed = df.select(*base, F.trim(c(name)).alias("t"), F.length(c(name)).alias("l"))
+        cells = trimmed.select("missing", "l", as_number(F.col("t")).alias("x"), F.translate(F.lower("t"), "_-", "  ").alias("norm"),
+                               parse_date_text(F.col("t")).alias("d"))
+        aggs += [F.count("d").alias("d"), F.avg("l").alias("len"),
+                 *[F.count_if(F.col("norm").isin(*sorted(scale))).alias(f"s{k}") for k, scale in enumerate(ORDINAL_SCALES)]]
+    else:
+        number = _numeric_expr(df, name)
+        cells = df.select(*base, *([] if number is None else [number.alias("x")]))
+    if "x" in cells.columns:
+        aggs += [F.count(num).alias("nn"), F.count_if(num == F.floor(num)).alias("w"), F.count_if(num.isin(1.0, 2.0, 3.0, 4.0, 5.0)).alias("r"),
+                 F.avg(num).alias("mean"), F.var_pop(num).alias("vp"), F.min(num).alias("min"), F.max(num).alias("max"),
+                 F.skewness(num).alias("g1"), F.kurtosis(num).alias("g2")]
+    return cells.agg(*aggs).first().asDict()
+
+
+def _value_facts(df: DataFrame, name: str, cells: dict) -> tuple:
+    """Distinct count and most frequent value of a column, from one count of its values.
+    Times are told apart to the microsecond, though they print in seconds. Distinct
+    ratings and levels of a scale are counted where ``cells`` holds nothing else."""
+    dt = dtype_of(df, name)
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    if isinstance(dt, (T.StringType, T.BooleanType)) or is_time_type(dt) or isinstance(dt, INTEGRAL_TYPES):
+        found = df.select(c(name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        counts = found.select("n", display_string(found, "value").alias("v"), (F.col("value").cast("string") if is_time_type(dt) else no_text).alias("exact"),
+                              (F.col("value").cast("double") if is_numeric_type(dt) else no_number).alias("x"))
+    else:
+        number = _numeric_expr(df, name) if is_numeric_type(dt) else no_number
+        counts = df.select(display_string(df, name).alias("v"), number.alias("x")).groupBy("v").agg(F.count(F.lit(1)).alias("n"), F.first("x").alias("x")) \
+            .withColumn("exact", no_text)
     num = F.coalesce(F.col("x"), as_number(F.col("v")))
     norm = _normalized(F.col("v"))
-    per_col = counts.groupBy("i").agg(
+    levels = {"r": F.when(num.isin(1.0, 2.0, 3.0, 4.0, 5.0), num)} | {
+        f"s{k}": F.when(norm.isin(*sorted(scale)), norm) for k, scale in enumerate(ORDINAL_SCALES)}
+    whole = [k for k in levels if cells.get(k) == cells["rows"] - cells["m"]]
+    r = counts.where(F.col("v").isNotNull()).agg(
         F.count(F.lit(1)).alias("unique"),
         F.min_by(F.struct("v", "n"), F.struct(-F.col("n"), F.col("x"), F.col("v"), F.col("exact"))).alias("top"),
-        F.size(F.collect_set(F.when(num.isin(1.0, 2.0, 3.0, 4.0, 5.0), num))).alias("rd"),
-        *[F.size(F.collect_set(F.when(norm.isin(*sorted(scale)), norm))).alias(f"sd{k}")
-          for k, scale in enumerate(ORDINAL_SCALES)]).collect()
-    return {r["i"]: (int(r["unique"]), r["top"]["v"], int(r["top"]["n"]), int(r["rd"]),
-                     [int(r[f"sd{k}"]) for k in range(len(ORDINAL_SCALES))]) for r in per_col}
-
-
-def _facts_of(df: DataFrame, i: int, name: str, rows: int, wide: dict, uniq: dict) -> ColumnFacts:
-    if True:
-        dt = dtype_of(df, name)
-        f = ColumnFacts(name=name, position=i + 1, spark_type=dt.simpleString(), rows=rows,
-                        missing=int(wide[f"m{i}"]))
-        f.is_numeric_col = is_numeric_type(dt)
-        f.is_time_col = is_time_type(dt)
-        f.unique, f.top_value, f.top_count, f.rating_distinct, scale_distinct = uniq.get(
-            i, (0, None, None, 0, [0] * len(ORDINAL_SCALES)))
-        if f"nn{i}" in wide:
-            f.numeric_values = int(wide[f"nn{i}"])
-            f.whole_values = int(wide[f"w{i}"])
-            f.rating_values = int(wide[f"r{i}"])
-            f.mean, f.var_pop = wide[f"mean{i}"], wide[f"vp{i}"]
-            n = f.numeric_values
-            f.std = math.sqrt(f.var_pop * n / (n - 1)) if n > 1 and f.var_pop is not None else None
-            f.min, f.max = wide[f"min{i}"], wide[f"max{i}"]
-            f.g1, f.g2 = wide[f"g1{i}"], wide[f"g2{i}"]
-        if f"d{i}" in wide:
-            f.date_values = int(wide[f"d{i}"])
-            f.mean_length = wide[f"len{i}"]
-            f.scale_hits = [int(wide[f"s{i}_{k}"]) for k in range(len(ORDINAL_SCALES))]
-            f.scale_distinct = scale_distinct
-        f.detected_type = classify(f)
-        return f
+        *[F.size(F.collect_set(levels[k])).alias(k) for k in whole]).first().asDict()
+    top = r["top"] or (None, None)
+    return r["unique"], top[0], top[1], r.get("r", 0), [r.get(f"s{k}", 0) for k in range(len(ORDINAL_SCALES))]
+
+
+def _facts_of(df: DataFrame, i: int, name: str, cells: dict, values: tuple) -> ColumnFacts:
+    dt = dtype_of(df, name)
+    f = ColumnFacts(name=name, position=i + 1, spark_type=dt.simpleString(), rows=int(cells["rows"]), missing=int(cells["m"]))
+    f.is_numeric_col = is_numeric_type(dt)
+    f.is_time_col = is_time_type(dt)
+    f.unique, f.top_value, f.top_count, f.rating_distinct, scale_distinct = values
+    if "nn" in cells:
+        f.numeric_values = n = int(cells["nn"])
+        f.whole_values = int(cells["w"])
+        f.rating_values = int(cells["r"])
+        f.mean, f.var_pop = cells["mean"], cells["vp"]
+        f.std = math.sqrt(f.var_pop * n / (n - 1)) if n > 1 and f.var_pop is not None else None
+        f.min, f.max = cells["min"], cells["max"]
+        f.g1, f.g2 = cells["g1"], cells["g2"]
+    if "d" in cells:
+        f.date_values = int(cells["d"])
+        f.mean_length = cells["len"]
+        f.scale_hits = [int(cells[f"s{k}"]) for k in range(len(ORDINAL_SCALES))]
+        f.scale_distinct = scale_distinct
+    f.detected_type = classify(f)
+    return f
 
 
 def _reads_numeric(f: ColumnFacts) -> bool:

@@ -141,3 +141,14 @@ def test_mean_of_text_passes_over_codes(spark):
     df = spark.createDataFrame([("1",), ("3",), ("12D",), ("room",), (None,)], "v string")
     filled, _ = clean.fill_mean(df, "v")
     assert sorted(r["v"] for r in filled.collect()) == ["1", "12D", "2.0", "3", "room"]
+
+
+def test_no_aggregate_of_a_profile_grows_with_the_columns(spark, monkeypatch):
+    table = spark.createDataFrame([(i, float(i % 5 + 1), "low medium high".split()[i % 3]) for i in range(9)], "a int, b double, c string") \
+        .select(*[F.col(x).alias(f"{x}{k}") for k in range(5) for x in "abc"])
+    sizes, agg = [], type(table).agg
+    monkeypatch.setattr(type(table), "agg", lambda df, *found: sizes.append(len(found)) or agg(df, *found))
+    facts = profile.gather_facts(table)
+    assert [(f.detected_type, f.unique, f.top_value, f.top_count) for f in facts[:3]] == [
+        ("discrete_numeric", 9, "0", 1), ("ordinal_categorical_candidate", 5, "1.0", 2), ("ordinal_categorical_candidate", 3, "high", 3)]
+    assert max(sizes) < 20
