@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.operators import metrics, ml, penalised
-from statloom.operators.baselines import Baseline, training_rows
+from statloom.operators import baselines as units
+from statloom.operators.baselines import Baseline, cells_of, training_rows
 from statloom.operators.preprocess import fit_preprocessor
 from statloom.operators.runs import latest_runs, table_digest
 from statloom.plans import baselines
@@ -62,6 +63,27 @@ def test_saved_models_score_raw_rows_alike(spark, tmp_path, monkeypatch, name, c
         loaded.score(new.drop("level"), ["id"])
 
 
+@pytest.mark.parametrize("name, classes", [("decision_tree", []), ("gradient_boosting", []), ("gradient_boosting", ["n", "y"]), ("random_forest", ["a", "b", "c"])])
+def test_trees_on_cells_are_those_on_rows(spark, tmp_path, monkeypatch, name, classes):
+    monkeypatch.setattr(ml, "STAGES", 3)
+    monkeypatch.setattr(units, "CELLS_FROM", 50)
+    rows = raw_rows(spark).unionByName(raw_rows(spark).withColumn("id", F.col("id") + 60))
+    y = (F.col("kind") % len(classes)).cast("double") if classes else F.coalesce("x", F.lit(0.0)) * 2 + F.col("kind")
+    pre = fit_preprocessor(rows, ["x"], ["level"], True)
+    names = [f"f{i}" for i in range(4)]
+    train = training_rows(pre.transform(rows.withColumn("y", y), ["id", "y"]), names)
+    cells = cells_of(train, names, bool(classes))
+    assert cells.whole.count() <= 60 and cells.whole.agg(F.sum("weight")).first()[0] == 120 == cells.portions.agg(F.sum("weight")).first()[0]
+    kept = Baseline("any", name, "kind", "id", classes, pre).fit(train, cells)
+    kept.save(spark, str(tmp_path / "m"))
+    on_rows, on_cells = ({r["id"]: r["out"] for r in m.score(rows, ["id"]).collect()} for m in (
+        Baseline("any", name, "kind", "id", classes, pre).fit(train), Baseline.load(spark, str(tmp_path / "m"))))
+    assert len(on_cells) == 120
+    close = 0.35 if name == "random_forest" else 0.05 if classes else 1e-9  # a forest draws other samples; splits of classes can tie
+    for i, out in on_rows.items():
+        assert on_cells[i] == pytest.approx(out, abs=close)
+
+
 def test_kept_models_reproduce_the_recorded_metrics(spark, sf0001, store, few_models):
     spark_scores = baselines.score_saved_models(spark, sf0001)
     assert spark_scores.groupBy("task", "model", "id").count().where("count > 1").count() == 0
