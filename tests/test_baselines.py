@@ -3,6 +3,7 @@
 import dataclasses
 import hashlib
 import json
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from statloom.operators import metrics, ml, penalised
 from statloom.operators import baselines as units
 from statloom.operators.baselines import Baseline, cells_of, training_rows
-from statloom.operators.preprocess import fit_preprocessor
+from statloom.operators.preprocess import Preprocessor, fit_preprocessor
 from statloom.operators.runs import latest_runs, table_digest
 from statloom.plans import baselines
 from statloom.sources.tables import read_table
@@ -175,3 +176,18 @@ def test_many_training_rows_are_dealt_evenly(spark):
     sizes = [r["count"] for r in training_rows(rows, ["f0"]).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 120_000 and max(sizes) < 1.1 * min(sizes)
     assert ml.regressor("random_forest").getCacheNodeIds() and ml.classifier("random_forest", 9).getCacheNodeIds()
+
+
+def test_tables_are_scored_side_by_side(spark, store, tmp_path, monkeypatch):
+    both = Barrier(2, timeout=30)  # breaks if one table waits for the other
+
+    def saved(_spark, _folder, task):
+        both.wait()
+        return [Baseline(task.name, "ridge", "y", task.id_col, [], Preprocessor(["x"], [], False, {"x": 3.0}), ml.LinearModel(1.0, np.array([2.0])))]
+
+    monkeypatch.setattr(baselines, "saved_baselines", saved)
+    monkeypatch.setattr(baselines, "RUNS", dict.fromkeys([baselines.REGRESSION, dataclasses.replace(baselines.MULTICLASS, name="other")]))
+    for task in baselines.RUNS:
+        spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", None)], f"{task.id_col} string, x double").write.parquet(f"{tmp_path}/{task.table}.parquet")
+    got = sorted((r["task"], r["id"], r["prediction"]) for r in baselines.score_saved_models(spark, str(tmp_path)).collect())
+    assert got == [(name, *row) for name in ("other", "regression") for row in (("a", 3.0), ("b", 7.0))]
