@@ -29,10 +29,11 @@ def lasso_path(rows: DataFrame, features: list[Column], y: Column, penalties: li
     return [found[p] for p in penalties]
 
 
-def logistic_grid(rows: DataFrame, features: list[list[Column]], member: list[Column], y: Column, penalties: list[float]) -> list[list[ml.LinearModel]]:
+def logistic_grid(rows: DataFrame, features: list[list[Column]], member: list[Column], y: Column, penalties: list[float],
+                  weight: Column | None = None) -> list[list[ml.LinearModel]]:
     """A logistic fit for each sample and penalty, by sample.
 
-    Sample i is the rows where ``member[i]`` holds, with its own ``features[i]``.
+    Sample i is the rows where ``member[i]`` holds, with its own ``features[i]``. A row counts ``weight`` times.
     A fit minimises penalty * summed log loss + half the summed squared
     coefficients; the intercept is free. All fits take their Newton steps
     together, so a step is one pass over ``rows`` that returns a few sums. A
@@ -40,7 +41,7 @@ def logistic_grid(rows: DataFrame, features: list[list[Column]], member: list[Co
     """
     ship_package(rows.sparkSession)
     widths = [len(f) + 1 for f in features]
-    table = rows.select(y.cast("double").alias("y"), *[F.when(m, F.array(F.lit(1.0), *f)).alias(f"x{i}") for i, (m, f) in enumerate(zip(member, features))])
+    table = rows.select(y.cast("double").alias("y"), (F.lit(1.0) if weight is None else weight.cast("double")).alias("n"), *[F.when(m, F.array(F.lit(1.0), *f)).alias(f"x{i}") for i, (m, f) in enumerate(zip(member, features))])
     fits = [(i, c) for i in range(len(features)) for c in range(len(penalties))]
     sizes = [1 + widths[i] + widths[i] ** 2 for i, _ in fits]
     starts = np.concatenate([[0], np.cumsum(sizes)])
@@ -50,19 +51,20 @@ def logistic_grid(rows: DataFrame, features: list[list[Column]], member: list[Co
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(starts[-1])
             for b in batches:
-                truth = b.column(0).to_numpy(zero_copy_only=False)
+                truth, count = (b.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
                 for i, width in enumerate(widths):
-                    column = b.column(i + 1)
+                    column = b.column(i + 2)
                     own = column.is_valid().to_numpy(zero_copy_only=False)
                     x, t = column.drop_null().flatten().to_numpy(zero_copy_only=False).reshape(-1, width), truth[own]
+                    n = count[own]
                     for c in range(len(penalties)):
                         if (i, c) in weights:
                             eta = x @ weights[i, c]
                             p = 1 / (1 + np.exp(-np.clip(eta, -700, 700)))
                             at = starts[i * len(penalties) + c]
-                            total[at] += (np.logaddexp(0, eta) - t * eta).sum()
-                            total[at + 1:at + 1 + width] += x.T @ (p - t)
-                            total[at + 1 + width:at + 1 + width + width ** 2] += ((x * (p * (1 - p))[:, None]).T @ x).reshape(-1)
+                            total[at] += (n * (np.logaddexp(0, eta) - t * eta)).sum()
+                            total[at + 1:at + 1 + width] += x.T @ (n * (p - t))
+                            total[at + 1 + width:at + 1 + width + width ** 2] += ((x * (n * p * (1 - p))[:, None]).T @ x).reshape(-1)
             slots = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "total"])
 

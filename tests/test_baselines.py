@@ -191,3 +191,12 @@ def test_tables_are_scored_side_by_side(spark, store, tmp_path, monkeypatch):
         spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", None)], f"{task.id_col} string, x double").write.parquet(f"{tmp_path}/{task.table}.parquet")
     got = sorted((r["task"], r["id"], r["prediction"]) for r in baselines.score_saved_models(spark, str(tmp_path)).collect())
     assert got == [(name, *row) for name in ("other", "regression") for row in (("a", 3.0), ("b", 7.0))]
+
+
+def test_a_weight_counts_as_that_many_rows(spark):
+    rows = spark.createDataFrame([(float(i % 7), float(i * 5 % 11 > 4), i % 3 + 1) for i in range(40)], "x double, y double, n int")
+    copies = rows.select("*", F.explode(F.sequence(F.lit(1), "n")))
+    fits = [penalised.logistic_grid(df, [[F.col("x")]], [F.lit(True)], F.col("y"), [1.0], weight)[0][0] for df, weight in ((rows, F.col("n")), (copies, None))]
+    assert fits[0].intercept == pytest.approx(fits[1].intercept) and fits[0].coef == pytest.approx(fits[1].coef)
+    scored = [df.select(F.lit("a").alias("g"), "y", (F.col("x") / 6).alias("p"), "n") for df in (rows, copies)]
+    assert metrics.grouped_binary(scored[0], ["g"], weight="n") == metrics.grouped_binary(scored[1], ["g"])
