@@ -297,10 +297,13 @@ DICTIONARY_SCHEMA = ("table_name STRING, column_name STRING, storage_type STRING
                      "missing_count BIGINT, missing_pct DOUBLE, unique_count BIGINT, example_values ARRAY<STRING>")
 
 
-def data_dictionary(df: DataFrame, table_name: str, examples: int = 5) -> DataFrame:
+def data_dictionary(df: DataFrame, table_name: str, examples: int = 5, stored: DataFrame | None = None) -> DataFrame:
     """One row per column: storage type, semantic type, missing and distinct
-    values, and up to ``examples`` values that are present."""
-    some = [df.where(~is_missing(df, n)).select(F.lit(i).alias("i"), c(n).cast("string").alias("v")).limit(examples)
+    values, and up to ``examples`` values that are present. These come from
+    ``stored``, the table as it is read, if given: a few rows of it do, where
+    a table that is dealt out anew has to be read whole."""
+    stored = df if stored is None else stored
+    some = [stored.where(~is_missing(df, n)).select(F.lit(i).alias("i"), c(n).cast("string").alias("v")).limit(examples)
             for i, n in enumerate(df.columns)]
     found: list[list[str]] = [[] for _ in df.columns]
     for r in reduce(DataFrame.union, some).collect():

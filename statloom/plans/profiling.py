@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.operators import profile as prof
-from statloom.session import keep_table
-from statloom.sources.tables import read_table
+from statloom.session import in_threads, keep_table
+from statloom.sources.tables import read_table, table_path
 
 
 def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,7 +24,10 @@ TABLES = ["support_agents", "survey_responses", "policy_claims", "policy_quotes"
 
 def data_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every column of all tables: types, missing and distinct values, examples."""
-    return reduce(DataFrame.unionByName, [prof.data_dictionary(read_table(spark, base_dir, t), t) for t in TABLES])
+    def describe(table: str) -> DataFrame:
+        return prof.data_dictionary(read_table(spark, base_dir, table), table, stored=spark.read.parquet(table_path(base_dir, table)))
+
+    return reduce(DataFrame.unionByName, in_threads(spark, describe, TABLES))
 
 
 def dataset_overview(spark: SparkSession, base_dir: str) -> DataFrame:

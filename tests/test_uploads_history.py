@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from statloom.functions.columns import as_number
 from statloom.operators.profile import data_dictionary
 from statloom.plans import scoring
 from statloom.plans.scoring import with_validity
@@ -80,3 +83,16 @@ def test_data_dictionary_describes_stored_values(spark):
     assert [(r["missing_count"], r["unique_count"]) for r in rows.values()] == [(0, 3), (1, 2), (3, 0)]
     assert sorted(rows["name"]["example_values"]) == ["A", "a", "a "] and rows["gone"]["example_values"] == []
     assert data_dictionary(df.limit(0), "t").where("missing_pct != 0 or unique_count != 0").count() == 0
+
+
+def test_data_dictionary_takes_examples_from_the_stored_table(spark):
+    df = spark.createDataFrame([("a",), (None,), ("b",)], "x string")
+    row = data_dictionary(df.where("x = 'a'"), "t", stored=df).first()
+    assert sorted(row["example_values"]) == ["a", "b"] and row["unique_count"] == 1
+
+
+def test_texts_that_are_numbers(spark):
+    wanted = {"1": 1.0, " -2.5\t": -2.5, "+.5": 0.5, "3.": 3.0, "1e3": 1000.0, "1.5E-1": 0.15, "Infinity": float("inf"), "-inf": float("-inf"), "0x1p3": 8.0,
+              "12D": None, "3f": None, "1 2": None, "1,5": None, "e5": None, ".": None, "": None, "2025-01-02": None, "info": None, "RSP-1": None}
+    rows = spark.createDataFrame([(t,) for t in wanted], "t string").select("t", as_number(F.col("t"))).collect()
+    assert dict(map(tuple, rows)) == wanted
