@@ -81,6 +81,14 @@ def test_kmeans_steps_between_passes_are_those_of_all_rows(points, monkeypatch):
         assert all(np.allclose(Z[d2.argmin(1) == j].mean(0), C[j], atol=1e-9) for j in set(d2.argmin(1)))
 
 
+def test_runs_that_meet_go_on_as_one(points):
+    centers = {0: [[1.0, 2.0], [0.0, 5.0]], 1: [[0.0, 5.0 + 1e-13], [1.0, 2.0]], 2: [[1.0, 2.0], [0.0, 5.1]], 3: [[1.0, 2.0]]}
+    assert cluster._same_place(centers) == {0: 0, 1: 0, 2: 2, 3: 3}
+    df = points[0]
+    both = cluster.kmeans_runs(df, "id", 3, [(0, 1), (1, 1)])
+    assert list(both) == [0, 1] and both[0]["inertia"] == pytest.approx(both[1]["inertia"], rel=1e-12)
+
+
 def test_ward_on_separated_groups():
     rng = np.random.default_rng(0)
     pts = np.vstack([rng.normal(c, 0.1, size=(10, 2)) for c in ((0, 0), (5, 5), (0, 5))])
